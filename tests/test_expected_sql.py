@@ -1,4 +1,4 @@
-"""Each exact query equals its reference SQL run in DuckDB over the same tables."""
+"""Each exact query equals its expected-result SQL run in DuckDB over the same tables."""
 
 import pytest
 
@@ -44,7 +44,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder_name):
+def test_matches_expected_sql(spark, name, folder_name):
     import os
 
     from conftest import DATA_ROOT

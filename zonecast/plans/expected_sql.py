@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the exact queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the exact queries return.
 
 Each constant is one self-contained statement over the tables of a data folder,
 registered as views under their own names. The test suite runs them in DuckDB
