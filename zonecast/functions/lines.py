@@ -2,20 +2,18 @@
 
 Two readings exist. The CSV scan (``csv_fields``) follows Spark's CSV reader:
 quotes are removed and unreadable fields become null. The strict ingestion
-(``strict_fields``) follows the stream job: the line is split at every comma,
+(``with_strict_parse``) follows the stream job: the line is split at every comma,
 trailing empty fields are dropped, at least four fields must remain and the
 two coordinates must be finite decimal numbers; anything else is rejected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast import schemas
 
-# A finite decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Leading and trailing characters up to U+0020 (spaces and control characters).
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # A date-time written exactly as yyyy-MM-dd HH:mm:ss.
@@ -31,44 +29,51 @@ def split_fields(value: Column) -> Column:
     return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
-def strict_number(text: Column) -> Column:
-    """The double written in ``text`` after trimming characters up to U+0020, or null."""
-    trimmed = F.regexp_replace(text, EDGE_CONTROL, "")
-    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
-
-
 def plain_datetime(text: Column) -> Column:
     """The UTC instant written exactly as ``yyyy-MM-dd HH:mm:ss``, or null."""
     return F.when(text.rlike(PLAIN_DATETIME), F.try_to_timestamp(text, F.lit(DATETIME_FORMAT)))
 
 
-def strict_fields(value: Column) -> Column:
-    """Strict parse of one line into ``struct(dt, lat, lon, base, reason)``.
+# At least four fields once trailing empty fields are dropped: three commas with a
+# non-comma character somewhere after the third.
+FOUR_FIELDS = r"(?s)^[^,]*,[^,]*,[^,]*,.*[^,]"
+# A decimal number: optional sign, digits with an optional point, optional exponent.
+_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# Fields 2 and 3 as decimal numbers, each allowed characters up to U+0020 around it.
+NUMBER_FIELDS = rf"(?s)^[^,]*,[\x00-\x20]*({_NUM})[\x00-\x20]*,[\x00-\x20]*({_NUM})[\x00-\x20]*,"
+
+
+def with_strict_parse(df: DataFrame, value: str = "value") -> DataFrame:
+    """Append the strict parse of column ``value``: ``dt, lat, lon, base, reason``.
 
     ``reason`` is null for an accepted line, ``'short'`` when fewer than four
     fields remain and ``'bad_number'`` when a coordinate is not a finite decimal
-    number. ``dt`` and ``base`` are kept as written.
+    number. ``dt`` and ``base`` are kept as written. Every check is a single
+    regular expression over the raw line, so the parse stays cheap even where
+    the optimizer inlines it into a filter.
     """
-    fields = split_fields(value)
-    lat = strict_number(F.get(fields, 1))
-    lon = strict_number(F.get(fields, 2))
-    short = F.size(fields) < 4
-    bad = lat.isNull() | lon.isNull() | ~(F.abs(lat) < F.lit(float("inf"))) | ~(F.abs(lon) < F.lit(float("inf")))
-    reason = F.when(short, F.lit(REASON_SHORT)).when(bad, F.lit(REASON_BAD_NUMBER))
-    return F.struct(
+    v = F.col(value)
+    fields = F.split(v, ",", -1)
+    lat = F.regexp_extract(v, NUMBER_FIELDS, 1).try_cast("double")
+    lon = F.regexp_extract(v, NUMBER_FIELDS, 2).try_cast("double")
+    parsed = df.select(
+        *[F.col(c) for c in df.columns],
         F.get(fields, 0).alias("dt"),
         lat.alias("lat"),
         lon.alias("lon"),
         F.get(fields, 3).alias("base"),
-        reason.alias("reason"),
+        v.rlike(FOUR_FIELDS).alias("_four"),
     )
+    finite = (F.abs("lat") < F.lit(float("inf"))) & (F.abs("lon") < F.lit(float("inf")))
+    reason = F.when(~F.col("_four"), F.lit(REASON_SHORT)).when(~F.coalesce(finite, F.lit(False)), F.lit(REASON_BAD_NUMBER))
+    return parsed.withColumn("reason", reason).drop("_four")
 
 
-def fail_on_reject(parsed: Column, where: Column) -> Column:
-    """Raise an error naming ``where`` when ``parsed`` (from ``strict_fields``) is rejected."""
+def fail_on_reject(reason: Column, where: Column) -> Column:
+    """Raise an error naming ``where`` when ``reason`` (from ``with_strict_parse``) is set."""
     return F.when(
-        parsed["reason"].isNotNull(),
-        F.raise_error(F.concat(F.lit("malformed pickup line ("), parsed["reason"], F.lit(") at "), where)),
+        reason.isNotNull(),
+        F.raise_error(F.concat(F.lit("malformed pickup line ("), reason, F.lit(") at "), where)),
     )
 
 

@@ -49,11 +49,11 @@ def resent_payloads(messages: DataFrame) -> DataFrame:
 
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per file: lines, accepted and rejected by the strict ingestion, and blank lines."""
-    parsed = L.strict_fields(F.col("value"))
-    return lines.groupBy("file").agg(
+    parsed = L.with_strict_parse(lines.select("file", "value"))
+    return parsed.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(parsed["reason"].isNull(), 1)).alias("accepted"),
-        F.count(F.when(parsed["reason"].isNotNull(), 1)).alias("rejected"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
         F.count(F.when(F.col("value") == F.lit(""), 1)).alias("blank"),
     )
 

@@ -28,12 +28,11 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     Keeps ``file, line_no`` and the parsed ``dt, lat, lon, base`` (text kept as
     written). With ``strict`` the first rejected line fails the job.
     """
-    parsed = L.strict_fields(F.col("value"))
-    out = lines.select("file", "line_no", "value", parsed.alias("p"))
+    out = L.with_strict_parse(lines.select("file", "line_no", "value"))
     if strict:
         where = F.concat(F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
-        out = out.where(L.fail_on_reject(F.col("p"), where).isNull())
-    return out.select("file", "line_no", "value", "p.*")
+        out = out.where(L.fail_on_reject(F.col("reason"), where).isNull())
+    return out
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -48,14 +48,13 @@ def total(messages: DataFrame) -> DataFrame:
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Running count of rejected intake messages per UTC arrival day and reason."""
-    parsed = messages.select(F.to_date("timestamp").alias("day"), L.strict_fields(F.col("value"))["reason"].alias("reason"))
+    parsed = L.with_strict_parse(messages.select(F.to_date("timestamp").alias("day"), "value"))
     return parsed.where(F.col("reason").isNotNull()).groupBy("day", "reason").count()
 
 
 def hourly_zone_counts(messages: DataFrame, centres: Centres) -> DataFrame:
     """Running pickups per hour of day (from the pickup text) and zone, from raw intake."""
-    p = messages.select(L.strict_fields(F.col("value")).alias("p")).where(F.col("p.reason").isNull())
-    p = p.select("p.dt", "p.lat", "p.lon")
+    p = L.with_strict_parse(messages.select("value")).where(F.col("reason").isNull()).select("dt", "lat", "lon")
     hour = F.when(L.plain_datetime(F.col("dt")).isNotNull(), F.substring("dt", 12, 2).cast("int"))
     scored = assign_zones(p, centres, out="cid")
     return scored.groupBy(hour.alias("hour"), "cid").count()
