@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.calendar import as_text
 from zonecast.functions.messages import decode_enriched
 from zonecast.operators import quality, reports, zones
-from zonecast.session import pin_utc
+from zonecast.session import pin_utc, workspace
 from zonecast.sources import lines as line_io
 from zonecast.sources.tables import (
     CENTRES,
@@ -223,9 +223,15 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines accepted by the strict ingestion, keyed by file and line number."""
+    """Export lines accepted by the strict ingestion, keyed by file and line number.
+
+    Rejected lines are written, with file, line number, text and reason, to a
+    quarantine table under the job folder.
+    """
     pin_utc(spark)
-    return line_io.accepted(line_io.parse_lines(read_table(spark, folder, LINES)))
+    parsed = line_io.parse_lines(read_table(spark, folder, LINES))
+    line_io.rejected(parsed).write.parquet(f"{workspace(spark, 'parse_lines')}/quarantine")
+    return line_io.accepted(parsed)
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,9 +255,15 @@ def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched payloads decoded into typed columns; non-objects are set aside."""
+    """Enriched payloads decoded into typed columns.
+
+    Payloads that are not one complete JSON object are written, with topic,
+    partition and offset, to a quarantine table under the job folder.
+    """
     msgs = read_table(spark, folder, ENRICHED)
-    decoded = msgs.select("topic", "partition", "offset", decode_enriched(F.col("value")).alias("m"))
+    decoded = msgs.select("topic", "partition", "offset", "value", decode_enriched(F.col("value")).alias("m"))
+    undecodable = decoded.where(~F.col("m.is_object")).select("topic", "partition", "offset", "value")
+    undecodable.write.parquet(f"{workspace(spark, 'decode_enriched')}/quarantine")
     return decoded.where("m.is_object").select(
         "topic", "partition", "offset", *[f"m.{c}" for c in ("cid", "dt", "lat", "lon", "base", "clat", "clon")]
     )

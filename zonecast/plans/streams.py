@@ -20,6 +20,7 @@ from zonecast.session import pin_utc, workspace
 from zonecast.sources.tables import ENRICHED, MESSAGES, read_centres
 from zonecast.streaming import enrich as E
 from zonecast.streaming import live
+from zonecast.streaming.landing import start_landing
 from zonecast.streaming.sinks import BatchTable
 from zonecast.streaming.sources import read_table_stream
 
@@ -180,13 +181,5 @@ def enrich_stream_strict(spark: SparkSession, folder: str) -> DataFrame:
 def land_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Land the enriched topic into a Parquet table, every payload unchanged."""
     root = workspace(spark, "land_enriched_messages")
-    query = (
-        _messages(spark, folder, ENRICHED)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/landed")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
-    _finish(query)
+    _finish(start_landing(_messages(spark, folder, ENRICHED), f"{root}/landed", f"{root}/checkpoint", AVAILABLE_NOW))
     return spark.read.schema(schemas.MESSAGE).parquet(f"{root}/landed")
