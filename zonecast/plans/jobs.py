@@ -97,10 +97,13 @@ def export_assignments_to(assigned: DataFrame, path: str, mode: str = "errorifex
     """Write ``dt, lat, lon, base, cid`` as JSON lines in pickup-time order (null times first).
 
     Nulls are omitted and timestamps written in UTC. The default mode fails when
-    ``path`` exists; pass ``mode="overwrite"`` to replace it.
+    ``path`` exists; pass ``mode="overwrite"`` to replace it. Equal times are
+    ordered by position and base, so the range partitioning behind the sort can
+    split a time shared by many rows across tasks.
     """
     rows = assigned.select("dt", "lat", "lon", "base", F.col("prediction").alias("cid"))
-    rows.orderBy(F.asc_nulls_first("dt")).write.mode(mode).option("timeZone", "UTC").json(path)
+    order = [F.asc_nulls_first(c) for c in ("dt", "lat", "lon", "base")]
+    rows.orderBy(*order).write.mode(mode).option("timeZone", "UTC").json(path)
 
 
 EXPORT_SCHEMA = "dt TIMESTAMP, lat DOUBLE, lon DOUBLE, base STRING, cid INT"
