@@ -172,9 +172,9 @@ def start_batch_counts(messages: DataFrame, counts: BatchTable, checkpoint: str,
     """Record how many messages each non-empty micro-batch read (once per batch id)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        counts.write(batch.groupBy().count(), batch_id)
+        read = batch.count()
+        if read:
+            counts.write(batch.sparkSession.createDataFrame([(read,)], BATCH_SIZE), batch_id)
 
     return (
         messages.writeStream.foreachBatch(process)
