@@ -159,6 +159,11 @@ def assign_zones(
     return scored.drop("_pos", "_d2")
 
 
+def assignments(assigned: DataFrame) -> DataFrame:
+    """The published assignment columns: the pickup and its zone id as ``cid``."""
+    return assigned.select("dt", "lat", "lon", "base", F.col("prediction").alias("cid"))
+
+
 def with_centres(df: DataFrame, centres: Centres) -> DataFrame:
     """Zone id first, then the pickup, then the zone's centre: the enriched record."""
     cols = [c for c in df.columns]

@@ -72,15 +72,22 @@ def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """The batch job: scan the export files with the fixed schema, split 70/30, fit 20 zones,
     report demand on the test part, save the model and export the test assignments.
 
-    Reports, model and export are written under the job folder; the busiest
-    (hour, zone) report is returned.
+    The labelled split and the scored test part are each written once as tables
+    in the job folder; the fit, the five reports and the export read those
+    tables, so no step re-parses the input and a lost executor recomputes from
+    a short lineage. Returns the busiest (hour, zone) report.
     """
     pin_utc(spark)
     root = workspace(spark, "train_and_report")
     pickups = line_io.csv_scan(read_table(spark, folder, LINES))
-    model, _, test = _fit_on_train(pickups, JOB_K, JOB_ITER)
+    M.train_test_split(pickups, SPLIT, SPLIT_SEED).write.partitionBy("part").parquet(f"{root}/split")
+    split = spark.read.parquet(f"{root}/split")
+    train = split.where(F.col("part") == "train").drop("part")
+    test = split.where(F.col("part") == "test").drop("part")
+    model = M.fit_zones(train, k=JOB_K, max_iter=JOB_ITER, seed=SEED)
     M.save_model(model, f"{root}/model")
-    assigned = zones.assign_zones(test, M.centres_of(model))
+    zones.assign_zones(test, M.centres_of(model)).write.parquet(f"{root}/test_assignments")
+    assigned = spark.read.parquet(f"{root}/test_assignments")
     for name, report in {
         "calendar_counts": reports.calendar_counts(assigned),
         "busiest_hours": reports.busiest_hours(assigned),
@@ -88,8 +95,8 @@ def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
         "zone_counts_sql": reports.zone_counts_sql(assigned, "test_assignments"),
         "hourly_totals": reports.hourly_totals(assigned, view="test_assignments"),
     }.items():
-        report.write.mode("overwrite").parquet(f"{root}/reports/{name}")
-    export_assignments_to(assigned, f"{root}/assignments", mode="overwrite")
+        report.write.parquet(f"{root}/reports/{name}")
+    export_assignments_to(assigned, f"{root}/assignments")
     return spark.read.parquet(f"{root}/reports/busiest_hours")
 
 
@@ -101,7 +108,7 @@ def export_assignments_to(assigned: DataFrame, path: str, mode: str = "errorifex
     ordered by position and base, so the range partitioning behind the sort can
     split a time shared by many rows across tasks.
     """
-    rows = assigned.select("dt", "lat", "lon", "base", F.col("prediction").alias("cid"))
+    rows = zones.assignments(assigned)
     order = [F.asc_nulls_first(c) for c in ("dt", "lat", "lon", "base")]
     rows.orderBy(*order).write.mode(mode).option("timeZone", "UTC").json(path)
 
