@@ -104,13 +104,19 @@ def export_assignments_to(assigned: DataFrame, path: str, mode: str = "errorifex
     """Write ``dt, lat, lon, base, cid`` as JSON lines in pickup-time order (null times first).
 
     Nulls are omitted and timestamps written in UTC. The default mode fails when
-    ``path`` exists; pass ``mode="overwrite"`` to replace it. Equal times are
-    ordered by position and base, so the range partitioning behind the sort can
-    split a time shared by many rows across tasks.
+    ``path`` exists; pass ``mode="overwrite"`` to replace it.
     """
-    rows = zones.assignments(assigned)
-    order = [F.asc_nulls_first(c) for c in ("dt", "lat", "lon", "base")]
-    rows.orderBy(*order).write.mode(mode).option("timeZone", "UTC").json(path)
+    ordered_by_time(zones.assignments(assigned)).write.mode(mode).option("timeZone", "UTC").json(path)
+
+
+def ordered_by_time(df: DataFrame) -> DataFrame:
+    """Sort by ``dt`` (nulls first); position, base and a per-row sequence break ties.
+
+    The tie-breakers let the range partitioning behind the sort split rows that
+    share a time, or are exact repeats, across tasks instead of one.
+    """
+    keys = [F.asc_nulls_first(c) for c in ("dt", "lat", "lon", "base")]
+    return df.withColumn("_seq", F.monotonically_increasing_id()).orderBy(*keys, "_seq").drop("_seq")
 
 
 EXPORT_SCHEMA = "dt TIMESTAMP, lat DOUBLE, lon DOUBLE, base STRING, cid INT"
