@@ -39,6 +39,8 @@ CASES = {
     "line_quality": (batch.line_quality, X.LINE_QUALITY),
     "resent_messages": (batch.resent_messages, X.RESENT_MESSAGES),
     "arrival_lag_report": (batch.arrival_lag_report, X.ARRIVAL_LAG_REPORT),
+    "base_zone_share": (batch.base_zone_share, X.BASE_ZONE_SHARE),
+    "zone_drift": (batch.zone_drift, X.ZONE_DRIFT),
 }
 
 

@@ -16,6 +16,7 @@ CASES = {
     "stream_first_seen_bases": (streams.stream_first_seen_bases, X.STREAM_FIRST_SEEN_BASES),
     "stream_total": (streams.stream_total, X.STREAM_TOTAL),
     "land_enriched_messages": (streams.land_enriched_messages, X.LANDED_ENRICHED),
+    "stream_late_arrivals": (streams.stream_late_arrivals, X.STREAM_LATE_ARRIVALS),
 }
 
 

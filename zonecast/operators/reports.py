@@ -185,3 +185,22 @@ def late_backfill_counts(pickups: DataFrame, start: str, end: str) -> DataFrame:
 def first_rows(df: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows by dt, lat, lon and base, nulls first; a distributed top-k."""
     return df.orderBy(*[F.asc_nulls_first(c) for c in ("dt", "lat", "lon", "base")]).limit(n)
+
+
+def base_zone_share(assigned: DataFrame) -> DataFrame:
+    """Each base's share of each zone's pickups: count, zone total and share."""
+    counts = assigned.groupBy("base", ZONE).agg(F.count(F.lit(1)).alias("count"))
+    # At most one row per (base, zone) reaches the window.
+    total = F.sum("count").over(Window.partitionBy(ZONE)).cast("long")
+    return counts.withColumn("zone_total", total).withColumn("share", F.col("count") / F.col("zone_total"))
+
+
+def zone_drift(means: DataFrame, max_shift: float = 0.01, min_rows: int = 30) -> DataFrame:
+    """Months in which a zone's mean position moved more than ``max_shift`` degrees from its centre.
+
+    ``means`` is the result of ``monthly_zone_means``; months with fewer than
+    ``min_rows`` pickups in the zone are too noisy to judge and left out.
+    """
+    return means.where((F.col("n") >= min_rows) & (F.col("shift") > max_shift)).select(
+        "year", "month", "cid", "n", "shift"
+    )

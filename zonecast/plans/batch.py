@@ -169,6 +169,16 @@ def monthly_zone_means(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_zone_means(assigned)
 
 
+def base_zone_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each base company's share of each zone's pickups."""
+    return reports.base_zone_share(_assigned(spark, folder))
+
+
+def zone_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone-months whose mean pickup position drifted over 0.01 degrees from the saved centre."""
+    return reports.zone_drift(monthly_zone_means(spark, folder), max_shift=0.01, min_rows=30)
+
+
 def approx_zone_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct 0.001-degree cells per zone."""
     return reports.approx_zone_reach(_assigned(spark, folder, out="cid"))

@@ -220,3 +220,25 @@ SELECT day, count(*) AS messages, count(lag) AS timed, count(*) FILTER (WHERE la
 FROM l GROUP BY day"""
 
 STREAM_TOTAL = "SELECT count(*) AS count FROM enriched_messages"
+
+BASE_ZONE_SHARE = f"""WITH {_ASSIGNED},
+c AS (SELECT base, prediction, count(*) AS count FROM assigned GROUP BY 1, 2)
+SELECT base, prediction, count, CAST(sum(count) OVER (PARTITION BY prediction) AS BIGINT) AS zone_total,
+       count / sum(count) OVER (PARTITION BY prediction) AS share FROM c"""
+
+ZONE_DRIFT = f"""WITH {_ASSIGNED},
+m AS (SELECT CAST(year({_UTC}) AS INTEGER) AS year, CAST(month({_UTC}) AS INTEGER) AS month,
+             prediction AS cid, clat, clon, count(*) AS n, avg(lat) AS mean_lat, avg(lon) AS mean_lon
+      FROM assigned WHERE dt IS NOT NULL GROUP BY 1, 2, 3, 4, 5),
+s AS (SELECT year, month, cid, n,
+             sqrt((mean_lat - clat) * (mean_lat - clat) + (mean_lon - clon) * (mean_lon - clon)) AS shift FROM m)
+SELECT year, month, cid, n, shift FROM s WHERE n >= 30 AND shift > 0.01"""
+
+STREAM_LATE_ARRIVALS = r"""WITH t AS (
+  SELECT timestamp,
+         CASE WHEN regexp_matches(split_part(value, ',', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_strptime(split_part(value, ',', 1), '%Y-%m-%d %H:%M:%S') END AS pickup
+  FROM pickup_messages)
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE (epoch_us(timestamp) - epoch_us(pickup)) / 1000000.0 > 3600) AS late
+FROM t GROUP BY 1"""

@@ -74,6 +74,14 @@ def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _changelog_query(spark, folder, MESSAGES, live.rejects, ["day", "reason"], schema, "stream_rejects")
 
 
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of intake messages, and of those over an hour late, per arrival day."""
+    schema = T.StructType(
+        [T.StructField("day", T.DateType()), T.StructField("messages", T.LongType()), T.StructField("late", T.LongType())]
+    )
+    return _changelog_query(spark, folder, MESSAGES, live.late_arrivals, ["day"], schema, "stream_late_arrivals")
+
+
 def stream_hourly_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running pickups per hour of day and zone from the raw intake stream."""
     centres = read_centres(spark, folder)
