@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import StreamingQueryException
 
 from zonecast import schemas
-from zonecast.session import pin_utc, workspace
+from zonecast.session import pin_utc, state_partitions, workspace
 from zonecast.sources.tables import ENRICHED, MESSAGES, read_centres
 from zonecast.streaming import enrich as E
 from zonecast.streaming import live
@@ -39,7 +39,8 @@ def _finish(query) -> None:
 def _changelog_query(spark, folder, name, build, keys, schema, tag):
     root = workspace(spark, tag)
     table = BatchTable(spark, f"{root}/state", schema)
-    _finish(live.start_changelog(build(_messages(spark, folder, name)), table, f"{root}/checkpoint", AVAILABLE_NOW))
+    agg = build(_messages(spark, folder, name))
+    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW, partitions=state_partitions(spark)))
     return table.latest(spark, keys)
 
 
@@ -63,7 +64,8 @@ def stream_total(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([COUNT])
     root = workspace(spark, "stream_total")
     table = BatchTable(spark, f"{root}/state", schema)
-    _finish(live.start_changelog(live.total(_messages(spark, folder, ENRICHED)), table, f"{root}/checkpoint", AVAILABLE_NOW))
+    agg = live.total(_messages(spark, folder, ENRICHED))
+    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW, partitions=state_partitions(spark)))
     last = F.max_by("count", "batch_id")
     return table.read(spark).agg(F.coalesce(last, F.lit(0)).cast("long").alias("count"))
 
@@ -108,6 +110,7 @@ def stream_first_seen_bases(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/checkpoint",
         AVAILABLE_NOW,
         on_batch=live.new_keys_batch(alerts, "base"),
+        partitions=state_partitions(spark),
     )
     _finish(query)
     return state.latest(spark, ["base"])
@@ -117,7 +120,8 @@ def stream_markers(spark: SparkSession, folder: str) -> DataFrame:
     """One marker per zone at the centre carried by the zone's first message."""
     root = workspace(spark, "stream_markers")
     emitted = BatchTable(spark, f"{root}/markers", live.MARKER)
-    _finish(live.start_markers(_messages(spark, folder, ENRICHED), emitted, f"{root}/checkpoint", AVAILABLE_NOW))
+    stream = _messages(spark, folder, ENRICHED)
+    _finish(live.start_markers(stream, emitted, f"{root}/checkpoint", AVAILABLE_NOW, state_partitions(spark)))
     return live.markers(emitted.read(spark))
 
 
@@ -133,10 +137,11 @@ def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     counts = BatchTable(spark, f"{root}/zone_counts", count_schema)
     grid = BatchTable(spark, f"{root}/density", grid_schema)
     emitted = BatchTable(spark, f"{root}/markers", live.MARKER)
+    n = state_partitions(spark)
     queries = [
-        live.start_changelog(live.zone_counts(_messages(spark, folder, ENRICHED)), counts, f"{root}/ck_counts", AVAILABLE_NOW),
-        live.start_changelog(live.density(_messages(spark, folder, ENRICHED)), grid, f"{root}/ck_density", AVAILABLE_NOW),
-        live.start_markers(_messages(spark, folder, ENRICHED), emitted, f"{root}/ck_markers", AVAILABLE_NOW),
+        live.start_changelog(live.zone_counts(_messages(spark, folder, ENRICHED)), counts, f"{root}/ck_counts", AVAILABLE_NOW, partitions=n),
+        live.start_changelog(live.density(_messages(spark, folder, ENRICHED)), grid, f"{root}/ck_density", AVAILABLE_NOW, partitions=n),
+        live.start_markers(_messages(spark, folder, ENRICHED), emitted, f"{root}/ck_markers", AVAILABLE_NOW, n),
     ]
     for q in queries:
         _finish(q)
@@ -148,7 +153,13 @@ def _run_enrichment(spark, folder, tag, strict=False):
     root = workspace(spark, tag)
     outputs = E.outputs_in(spark, root)
     query = E.start_enrichment(
-        _messages(spark, folder), read_centres(spark, folder), outputs, f"{root}/checkpoint", strict, AVAILABLE_NOW
+        _messages(spark, folder),
+        read_centres(spark, folder),
+        outputs,
+        f"{root}/checkpoint",
+        strict,
+        AVAILABLE_NOW,
+        partitions=state_partitions(spark),
     )
     return root, outputs, query
 

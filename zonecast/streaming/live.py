@@ -18,6 +18,7 @@ from zonecast.functions import grid
 from zonecast.functions import lines as L
 from zonecast.functions.messages import decode_enriched
 from zonecast.operators.zones import Centres, assign_zones
+from zonecast.session import shuffle_partitions
 from zonecast.streaming.sinks import BatchTable
 
 
@@ -99,9 +100,17 @@ def new_keys_batch(emitted: BatchTable, key: str):
 
 
 def start_changelog(
-    agg: DataFrame, changelog: BatchTable, checkpoint: str, trigger: dict, on_batch=None
+    agg: DataFrame,
+    changelog: BatchTable,
+    checkpoint: str,
+    trigger: dict,
+    on_batch=None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, appending each batch's updates to ``changelog``."""
+    """Run a streaming aggregation in update mode, appending each batch's updates to ``changelog``.
+
+    ``partitions`` sets the state partitioning on a checkpoint's first run.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if on_batch is None:
@@ -115,13 +124,14 @@ def start_changelog(
         finally:
             batch.unpersist()
 
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with shuffle_partitions(agg.sparkSession, partitions):
+        return (
+            agg.writeStream.outputMode("update")
+            .foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def first_seen_batch(emitted: BatchTable, key: str, order: list[str], carry: list[str]):
@@ -158,16 +168,19 @@ def marker_candidates(messages: DataFrame) -> DataFrame:
     return decoded(messages).where(F.col("is_object") & F.col("cid").isNotNull())
 
 
-def start_markers(messages: DataFrame, emitted: BatchTable, checkpoint: str, trigger: dict) -> StreamingQuery:
+def start_markers(
+    messages: DataFrame, emitted: BatchTable, checkpoint: str, trigger: dict, partitions: int | None = None
+) -> StreamingQuery:
     """Emit one marker per zone, at the centre its first message carries."""
     process = first_seen_batch(emitted, "cid", ["timestamp", "partition", "offset"], ["clat", "clon"])
-    return (
-        marker_candidates(messages)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with shuffle_partitions(messages.sparkSession, partitions):
+        return (
+            marker_candidates(messages)
+            .writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def markers(emitted: DataFrame) -> DataFrame:
