@@ -166,7 +166,7 @@ def test_enrichment_audit_on_small_feed(spark):
 
 
 def test_decode_enriched_keeps_every_object(spark, sf001):
-    got = batch.decode_enriched_messages(spark, sf001)
+    got = batch.decode_enriched(spark, sf001)
     total = read_table(spark, sf001, "enriched_messages").count()
     objects = duck(sf001).execute(
         "SELECT count(*) FROM enriched_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import as_text
-from zonecast.functions.messages import decode_enriched
+from zonecast.functions import messages as msg
 from zonecast.operators import quality, reports, zones
 from zonecast.session import pin_utc, workspace
 from zonecast.sources import lines as line_io
@@ -264,14 +264,14 @@ def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.arrival_lag(read_table(spark, folder, MESSAGES))
 
 
-def decode_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
+def decode_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched payloads decoded into typed columns.
 
     Payloads that are not one complete JSON object are written, with topic,
     partition and offset, to a quarantine table under the job folder.
     """
     msgs = read_table(spark, folder, ENRICHED)
-    decoded = msgs.select("topic", "partition", "offset", "value", decode_enriched(F.col("value")).alias("m"))
+    decoded = msgs.select("topic", "partition", "offset", "value", msg.decode_enriched(F.col("value")).alias("m"))
     undecodable = decoded.where(~F.col("m.is_object")).select("topic", "partition", "offset", "value")
     undecodable.write.parquet(f"{workspace(spark, 'decode_enriched')}/quarantine")
     return decoded.where("m.is_object").select(
