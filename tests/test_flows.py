@@ -60,3 +60,25 @@ def test_tables_from_rows_and_records(spark):
     assert films.columns == ["name", "rating", "timestamp"]
     films.createOrReplaceTempView("films")
     assert [r.name for r in spark.sql("SELECT name FROM films").collect()] == ["movie1", "movie2", "movie3", "movie4"]
+
+
+def test_enrichment_job_from_saved_model_and_topic_folder(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="zonecast-job-")
+    pickups = read_table(spark, sf0001, "ride_pickups")
+    M.save_model(M.fit_zones(pickups, k=4, max_iter=3, seed=2), os.path.join(root, "model"))
+    read_table(spark, sf0001, "pickup_messages").write.parquet(os.path.join(root, "topic"))
+    sink = os.path.join(root, "published")
+    spark.createDataFrame([], "value STRING").write.text(os.path.join(sink, "batch_id=-1"))
+    query = E.run_enrichment_job(
+        spark,
+        os.path.join(root, "model"),
+        {"path": os.path.join(root, "topic"), "max_per_trigger": 1},
+        sink,
+        os.path.join(root, "job"),
+        trigger=ONCE,
+    )
+    query.awaitTermination()
+    published = read_published(spark, sink)
+    good = E.parse_messages(read_table(spark, sf0001, "pickup_messages")).where("reason IS NULL")
+    assert published.count() == good.count()
+    assert {r.cid for r in published.select("cid").distinct().collect()} <= {0, 1, 2, 3}
