@@ -155,3 +155,33 @@ def test_far_pickups_radius(spark):
 def test_centre_json_encoding_omits_nulls(spark):
     df = spark.createDataFrame([(1, None, 2.0)], "cid INT, dt STRING, lat DOUBLE")
     assert json.loads(to_messages(df).first().value) == {"cid": 1, "lat": 2.0}
+
+
+def test_zone_counts_sum_to_rows_kept(spark, sf001):
+    from zonecast.plans import batch
+    from zonecast.sources.tables import read_table
+
+    total = sum(r["count"] for r in batch.zone_counts(spark, sf001).collect())
+    pickups = read_table(spark, sf001, "ride_pickups")
+    assert total == pickups.where(zones.valid_coordinates(pickups.lat, pickups.lon)).count()
+
+
+def test_calendar_order_puts_day_before_month(spark):
+    import datetime as _dt
+
+    from zonecast.operators import reports
+
+    rows = [(_dt.datetime(2014, 8, 2, 5), 0.0, 0.0, "B"), (_dt.datetime(2014, 9, 1, 5), 0.0, 0.0, "B")]
+    df = spark.createDataFrame(rows, schemas.PICKUP)
+    got = reports.calendar_counts(zones.assign_zones(df, zones.Centres.of([(0, 0.0, 0.0)]))).collect()
+    assert [(r.month, r.day) for r in got] == [(9, 1), (8, 2)]
+
+
+def test_more_zones_than_points_gives_at_most_the_points(spark):
+    from zonecast.operators import model as M
+
+    rows = [(None, 1.0, 1.0, "B"), (None, 2.0, 2.0, "B"), (None, 3.0, 3.0, "B")] * 5
+    model = M.fit_zones(spark.createDataFrame(rows, schemas.PICKUP), k=20, max_iter=5, seed=1)
+    centres = M.centres_of(model)
+    assert len(centres) <= 3
+    assert set(zip(centres.lats, centres.lons)) <= {(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)}
