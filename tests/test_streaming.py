@@ -125,3 +125,45 @@ def test_markers_are_emitted_once_with_first_centre(spark):
     run()
     got = {r.cid: (r.clat, r.clon, r.label) for r in live.markers(emitted.read(spark)).collect()}
     assert got == {4: (1.5, 2.5, "4"), 6: (None, None, "6")}
+
+
+def _topic_of_small_files(spark, folder, name, root, per_file):
+    from zonecast.streaming.sinks import publish_to_folder
+
+    path = os.path.join(root, "topic")
+    publish_to_folder(read_table(spark, folder, name), path, ["partition", "offset"], max_per_file=per_file)
+    return path
+
+
+def test_hourly_counts_over_many_batches_equal_batch(spark, sf001):
+    from pyspark.sql import types as T
+
+    root = tempfile.mkdtemp(prefix="zonecast-many-")
+    topic = _topic_of_small_files(spark, sf001, "pickup_messages", root, 1500)
+    schema = T.StructType([T.StructField("hour", T.IntegerType()), T.StructField("cid", T.IntegerType()), T.StructField("count", T.LongType())])
+    table = BatchTable(spark, os.path.join(root, "state"), schema)
+    stream = read_topic_folder(spark, topic, schemas.MESSAGE, max_files_per_trigger=1)
+    agg = live.hourly_zone_counts(stream, read_centres(spark, sf001))
+    query = live.start_changelog(agg, table, os.path.join(root, "checkpoint"), ONCE, partitions=4)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 5
+    problem = same_rows(table.latest(spark, ["hour", "cid"]).collect(), duck(sf001).execute(X.STREAM_HOURLY_ZONE_COUNTS).fetchall())
+    assert problem is None, problem
+
+
+def test_density_over_many_batches_equals_batch(spark, sf001):
+    from pyspark.sql import types as T
+
+    from zonecast.operators.reports import density_grid
+
+    root = tempfile.mkdtemp(prefix="zonecast-many-")
+    topic = _topic_of_small_files(spark, sf001, "enriched_messages", root, 1000)
+    schema = T.StructType([T.StructField("cell_y", T.LongType()), T.StructField("cell_x", T.LongType()), T.StructField("count", T.LongType())])
+    table = BatchTable(spark, os.path.join(root, "state"), schema)
+    stream = read_topic_folder(spark, topic, schemas.MESSAGE, max_files_per_trigger=1)
+    live.start_changelog(live.density(stream), table, os.path.join(root, "checkpoint"), ONCE, partitions=4).awaitTermination()
+    decoded = live.decoded(read_table(spark, sf001, "enriched_messages"))
+    ok = decoded.where("is_object AND abs(lat) < double('inf') AND abs(lon) < double('inf')")
+    want = density_grid(ok, 0.01).collect()
+    problem = same_rows(table.latest(spark, ["cell_y", "cell_x"]).collect(), want)
+    assert problem is None, problem
