@@ -173,3 +173,20 @@ def test_decode_enriched_keeps_every_object(spark, sf001):
     ).fetchone()[0]
     assert got.count() == objects and objects < total
     assert pd.Series([r.cid for r in got.collect()]).notna().sum() > 0
+
+
+def test_zone_refit_gain(spark, sf001):
+    row = jobs.zone_refit_gain(spark, sf001).first()
+    latest = duck(sf001).execute(
+        "SELECT year(timezone('UTC', max(dt))), month(timezone('UTC', max(dt))) FROM ride_pickups"
+    ).fetchone()
+    assert (row.year, row.month) == latest
+    from zonecast.plans.expected_sql import _ASSIGNED
+
+    n, cost = duck(sf001).execute(
+        f"WITH {_ASSIGNED} SELECT count(*), sum(d2) FROM assigned "
+        f"WHERE year(timezone('UTC', dt)) = {row.year} AND month(timezone('UTC', dt)) = {row.month}"
+    ).fetchone()
+    assert row.n == n and row.cost_saved == pytest.approx(cost, rel=1e-9)
+    assert 0.0 <= row.gain < 1.0 and row.cost_refit <= row.cost_saved
+    assert 1 <= row.steps <= 5

@@ -79,7 +79,7 @@ def enrichment_audit(messages: DataFrame, centres: Centres) -> DataFrame:
     and those whose centre is absent, unknown or differs from the current one."""
     m = messages.select(decode_enriched(F.col("value")).alias("m")).select("m.*")
     usable = m.where(F.col("is_object") & F.col("cid").isNotNull() & valid_coordinates(F.col("lat"), F.col("lon")))
-    scored = nearest(usable, centres).withColumn("expected", centres.cid_at(F.col("_pos")))
+    scored = nearest(usable, centres).withColumn("expected", centres.cid_at("_pos"))
     want_lat, want_lon = centres.centre_of(F.col("cid"))
     fresh = (
         F.col("clat").isNotNull()

@@ -23,6 +23,11 @@ MAX_CENTRES = 4096
 INF = float("inf")
 
 
+def _double(v: float) -> str:
+    """A SQL double literal that parses back to exactly ``v``."""
+    return f"({float(v)!r}D)"
+
+
 def valid_coordinates(lat: Column, lon: Column) -> Column:
     """True when both coordinates are present and finite (null, NaN and infinity fail)."""
     return (F.abs(lat) < F.lit(INF)) & (F.abs(lon) < F.lit(INF))
@@ -84,23 +89,27 @@ class Centres:
         """The centre table ``cid INT, clat DOUBLE, clon DOUBLE``."""
         return spark.createDataFrame(list(zip(self.cids, self.lats, self.lons)), schemas.CENTRE)
 
-    def squared_distances(self, lat: Column, lon: Column) -> Column:
-        """Array of squared distances to each centre, in zone id order."""
-        terms = []
-        for a, b in zip(self.lats, self.lons):
-            dy = lat - F.lit(a)
-            dx = lon - F.lit(b)
-            terms.append(dy * dy + dx * dx)
-        return F.array(*terms)
+    def squared_distances(self, lat: str, lon: str) -> Column:
+        """Array of squared distances from columns ``lat, lon`` to each centre, in zone id order.
 
-    def cid_at(self, pos: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(c) for c in self.cids]), pos)
+        Written as one SQL expression so a plan with many centres is built in a
+        single call; the arithmetic is the same ``(lat - clat)^2 + (lon - clon)^2``.
+        """
+        y, x = f"`{lat}`", f"`{lon}`"
+        terms = [
+            f"({y} - {_double(a)}) * ({y} - {_double(a)}) + ({x} - {_double(b)}) * ({x} - {_double(b)})"
+            for a, b in zip(self.lats, self.lons)
+        ]
+        return F.expr(f"array({', '.join(terms)})")
 
-    def lat_at(self, pos: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(v) for v in self.lats]), pos)
+    def cid_at(self, pos: str) -> Column:
+        return F.expr(f"element_at(array({', '.join(str(int(c)) for c in self.cids)}), `{pos}`)")
 
-    def lon_at(self, pos: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(v) for v in self.lons]), pos)
+    def lat_at(self, pos: str) -> Column:
+        return F.expr(f"element_at(array({', '.join(_double(v) for v in self.lats)}), `{pos}`)")
+
+    def lon_at(self, pos: str) -> Column:
+        return F.expr(f"element_at(array({', '.join(_double(v) for v in self.lons)}), `{pos}`)")
 
     def centre_of(self, cid: Column) -> tuple[Column, Column]:
         """The centre of zone ``cid`` (null for an unknown id)."""
@@ -116,7 +125,7 @@ def nearest(df: DataFrame, centres: Centres, lat: str = "lat", lon: str = "lon")
 
     Rows must already have valid coordinates.
     """
-    d2 = centres.squared_distances(F.col(lat), F.col(lon))
+    d2 = centres.squared_distances(lat, lon)
     return (
         df.withColumn("_d2s", d2)
         .withColumn("_d2", F.array_min("_d2s"))
@@ -149,11 +158,9 @@ def assign_zones(
             F.count(F.when(~ok | ok.isNull(), 1)).alias("rejected"),
             F.count(F.lit(1)).alias("rows"),
         )
-    scored = nearest(df.where(ok), centres, lat, lon).withColumn(out, centres.cid_at(F.col("_pos")))
+    scored = nearest(df.where(ok), centres, lat, lon).withColumn(out, centres.cid_at("_pos"))
     if centre:
-        scored = scored.withColumn("clat", centres.lat_at(F.col("_pos"))).withColumn(
-            "clon", centres.lon_at(F.col("_pos"))
-        )
+        scored = scored.withColumn("clat", centres.lat_at("_pos")).withColumn("clon", centres.lon_at("_pos"))
     if distance:
         scored = scored.withColumnRenamed("_d2", "d2")
     return scored.drop("_pos", "_d2")
@@ -207,7 +214,7 @@ def zone_sums(points: DataFrame, centres: Centres, weight: str | None = None) ->
     that many rows. Map-side partial aggregation keeps hot zones cheap.
     """
     w = F.col(weight) if weight else F.lit(1)
-    scored = nearest(points, centres).withColumn("cid", centres.cid_at(F.col("_pos")))
+    scored = nearest(points, centres).withColumn("cid", centres.cid_at("_pos"))
     return scored.groupBy("cid").agg(
         F.sum(w).cast("long").alias("n"),
         F.sum(F.col("lat") * w).alias("sum_lat"),

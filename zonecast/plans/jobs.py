@@ -144,6 +144,29 @@ def lloyd_refine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "cid INT, clat DOUBLE, clon DOUBLE, n BIGINT, steps INT")
 
 
+def zone_refit_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether refitting pays off: the latest month's within-zone cost under the saved centres
+    and under centres refined on that month (up to 5 Lloyd steps from the saved ones).
+
+    One row: year, month, n (valid pickups of the month), cost_saved, cost_refit,
+    gain (share of cost removed by the refit) and steps.
+    """
+    pickups = _pickups(spark, folder).where(F.col("dt").isNotNull())
+    latest = pickups.agg(F.max("dt").alias("dt")).select(F.year("dt").alias("y"), F.month("dt").alias("m")).first()
+    if latest is None or latest.y is None:
+        return spark.createDataFrame([], REFIT_SCHEMA)
+    month = pickups.where((F.year("dt") == latest.y) & (F.month("dt") == latest.m))
+    saved = read_centres(spark, folder)
+    refined, _, steps = M.lloyd_refine(month, saved, 5, 1e-4)
+    before = zones.zone_cost(month, saved).agg(F.sum("n").alias("n"), F.sum("cost").alias("cost")).first()
+    after = zones.zone_cost(month, refined).agg(F.sum("cost").alias("cost")).first()
+    n, cost_saved, cost_refit = before.n or 0, before.cost or 0.0, after.cost or 0.0
+    gain = 1.0 - cost_refit / cost_saved if cost_saved else 0.0
+    return spark.createDataFrame([(latest.y, latest.m, n, cost_saved, cost_refit, gain, steps)], REFIT_SCHEMA)
+
+
+REFIT_SCHEMA = "year INT, month INT, n BIGINT, cost_saved DOUBLE, cost_refit DOUBLE, gain DOUBLE, steps INT"
+
 CHOOSE_K = (5, 10, 15, 20, 25, 30)
 
 
