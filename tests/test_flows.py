@@ -68,7 +68,6 @@ def test_enrichment_job_from_saved_model_and_topic_folder(spark, sf0001):
     M.save_model(M.fit_zones(pickups, k=4, max_iter=3, seed=2), os.path.join(root, "model"))
     read_table(spark, sf0001, "pickup_messages").write.parquet(os.path.join(root, "topic"))
     sink = os.path.join(root, "published")
-    spark.createDataFrame([], "value STRING").write.text(os.path.join(sink, "batch_id=-1"))
     query = E.run_enrichment_job(
         spark,
         os.path.join(root, "model"),
