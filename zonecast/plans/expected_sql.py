@@ -242,3 +242,57 @@ STREAM_LATE_ARRIVALS = r"""WITH t AS (
 SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS messages,
        count(*) FILTER (WHERE (epoch_us(timestamp) - epoch_us(pickup)) / 1000000.0 > 3600) AS late
 FROM t GROUP BY 1"""
+
+# Enriched payloads that are one complete JSON object, with each field taken only
+# when its JSON type fits the column: integers for cid, numbers for coordinates.
+_DECODED = """decoded AS (
+  SELECT topic, partition, "offset", timestamp,
+         CASE WHEN json_type(value, '$.cid') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract(value, '$.cid') AS INTEGER) END AS cid,
+         json_extract_string(value, '$.dt') AS dt,
+         CASE WHEN json_type(value, '$.lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(value, '$.lat') AS DOUBLE) END AS lat,
+         CASE WHEN json_type(value, '$.lon') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(value, '$.lon') AS DOUBLE) END AS lon,
+         json_extract_string(value, '$.base') AS base,
+         CASE WHEN json_type(value, '$.clat') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(value, '$.clat') AS DOUBLE) END AS clat,
+         CASE WHEN json_type(value, '$.clon') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(value, '$.clon') AS DOUBLE) END AS clon
+  FROM enriched_messages
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT')"""
+
+DECODED_ENRICHED = f"""WITH {_DECODED}
+SELECT topic, partition, "offset", cid, dt, lat, lon, base, clat, clon FROM decoded"""
+
+STREAM_ZONE_COUNTS = f"WITH {_DECODED} SELECT cid, count(*) AS count FROM decoded WHERE cid IS NOT NULL GROUP BY cid"
+
+STREAM_MARKERS = f"""WITH {_DECODED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY timestamp, partition, "offset") AS rn
+           FROM decoded WHERE cid IS NOT NULL)
+SELECT cid, clat, clon, CAST(cid AS VARCHAR) AS label FROM ranked WHERE rn = 1"""
+
+STREAM_DENSITY = f"""WITH {_DECODED}
+SELECT {_cell('lat', 1000000)} AS cell_y, {_cell('lon', 1000000)} AS cell_x, count(*) AS count
+FROM decoded WHERE isfinite(lat) AND isfinite(lon) GROUP BY 1, 2"""
+
+ENRICHMENT_AUDIT = f"""WITH {_DECODED},
+usable AS (SELECT * FROM decoded WHERE cid IS NOT NULL AND isfinite(lat) AND isfinite(lon)),
+scored AS (
+  SELECT u.*, z.cid AS expected
+  FROM usable u, LATERAL (
+    SELECT CAST(cid AS INTEGER) AS cid,
+           (u.lat - clat) * (u.lat - clat) + (u.lon - clon) * (u.lon - clon) AS d2
+    FROM zone_centres ORDER BY d2, cid LIMIT 1) z)
+SELECT s.cid, count(*) AS messages, count(*) FILTER (WHERE s.cid = s.expected) AS agree,
+       count(*) FILTER (WHERE c.cid IS NULL OR s.clat IS NULL OR s.clon IS NULL
+                              OR s.clat <> c.clat OR s.clon <> c.clon) AS stale_centre
+FROM scored s LEFT JOIN zone_centres c ON s.cid = c.cid
+GROUP BY s.cid"""
+
+LIVE_DASHBOARD = f"""WITH {_DECODED},
+counts AS (SELECT cid, count(*) AS count FROM decoded WHERE cid IS NOT NULL GROUP BY cid),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY timestamp, partition, "offset") AS rn
+           FROM decoded WHERE cid IS NOT NULL)
+SELECT c.cid, c.count, r.clat, r.clon, CAST(c.cid AS VARCHAR) AS label
+FROM counts c JOIN ranked r ON r.cid = c.cid AND r.rn = 1"""
