@@ -41,6 +41,7 @@ CASES = {
     "arrival_lag_report": (batch.arrival_lag_report, X.ARRIVAL_LAG_REPORT),
     "base_zone_share": (batch.base_zone_share, X.BASE_ZONE_SHARE),
     "zone_drift": (batch.zone_drift, X.ZONE_DRIFT),
+    "pickup_schema": (batch.pickup_schema, X.PICKUP_SCHEMA),
 }
 
 

@@ -296,3 +296,9 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY timestamp, par
            FROM decoded WHERE cid IS NOT NULL)
 SELECT c.cid, c.count, r.clat, r.clon, CAST(c.cid AS VARCHAR) AS label
 FROM counts c JOIN ranked r ON r.cid = c.cid AND r.rn = 1"""
+
+PICKUP_SCHEMA = """SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name,
+       CASE data_type WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'VARCHAR' THEN 'string'
+                      ELSE lower(data_type) END AS type,
+       is_nullable = 'YES' AS nullable
+FROM information_schema.columns WHERE table_name = 'ride_pickups'"""
