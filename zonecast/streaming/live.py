@@ -94,7 +94,7 @@ def new_keys_batch(emitted: BatchTable, key: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = emitted.read(batch.sparkSession, before=batch_id).select(key)
-        emitted.write(batch.join(earlier, key, "left_anti"), batch_id)
+        emitted.write_nonempty(batch.join(earlier, key, "left_anti"), batch_id)
 
     return process
 
@@ -146,7 +146,7 @@ def first_seen_batch(emitted: BatchTable, key: str, order: list[str], carry: lis
         first = batch.groupBy(key).agg(F.min(F.struct(*order, *carry)).alias("_first"))
         first = first.select(key, *[F.col(f"_first.{c}").alias(c) for c in order + carry])
         earlier = emitted.read(spark, before=batch_id).select(key)
-        emitted.write(first.join(earlier, key, "left_anti"), batch_id)
+        emitted.write_nonempty(first.join(earlier, key, "left_anti"), batch_id)
 
     return process
 
