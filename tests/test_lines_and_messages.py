@@ -51,6 +51,7 @@ def test_strict_parse_rules(spark):
 
 
 def test_strict_mode_fails_on_first_bad_line(spark):
+    # Made-up lines: one good, one malformed.
     df = spark.createDataFrame([("f", 1, f"{T},1,2,B"), ("f", 2, "oops")], "file STRING, line_no BIGINT, value STRING")
     with pytest.raises(Exception, match="malformed pickup line"):
         line_io.accepted(line_io.parse_lines(df, strict=True)).collect()
@@ -107,6 +108,7 @@ def test_decode_enriched_rules(spark):
 
 
 def test_line_quality_counts(spark):
+    # Made-up export lines: a blank one, a good one and junk in file a; one good line in file b.
     rows = [("a", 1, ""), ("a", 2, f"{T},1,2,B"), ("a", 3, "junk"), ("b", 1, f"{T},1,2,B")]
     df = spark.createDataFrame(rows, "file STRING, line_no BIGINT, value STRING")
     from zonecast.operators.quality import line_quality

@@ -91,6 +91,7 @@ def test_distance_is_planar_not_great_circle(spark):
 
 
 def test_bad_coordinates_never_get_a_zone_and_are_counted(spark):
+    # Made-up pickups with missing, NaN and infinite coordinates.
     rows = [
         (None, None, 1.0, "a"),
         (None, 1.0, None, "b"),
@@ -171,6 +172,7 @@ def test_calendar_order_puts_day_before_month(spark):
 
     from zonecast.operators import reports
 
+    # Made-up pickups on 2 August and 1 September.
     rows = [(_dt.datetime(2014, 8, 2, 5), 0.0, 0.0, "B"), (_dt.datetime(2014, 9, 1, 5), 0.0, 0.0, "B")]
     df = spark.createDataFrame(rows, schemas.PICKUP)
     got = reports.calendar_counts(zones.assign_zones(df, zones.Centres.of([(0, 0.0, 0.0)]))).collect()
@@ -180,6 +182,7 @@ def test_calendar_order_puts_day_before_month(spark):
 def test_more_zones_than_points_gives_at_most_the_points(spark):
     from zonecast.operators import model as M
 
+    # Made-up pickups at three distinct points.
     rows = [(None, 1.0, 1.0, "B"), (None, 2.0, 2.0, "B"), (None, 3.0, 3.0, "B")] * 5
     model = M.fit_zones(spark.createDataFrame(rows, schemas.PICKUP), k=20, max_iter=5, seed=1)
     centres = M.centres_of(model)
