@@ -31,18 +31,25 @@ def read_topic_folder(
 
 
 def read_kafka(
-    spark: SparkSession, bootstrap: str, topics: str, max_offsets_per_trigger: int | None = None, **options
+    spark: SparkSession,
+    bootstrap: str,
+    topics: str,
+    max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
+    **options,
 ) -> DataFrame:
-    """Subscribe to a comma-separated topic list, from the earliest offset when none is stored.
+    """Subscribe to a comma-separated topic list.
 
-    Returns the connector's columns (``key, value, topic, partition, offset,
-    timestamp``) with ``value`` as text. Needs the Kafka connector on the classpath.
+    Without a stored position (a fresh checkpoint) reading starts at
+    ``starting_offsets``: ``"earliest"`` replays the topic, ``"latest"`` takes only
+    new messages. Returns ``topic, partition, offset, timestamp`` and the payload
+    ``value`` as text. Needs the Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap)
         .option("subscribe", topics)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets)
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
