@@ -100,9 +100,11 @@ def zone_hour_share(assigned: DataFrame) -> DataFrame:
         .groupBy(F.hour("dt").alias("hour"), ZONE)
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    # At most 24 x k rows reach the window.
-    total = F.sum("count").over(Window.partitionBy("hour")).cast("long")
-    return counts.withColumn("hour_total", total).withColumn("share", F.col("count") / F.col("hour_total"))
+    # One total per hour of day: at most 24 rows, so broadcasting them is bounded.
+    totals = counts.groupBy("hour").agg(F.sum("count").cast("long").alias("hour_total"))
+    return counts.join(F.broadcast(totals), "hour").select(
+        "hour", ZONE, "count", "hour_total", (F.col("count") / F.col("hour_total")).alias("share")
+    )
 
 
 def weekday_hour_counts(assigned: DataFrame) -> DataFrame:
@@ -190,9 +192,11 @@ def first_rows(df: DataFrame, n: int = 20) -> DataFrame:
 def base_zone_share(assigned: DataFrame) -> DataFrame:
     """Each base's share of each zone's pickups: count, zone total and share."""
     counts = assigned.groupBy("base", ZONE).agg(F.count(F.lit(1)).alias("count"))
-    # At most one row per (base, zone) reaches the window.
-    total = F.sum("count").over(Window.partitionBy(ZONE)).cast("long")
-    return counts.withColumn("zone_total", total).withColumn("share", F.col("count") / F.col("zone_total"))
+    # One total per zone: bounded by the number of centres, so broadcasting them is bounded.
+    totals = counts.groupBy(ZONE).agg(F.sum("count").cast("long").alias("zone_total"))
+    return counts.join(F.broadcast(totals), ZONE).select(
+        "base", ZONE, "count", "zone_total", (F.col("count") / F.col("zone_total")).alias("share")
+    )
 
 
 def zone_drift(means: DataFrame, max_shift: float = 0.01, min_rows: int = 30) -> DataFrame:
