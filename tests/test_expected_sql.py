@@ -42,6 +42,7 @@ CASES = {
     "base_zone_share": (batch.base_zone_share, X.BASE_ZONE_SHARE),
     "zone_drift": (batch.zone_drift, X.ZONE_DRIFT),
     "pickup_schema": (batch.pickup_schema, X.PICKUP_SCHEMA),
+    "base_first_zone": (batch.base_first_zone, X.BASE_FIRST_ZONE),
 }
 
 

@@ -208,3 +208,18 @@ def zone_drift(means: DataFrame, max_shift: float = 0.01, min_rows: int = 30) ->
     return means.where((F.col("n") >= min_rows) & (F.col("shift") > max_shift)).select(
         "year", "month", "cid", "n", "shift"
     )
+
+
+def base_first_zone(assigned: DataFrame) -> DataFrame:
+    """Per base code: its earliest pickup (ties by position) and that pickup's zone.
+
+    One aggregation with a partial minimum per task, so a base holding many rows
+    costs one partial row per task.
+    """
+    first = F.min(F.struct("dt", "lat", "lon", ZONE))
+    return (
+        assigned.where(F.col("dt").isNotNull())
+        .groupBy("base")
+        .agg(first.alias("f"), F.count(F.lit(1)).alias("pickups"))
+        .select("base", F.col("f.dt").alias("first_dt"), F.col(f"f.{ZONE}").alias(ZONE), "pickups")
+    )

@@ -174,6 +174,11 @@ def base_zone_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.base_zone_share(_assigned(spark, folder))
 
 
+def base_first_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Each base code's first pickup time and zone, with its number of pickups."""
+    return reports.base_first_zone(_assigned(spark, folder))
+
+
 def zone_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Zone-months whose mean pickup position drifted over 0.01 degrees from the saved centre."""
     return reports.zone_drift(monthly_zone_means(spark, folder), max_shift=0.01, min_rows=30)

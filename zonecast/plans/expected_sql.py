@@ -302,3 +302,9 @@ PICKUP_SCHEMA = """SELECT CAST(ordinal_position AS INTEGER) AS position, column_
                       ELSE lower(data_type) END AS type,
        is_nullable = 'YES' AS nullable
 FROM information_schema.columns WHERE table_name = 'ride_pickups'"""
+
+BASE_FIRST_ZONE = f"""WITH {_ASSIGNED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY base ORDER BY dt, lat, lon, prediction) AS rn,
+                  count(*) OVER (PARTITION BY base) AS pickups
+           FROM assigned WHERE dt IS NOT NULL)
+SELECT base, dt AS first_dt, prediction, pickups FROM ranked WHERE rn = 1"""
