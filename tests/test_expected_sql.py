@@ -43,6 +43,7 @@ CASES = {
     "zone_drift": (batch.zone_drift, X.ZONE_DRIFT),
     "pickup_schema": (batch.pickup_schema, X.PICKUP_SCHEMA),
     "base_first_zone": (batch.base_first_zone, X.BASE_FIRST_ZONE),
+    "zone_hour_trend": (batch.zone_hour_trend, X.ZONE_HOUR_TREND),
 }
 
 

@@ -223,3 +223,18 @@ def base_first_zone(assigned: DataFrame) -> DataFrame:
         .agg(first.alias("f"), F.count(F.lit(1)).alias("pickups"))
         .select("base", F.col("f.dt").alias("first_dt"), F.col(f"f.{ZONE}").alias(ZONE), "pickups")
     )
+
+
+def zone_hour_trend(assigned: DataFrame) -> DataFrame:
+    """Per zone, hour of day and month: pickups and the change from the previous month with data.
+
+    The window runs over the aggregated counts, whose groups hold one row per
+    month, so no group grows with the data.
+    """
+    counts = (
+        assigned.where(F.col("dt").isNotNull())
+        .groupBy(F.year("dt").alias("year"), F.month("dt").alias("month"), F.hour("dt").alias("hour"), ZONE)
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    previous = F.lag("count").over(Window.partitionBy(ZONE, "hour").orderBy("year", "month"))
+    return counts.withColumn("change", F.col("count") - previous)

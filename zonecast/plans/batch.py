@@ -179,6 +179,11 @@ def base_first_zone(spark: SparkSession, folder: str) -> DataFrame:
     return reports.base_first_zone(_assigned(spark, folder))
 
 
+def zone_hour_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per zone, hour of day and month, with the change from the zone-hour's previous month."""
+    return reports.zone_hour_trend(_assigned(spark, folder))
+
+
 def zone_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Zone-months whose mean pickup position drifted over 0.01 degrees from the saved centre."""
     return reports.zone_drift(monthly_zone_means(spark, folder), max_shift=0.01, min_rows=30)

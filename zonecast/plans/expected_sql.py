@@ -308,3 +308,10 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY base ORDER BY dt, lat, lon,
                   count(*) OVER (PARTITION BY base) AS pickups
            FROM assigned WHERE dt IS NOT NULL)
 SELECT base, dt AS first_dt, prediction, pickups FROM ranked WHERE rn = 1"""
+
+ZONE_HOUR_TREND = f"""WITH {_ASSIGNED},
+c AS (SELECT CAST(year({_UTC}) AS INTEGER) AS year, CAST(month({_UTC}) AS INTEGER) AS month,
+             CAST(hour({_UTC}) AS INTEGER) AS hour, prediction, count(*) AS count
+      FROM assigned WHERE dt IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT year, month, hour, prediction, count,
+       count - lag(count) OVER (PARTITION BY prediction, hour ORDER BY year, month) AS change FROM c"""
