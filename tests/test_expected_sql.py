@@ -44,6 +44,7 @@ CASES = {
     "pickup_schema": (batch.pickup_schema, X.PICKUP_SCHEMA),
     "base_first_zone": (batch.base_first_zone, X.BASE_FIRST_ZONE),
     "zone_hour_trend": (batch.zone_hour_trend, X.ZONE_HOUR_TREND),
+    "base_hot_cells": (batch.base_hot_cells, X.BASE_HOT_CELLS),
 }
 
 

@@ -238,3 +238,16 @@ def zone_hour_trend(assigned: DataFrame) -> DataFrame:
     )
     previous = F.lag("count").over(Window.partitionBy(ZONE, "hour").orderBy("year", "month"))
     return counts.withColumn("change", F.col("count") - previous)
+
+
+def base_hot_cells(points: DataFrame, cell: float = 0.01, n: int = 5) -> DataFrame:
+    """Per base code, its ``n`` densest cells with their 1-based rank (ties by cell_y, then cell_x).
+
+    Counts are aggregated per (base, cell) first; the ``row_number() <= n``
+    filter is planned as a per-task group limit ahead of the shuffle, so a base
+    with very many cells sends only its local top ``n`` rows per task.
+    """
+    counts = points.select("base", *grid.cells(F.col("lat"), F.col("lon"), cell)).groupBy("base", "cell_y", "cell_x").count()
+    order = Window.partitionBy("base").orderBy(F.desc("count"), F.asc("cell_y"), F.asc("cell_x"))
+    ranked = counts.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= n).select("base", "rank", "cell_y", "cell_x", "count")

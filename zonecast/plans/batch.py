@@ -133,6 +133,11 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return _pickups(spark, folder).where(zones.valid_coordinates(F.col("lat"), F.col("lon")))
 
 
+def base_hot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 densest 0.01-degree cells of each base company."""
+    return reports.base_hot_cells(_valid(spark, folder), 0.01, 5)
+
+
 def busiest_hour_per_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's busiest hour of day."""
     return reports.busiest_hour_per_zone(_assigned(spark, folder))

@@ -315,3 +315,9 @@ c AS (SELECT CAST(year({_UTC}) AS INTEGER) AS year, CAST(month({_UTC}) AS INTEGE
       FROM assigned WHERE dt IS NOT NULL GROUP BY 1, 2, 3, 4)
 SELECT year, month, hour, prediction, count,
        count - lag(count) OVER (PARTITION BY prediction, hour ORDER BY year, month) AS change FROM c"""
+
+BASE_HOT_CELLS = f"""WITH {_VALID},
+c AS (SELECT base, {_cell('lat', 1000000)} AS cell_y, {_cell('lon', 1000000)} AS cell_x, count(*) AS count
+      FROM valid GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY base ORDER BY count DESC, cell_y, cell_x) AS INTEGER) AS rank FROM c)
+SELECT base, rank, cell_y, cell_x, count FROM r WHERE rank <= 5"""
