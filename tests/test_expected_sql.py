@@ -45,6 +45,7 @@ CASES = {
     "base_first_zone": (batch.base_first_zone, X.BASE_FIRST_ZONE),
     "zone_hour_trend": (batch.zone_hour_trend, X.ZONE_HOUR_TREND),
     "base_hot_cells": (batch.base_hot_cells, X.BASE_HOT_CELLS),
+    "zone_weekend_share": (batch.zone_weekend_share, X.ZONE_WEEKEND_SHARE),
 }
 
 

@@ -251,3 +251,14 @@ def base_hot_cells(points: DataFrame, cell: float = 0.01, n: int = 5) -> DataFra
     order = Window.partitionBy("base").orderBy(F.desc("count"), F.asc("cell_y"), F.asc("cell_x"))
     ranked = counts.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= n).select("base", "rank", "cell_y", "cell_x", "count")
+
+
+def zone_weekend_share(assigned: DataFrame) -> DataFrame:
+    """Per zone: weekend (Saturday, Sunday in UTC) and weekday pickups, and the weekend share."""
+    weekend = F.dayofweek("dt").isin(1, 7)
+    return (
+        assigned.where(F.col("dt").isNotNull())
+        .groupBy(ZONE)
+        .agg(F.count(F.when(weekend, 1)).alias("weekend"), F.count(F.when(~weekend, 1)).alias("weekday"))
+        .withColumn("weekend_share", F.col("weekend") / (F.col("weekend") + F.col("weekday")))
+    )

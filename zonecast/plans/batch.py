@@ -189,6 +189,11 @@ def zone_hour_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.zone_hour_trend(_assigned(spark, folder))
 
 
+def zone_weekend_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's weekend and weekday pickups and its weekend share."""
+    return reports.zone_weekend_share(_assigned(spark, folder))
+
+
 def zone_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Zone-months whose mean pickup position drifted over 0.01 degrees from the saved centre."""
     return reports.zone_drift(monthly_zone_means(spark, folder), max_shift=0.01, min_rows=30)

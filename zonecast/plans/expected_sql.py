@@ -321,3 +321,10 @@ c AS (SELECT base, {_cell('lat', 1000000)} AS cell_y, {_cell('lon', 1000000)} AS
       FROM valid GROUP BY 1, 2, 3),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY base ORDER BY count DESC, cell_y, cell_x) AS INTEGER) AS rank FROM c)
 SELECT base, rank, cell_y, cell_x, count FROM r WHERE rank <= 5"""
+
+ZONE_WEEKEND_SHARE = f"""WITH {_ASSIGNED},
+c AS (SELECT prediction,
+             count(*) FILTER (WHERE dayofweek({_UTC}) IN (0, 6)) AS weekend,
+             count(*) FILTER (WHERE dayofweek({_UTC}) NOT IN (0, 6)) AS weekday
+      FROM assigned WHERE dt IS NOT NULL GROUP BY prediction)
+SELECT prediction, weekend, weekday, weekend / (weekend + weekday) AS weekend_share FROM c"""
