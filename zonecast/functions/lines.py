@@ -34,6 +34,13 @@ def plain_datetime(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_DATETIME), F.try_to_timestamp(text, F.lit(DATETIME_FORMAT)))
 
 
+def arrival_lag(value: Column, arrived: Column) -> Column:
+    """Seconds (with fractions) from the pickup time written before the first comma of
+    ``value`` to ``arrived``; null when that text is not an exact ``yyyy-MM-dd HH:mm:ss``."""
+    pickup = plain_datetime(F.substring_index(value, ",", 1))
+    return (F.unix_micros(arrived) - F.unix_micros(pickup)) / F.lit(1_000_000.0)
+
+
 # At least four fields once trailing empty fields are dropped: three commas with a
 # non-comma character somewhere after the third.
 FOUR_FIELDS = r"(?s)^[^,]*,[^,]*,[^,]*,.*[^,]"

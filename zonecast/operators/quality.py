@@ -60,8 +60,7 @@ def line_quality(lines: DataFrame) -> DataFrame:
 
 def arrival_lag(messages: DataFrame, late_after: float = 3600.0) -> DataFrame:
     """Per UTC arrival day: messages, those with a readable pickup time, late ones and the largest lag."""
-    pickup = L.plain_datetime(F.substring_index("value", ",", 1))
-    lag = (F.unix_micros("timestamp") - F.unix_micros(pickup)) / F.lit(1_000_000.0)
+    lag = L.arrival_lag(F.col("value"), F.col("timestamp"))
     return (
         messages.select(F.to_date("timestamp").alias("day"), lag.alias("lag"))
         .groupBy("day")

@@ -64,8 +64,7 @@ def hourly_zone_counts(messages: DataFrame, centres: Centres) -> DataFrame:
 def late_arrivals(messages: DataFrame, late_after: float = 3600.0) -> DataFrame:
     """Running messages and late messages (pickup time more than ``late_after`` seconds
     before arrival) per UTC arrival day."""
-    pickup = L.plain_datetime(F.substring_index("value", ",", 1))
-    lag = (F.unix_micros("timestamp") - F.unix_micros(pickup)) / F.lit(1_000_000.0)
+    lag = L.arrival_lag(F.col("value"), F.col("timestamp"))
     return messages.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(lag > F.lit(late_after), 1)).alias("late")
     )
