@@ -1,9 +1,10 @@
 """Command line: run one query over a data folder and write its result.
 
-    spark-submit --py-files zonecast.zip -m zonecast busiest_hours /data/pickups /out/busiest_hours
+    python -m zonecast busiest_hours /data/pickups /out/busiest_hours
 
 The result is written as Parquet (``--format`` chooses another writer format).
-``--list`` prints the query names.
+``--list`` prints the query names. The session takes its master and settings
+from ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``.
 """
 
 from __future__ import annotations
