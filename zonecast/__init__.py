@@ -8,6 +8,7 @@ Structured Streaming queries:
 * ``operators`` - zone assignment, centre updates, k-means fitting, reports and data-quality checks.
 * ``streaming`` - the enrichment stream and the running state behind the live map.
 * ``plans``     - end-to-end queries over a folder of tables, each taking ``(spark, folder)``.
+* ``cli``       - ``python -m zonecast <query> <folder> <output>`` runs one query.
 """
 
 __version__ = "0.1.0"
