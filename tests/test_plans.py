@@ -51,3 +51,15 @@ def test_top_hours_is_a_top_k(spark, sf001):
 
 def test_recentre_broadcasts_the_k_row_side(spark, sf001):
     assert "BroadcastHashJoin" in plan(batch.recentre(spark, sf001))
+
+
+def _batch_queries():
+    from zonecast.cli import catalogue
+
+    return sorted(n for n, f in catalogue().items() if f.__module__ == batch.__name__)
+
+
+@pytest.mark.parametrize("name", _batch_queries())
+def test_no_pairwise_joins(spark, sf0001, name):
+    text = plan(getattr(batch, name)(spark, sf0001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
