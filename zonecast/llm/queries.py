@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import exact_dedup, fingerprints, mixing, packing, sharding, similarity_join, token_counts, token_files, toxicity
+from zonecast.llm import exact_dedup, fingerprints, mixing, packing, repeated_passages, sharding, similarity_join, token_counts, token_files, toxicity
 from zonecast.llm.tokens import tokenizer_path
 from zonecast.session import workspace
 from zonecast.sources.tables import read_table
@@ -61,6 +61,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without passages of 200 bytes that occur more than once."""
+    cut = repeated_passages.without_repeated_passages(read_table(spark, folder, DOCUMENTS))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of all documents, and whether they exceed 512 tokens."""
     return token_counts.token_counts(read_table(spark, folder, DOCUMENTS), tokenizer_path(BYTE_TOKENIZER))
