@@ -10,6 +10,7 @@ from zonecast.session import workspace
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+BROADCAST_ROWS = 2_000_000
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -45,7 +46,13 @@ def word_count(text: str) -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose row key is in the column ``row`` of ``kept``, columns unchanged."""
-    keyed = docs.withColumn("__row_key", row_key(docs))
-    return keyed.join(kept.select(F.col("row").alias("__row_key")), "__row_key", "left_semi").drop("__row_key")
+def lookup(df: DataFrame, name: str) -> DataFrame:
+    """``df``, a few numbers per row, staged for a join: sent whole to each executor if it has few enough rows."""
+    written = staged(df, name)
+    return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
+
+
+def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose row key is in the column ``row`` of ``dropped``, columns unchanged."""
+    keys = lookup(dropped.select(F.col("row").alias("__row_key")), "dropped-rows")
+    return docs.withColumn("__row_key", row_key(docs)).join(keys, "__row_key", "left_anti").drop("__row_key")

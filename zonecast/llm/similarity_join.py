@@ -17,12 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
 from zonecast.llm.components import components
-from zonecast.llm.rows import keep_rows, row_key, staged
+from zonecast.llm.rows import drop_rows, lookup, row_key, staged
 from zonecast.llm.workers import with_package
 
 WORDS = 5
@@ -50,7 +50,12 @@ _hashes = _Hashes()
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """The text's distinct word n-grams as sorted 64-bit hashes.
+    """The text's distinct word n-grams as sorted 64-bit hashes."""
+    return np.unique(all_ngrams(text))
+
+
+def all_ngrams(text: str | None) -> np.ndarray:
+    """Hashes of the text's word n-grams in order.
 
     Words are runs without ASCII white space, with A-Z in lower case. A text with fewer
     words than an n-gram is one n-gram; one without words has none.
@@ -64,7 +69,7 @@ def ngrams(text: str | None) -> np.ndarray:
     for i in range(width):
         whole = (whole ^ hashes[i : len(hashes) - width + 1 + i]) * _MIX
         whole ^= whole >> np.uint64(29)
-    return np.unique(whole)
+    return whole
 
 
 def least_overlap(n: Column | int, m: Column | int) -> Column | int:
@@ -74,7 +79,7 @@ def least_overlap(n: Column | int, m: Column | int) -> Column | int:
 
 
 def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-grams found in ``OFTEN`` or more of the documents of a stretch of ``COUNTED`` n-grams."""
+    """N-grams found ``OFTEN`` times or more in a stretch of ``COUNTED`` n-grams."""
     held, size = [], 0
 
     def counted() -> pd.DataFrame:
@@ -83,7 +88,7 @@ def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for text in batch["text"]:
-            held.append(ngrams(text))
+            held.append(all_ngrams(text))
             size += len(held[-1])
             if size >= COUNTED:
                 yield counted()
@@ -147,7 +152,7 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     most = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     near = pairs.join(sizes, "a").join(others, "b").where(most >= least_overlap(F.col("n_a"), F.col("n_b")))
     near = staged(near.select("a", "b"), "near-pairs")
-    needed = near.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    needed = lookup(near.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "near-rows")
     found = staged(texts.join(needed, "row", "left_semi"), "near-texts")
     both = near.join(found.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
     both = both.join(found.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
@@ -155,10 +160,10 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row per input row: row, doc_id, n_shingles (size of its set) and component_id.
+    """One row per input row: row, doc_id, n_shingles (size of its set), component_id and part.
 
     Documents link when their sets' intersection is at least 80% of their union; the
-    component is the smallest doc_id reachable by links. Null and blank texts have no
+    component is the smallest doc_id reachable by links, and ``part`` numbers components of rows. Null and blank texts have no
     n-grams and link with nothing. Repeated rows link like any equal texts. An empty table
     gives an empty result; other columns are not read.
     """
@@ -167,12 +172,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     texts = rows.select("row", "text")
     schema = "row long, n int, set_a long, set_b long, cells array<int>, prefix array<long>"
     sets = staged(with_package(texts).mapInPandas(_prefixes(spark, frequent_ngrams(docs, text)), schema), "ngram-sets")
-    groups = staged(sets.where("n > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("class")), "ngram-classes")
-    classes = sets.join(groups.select(F.col("class").alias("row")), "row", "left_semi")
-    postings = staged(classes.select("row", "n", F.posexplode("prefix").alias("at", "key")), "postings")
+    same = Window.partitionBy("set_a", "set_b")
+    members = staged(sets.where("n > 0").select("row", "set_a", "set_b").withColumn("class", F.min("row").over(same)), "ngram-classes")
+    copies = lookup(members.where("row != class").select("row"), "ngram-copies")
+    classes = sets.where("n > 0").join(copies, "row", "left_anti").drop("set_a", "set_b")
+    postings = classes.select("row", "n", F.posexplode("prefix").alias("at", "key"))
+    # Most n-grams occur in one class only and can link nothing.
+    postings = postings.withColumn("classes", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    postings = staged(postings.where("classes > 1").drop("classes"), "postings")
 
     first = postings.where(F.col("at") < FIRST).select("key", "row")
-    pivots = first.groupBy("key").agg(F.min("row").alias("a"), F.count(F.lit(1)).alias("count")).where("count > 1")
+    pivots = first.groupBy("key").agg(F.min("row").alias("a"))
     pairs = first.join(pivots, "key").where("row != a").select("a", F.col("row").alias("b")).distinct()
     links = _links(pairs, classes, texts)
 
@@ -190,12 +200,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     more = _links(joined.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), classes, texts)
 
     joint = components(links.unionByName(more), "a", "b").withColumnRenamed("node", "class")
-    member = groups.join(joint, "class", "left").select("set_a", "set_b", F.coalesce("component", "class").alias("part"))
-    named = sets.select("row", "n", "set_a", "set_b").join(rows.select("row", "doc_id"), "row").join(member, ["set_a", "set_b"], "left")
+    member = members.join(joint, "class", "left").select("row", F.coalesce("component", "class").alias("part"))
+    named = rows.select("row", "doc_id").join(sets.select("row", "n"), "row").join(member, "row", "left")
     named = named.withColumn("part", F.when(F.col("n") > 0, F.col("part")).otherwise(F.col("row")))
-    named = staged(named.select("row", "doc_id", F.col("n").cast("long").alias("n_shingles"), F.isnull("doc_id").alias("none"), "part", (F.col("n") > 0).alias("filled")), "near-groups")
+    named = named.select("row", "doc_id", F.col("n").cast("long").alias("n_shingles"), "part", (F.col("n") > 0).alias("filled"))
+    named = staged(named, "near-groups")
     least = named.groupBy("filled", "part").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, ["filled", "part"]).select("row", "doc_id", "n_shingles", "component_id")
+    return named.join(least, ["filled", "part"]).select("row", "doc_id", "n_shingles", "component_id", "part")
 
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -204,7 +215,7 @@ def without_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "
     The row with the component's smallest doc_id stays; of several such rows, one. Rows
     without any words all stay.
     """
-    found = near_duplicates(docs, text, doc_id)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    one = first.where("n_shingles > 0").groupBy("component_id").agg(F.min("row").alias("row"))
-    return keep_rows(docs, one.select("row").unionByName(found.where("n_shingles = 0").select("row")))
+    found = near_duplicates(docs, text, doc_id).where("n_shingles > 0")
+    place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row")
+    first = found.groupBy("part").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    return drop_rows(docs, found.join(first, "part").where("row != first.row"))
