@@ -6,9 +6,10 @@ passages that many documents share out of the prefixes. Filters on length, posit
 spread of the remaining n-grams drop pairs that can't reach the threshold, and the rest are
 verified once each on whole texts.
 
-Equal sets are one class throughout. The first n-grams of each class link it to one class
-that shares them; the full join then compares only classes that are not yet connected, so a
-large group of near copies costs a number of comparisons in proportion to its size.
+Equal sets are one class throughout. Each class is first compared with one other that shares
+much of its prefix, in two rounds that connect most of a group of near copies. The full
+join then compares only classes that are not yet connected, so a large group costs a number
+of comparisons in proportion to its size.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from zonecast.llm.workers import with_package
 WORDS = 5
 PERCENT = 80
 CELLS = 16
-FIRST = 4
 COUNTED = 4_000_000
 OFTEN = 8
 FREQUENT = 1_000_000
@@ -159,6 +159,37 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     return staged(with_package(both).mapInPandas(_verified, "a long, b long"), "near-links")
 
 
+def _open(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """Postings with the connected ``part`` of their class, for n-grams that occur in several parts."""
+    part = F.coalesce("component", "row").alias("part")
+    placed = postings.join(parts.withColumnRenamed("node", "row"), "row", "left").select("key", "row", "n", "at", part)
+    keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    return staged(placed.join(keys, "key", "left_semi"), "open-postings")
+
+
+def _likeliest(postings: DataFrame, leader) -> DataFrame:
+    """At most one pair for each class: with the class of another part that leads most of its n-grams."""
+    leaders = postings.groupBy("key").agg(leader(F.struct("part", "row")).alias("leader"))
+    shared = postings.join(leaders, "key").where("part != leader.part").groupBy("row", F.col("leader.row").alias("a")).count()
+    best = shared.groupBy(F.col("row").alias("b")).agg(F.max(F.struct("count", "a")).alias("best"))
+    return best.select("best.a", "b")
+
+
+def _candidates(postings: DataFrame) -> DataFrame:
+    """All pairs of classes in different parts that may reach the threshold.
+
+    Beyond the prefix n-grams that both share, only those after the last of them can agree.
+    """
+    a, b = postings.alias("a"), postings.alias("b")
+    smaller = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.row") < F.col("b.row")))
+    fitting = smaller & (100 * F.col("a.n") >= PERCENT * F.col("b.n"))
+    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & fitting)
+    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) - 1
+    pairs = joined.groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
+    counted = pairs.agg(F.count(F.lit(1)).alias("shared"), F.min(left).alias("left"))
+    return counted.where(F.col("shared") + F.col("left") >= least_overlap(F.col("n"), F.col("m"))).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per input row: row, doc_id, n_shingles (size of its set), component_id and part.
 
@@ -181,25 +212,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     postings = postings.withColumn("classes", F.count(F.lit(1)).over(Window.partitionBy("key")))
     postings = staged(postings.where("classes > 1").drop("classes"), "postings")
 
-    first = postings.where(F.col("at") < FIRST).select("key", "row")
-    pivots = first.groupBy("key").agg(F.min("row").alias("a"))
-    pairs = first.join(pivots, "key").where("row != a").select("a", F.col("row").alias("b")).distinct()
-    links = _links(pairs, classes, texts)
-
-    parts = components(links, "a", "b")
-    part = F.coalesce("component", "row").alias("part")
-    placed = postings.join(parts.withColumnRenamed("node", "row"), "row", "left").select("key", "row", "n", "at", part)
-    open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    open_postings = staged(placed.join(open_keys, "key", "left_semi"), "open-postings")
-    a, b = open_postings.alias("a"), open_postings.alias("b")
-    # N-grams shared up to this one, and those that may follow it.
-    reach = F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    smaller = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.row") < F.col("b.row")))
-    fitting = smaller & (100 * F.col("a.n") >= PERCENT * F.col("b.n")) & (reach >= least_overlap(F.col("a.n"), F.col("b.n")))
-    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & fitting)
-    more = _links(joined.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), classes, texts)
+    links, open_postings = None, postings.withColumn("part", F.col("row"))
+    for leader in (F.min, F.max):
+        found = _links(_likeliest(open_postings, leader), classes, texts)
+        links = found if links is None else links.unionByName(found)
+        open_postings = _open(postings, components(links, "a", "b"))
+    links = links.unionByName(_links(_candidates(open_postings), classes, texts))
 
-    joint = components(links.unionByName(more), "a", "b").withColumnRenamed("node", "class")
+    joint = components(links, "a", "b").withColumnRenamed("node", "class")
     member = members.join(joint, "class", "left").select("row", F.coalesce("component", "class").alias("part"))
     named = rows.select("row", "doc_id").join(sets.select("row", "n"), "row").join(member, "row", "left")
     named = named.withColumn("part", F.when(F.col("n") > 0, F.col("part")).otherwise(F.col("row")))
