@@ -94,6 +94,12 @@ DECODE_CASES = [
     ("null", False, None, None, None),
     ("", False, None, None, None),
     ('{"cid":3,"lat":NaN,"lon":2}', False, None, None, None),
+    # Made-up payloads that hold more than one object, or single quotes.
+    ('{"cid":7} trailing', False, None, None, None),
+    ('{"cid":7}{"cid":8}', False, None, None, None),
+    ('{"cid":7},{"cid":8}', False, None, None, None),
+    ('{"cid":7}] x', False, None, None, None),
+    ("{'cid':7}", False, None, None, None),
 ]
 
 
@@ -107,6 +113,13 @@ def test_decode_enriched_rules(spark):
             assert (m.cid, m.lat, m.lon) == (cid, lat, lon), value
 
 
+def test_decode_enriched_text_fields(spark):
+    # Made-up payloads whose text fields hold other types.
+    df = spark.createDataFrame([('{"dt":5,"base":true}',), ('{"dt":{"a":1},"base":"B"}',)], "value STRING")
+    got = [(r.m.dt, r.m.base) for r in df.select(decode_enriched(F.col("value")).alias("m")).collect()]
+    assert got == [(None, None), (None, "B")]
+
+
 def test_line_quality_counts(spark):
     # Made-up export lines: a blank one, a good one and junk in file a; one good line in file b.
     rows = [("a", 1, ""), ("a", 2, f"{T},1,2,B"), ("a", 3, "junk"), ("b", 1, f"{T},1,2,B")]

@@ -1,9 +1,5 @@
 """Shared working folders: taken from the session, with a local-only fallback."""
 
-import os
-
-import pytest
-
 from zonecast import session
 
 
@@ -43,15 +39,9 @@ def test_root_comes_from_the_session_setting():
     assert session.workspace(s, "job") != session.workspace(s, "job")
 
 
-def test_local_session_without_a_folder_gets_a_fresh_one():
-    s = _Session("local[2]")
-    root = session.shared_root(s)
-    assert os.path.isdir(root) and s.sparkContext.checkpoint == root
-
-
-def test_cluster_session_without_a_folder_is_refused():
-    with pytest.raises(RuntimeError):
-        session.shared_root(_Session("spark://cluster:7077"))
+def test_root_without_a_setting_is_the_warehouse():
+    s = _Session("spark://cluster:7077", {"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert session.shared_root(s) == "hdfs:///warehouse"
 
 
 def test_shuffle_partitions_are_restored(spark):

@@ -31,6 +31,24 @@ def test_stream_matches_batch_statement(spark, name, folder_name):
     assert problem is None, f"{name} on {folder_name}: {problem}"
 
 
+@pytest.fixture(scope="module")
+def folder_of_parts(spark, tmp_path_factory):
+    """The smallest tables with every message table as a folder of three files."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    source = os.path.join(DATA_ROOT, "sf0.001")
+    for name, parts in (("pickup_messages", 3), ("enriched_messages", 3), ("zone_centres", 1)):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_streams_read_tables_of_several_files(spark, name, folder_of_parts):
+    fn, sql = CASES[name]
+    want = duck(os.path.join(DATA_ROOT, "sf0.001")).execute(sql).fetchall()
+    assert want
+    assert same_rows(fn(spark, folder_of_parts).collect(), want) is None
+
+
 def test_strict_stream_stops_on_first_bad_message(spark, sf001):
     row = streams.enrich_stream_strict(spark, sf001).collect()[0]
     assert row.status == "failed"

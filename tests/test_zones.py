@@ -121,9 +121,14 @@ def test_assignment_matches_brute_force(spark, sf0001):
         assert min(d) == (r.d2, r.prediction)
 
 
-def test_centres_are_size_checked():
-    with pytest.raises(ValueError):
-        zones.Centres.of([(i, 0.0, 0.0) for i in range(zones.MAX_CENTRES + 1)])
+def test_a_model_of_many_centres_scores_rows(spark):
+    centres = zones.Centres.of([(i, float(i // 100), float(i % 100)) for i in range(5000)])
+    rows = spark.createDataFrame([(12.2, 34.4), (49.9, 98.6), (0.0, 0.0)], "lat DOUBLE, lon DOUBLE")
+    got = {(r.lat, r.lon): r.prediction for r in zones.assign_zones(rows, centres).collect()}
+    assert got == {(12.2, 34.4): 1234, (49.9, 98.6): 4999, (0.0, 0.0): 0}
+
+
+def test_centres_are_checked():
     with pytest.raises(ValueError):
         zones.Centres.of([(0, float("nan"), 0.0)])
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from zonecast import schemas
 
-CORRUPT = "_corrupt"
-# Strict JSON: NaN and Infinity tokens are not numbers.
-DECODE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
+# Strict JSON: names and texts in double quotes; NaN and Infinity are not numbers.
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+NUMBERS = r"BIGINT|DOUBLE|FLOAT|DECIMAL\(.*\)"
+KINDS = {"int": "BIGINT", "bigint": "BIGINT", "double": NUMBERS, "string": "STRING"}
 
 
 def to_messages(df: DataFrame) -> DataFrame:
@@ -22,10 +23,17 @@ def decode_enriched(value: Column) -> Column:
 
     Fields take values of exactly their names and types; a field that is absent
     or of another type is null (so ``cluster`` never fills ``cid``).
-    ``is_object`` tells whether the payload is one complete JSON object. Only
-    payloads the typed parse flags get the second, schema-free parse.
+    ``is_object`` tells whether the payload is one complete JSON object. It is parsed
+    once, as the first of two array elements: the second shows that nothing but the
+    payload stood before it.
     """
-    typed = F.from_json(value, schemas.ENRICHED_DDL + f", {CORRUPT} STRING", DECODE_OPTIONS)
-    as_map = F.from_json(value, "MAP<STRING, STRING>", {"allowNonNumericNumbers": "false"})
-    is_object = F.when(typed[CORRUPT].isNull(), typed.isNotNull()).otherwise(as_map.isNotNull())
-    return F.struct(*[typed[f.name].alias(f.name) for f in schemas.ENRICHED.fields], is_object.alias("is_object"))
+    fields = ", ".join(f"`{f.name}` VARIANT" for f in schemas.ENRICHED.fields)
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(',{"__end":true}]')), f"ARRAY<STRUCT<{fields}, __end BOOLEAN>>", STRICT)
+    is_object = F.coalesce((F.size(parts) == 2) & parts[0].isNotNull() & parts[1]["__end"], F.lit(False))
+
+    def typed(name: str, kind: str) -> Column:
+        found = parts[0][name]
+        fits = F.schema_of_variant(found).rlike(f"^({KINDS[kind]})$")
+        return F.when(is_object & fits, F.try_variant_get(found, "$", kind)).alias(name)
+
+    return F.struct(*[typed(f.name, f.dataType.simpleString()) for f in schemas.ENRICHED.fields], is_object.alias("is_object"))

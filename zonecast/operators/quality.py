@@ -25,8 +25,8 @@ def repeated_rows(pickups: DataFrame) -> DataFrame:
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per broker message: landing repeats share topic, partition and offset."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """One row per broker message: landing repeats agree in all columns."""
+    return messages.distinct()
 
 
 def resent_payloads(messages: DataFrame) -> DataFrame:

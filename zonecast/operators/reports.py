@@ -213,14 +213,14 @@ def zone_drift(means: DataFrame, max_shift: float = 0.01, min_rows: int = 30) ->
 def base_first_zone(assigned: DataFrame) -> DataFrame:
     """Per base code: its earliest pickup (ties by position) and that pickup's zone.
 
-    One aggregation with a partial minimum per task, so a base holding many rows
-    costs one partial row per task.
+    Rows first reduce to one per base and position by hashing; only those are compared.
     """
+    places = assigned.where(F.col("dt").isNotNull()).groupBy("base", "lat", "lon", ZONE)
     first = F.min(F.struct("dt", "lat", "lon", ZONE))
     return (
-        assigned.where(F.col("dt").isNotNull())
+        places.agg(F.min("dt").alias("dt"), F.count(F.lit(1)).alias("pickups"))
         .groupBy("base")
-        .agg(first.alias("f"), F.count(F.lit(1)).alias("pickups"))
+        .agg(first.alias("f"), F.sum("pickups").alias("pickups"))
         .select("base", F.col("f.dt").alias("first_dt"), F.col(f"f.{ZONE}").alias(ZONE), "pickups")
     )
 

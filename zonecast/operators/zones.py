@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from zonecast import schemas
 
-# Upper bound on the number of centres carried inside a plan.
-MAX_CENTRES = 4096
-
 INF = float("inf")
 
 
@@ -51,8 +48,6 @@ class Centres:
     def __post_init__(self) -> None:
         if not self.cids:
             raise ValueError("a zone model needs at least one centre")
-        if len(self.cids) > MAX_CENTRES:
-            raise ValueError(f"at most {MAX_CENTRES} centres can be scored inline")
         if len(set(self.cids)) != len(self.cids):
             raise ValueError("zone ids must be distinct")
         if list(self.cids) != sorted(self.cids):
@@ -69,10 +64,8 @@ class Centres:
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "Centres":
-        """From a ``cid, clat, clon`` table; at most ``MAX_CENTRES`` rows are accepted."""
-        rows = df.select("cid", "clat", "clon").limit(MAX_CENTRES + 1).collect()
-        if len(rows) > MAX_CENTRES:
-            raise ValueError(f"more than {MAX_CENTRES} centres")
+        """From a ``cid, clat, clon`` table, which is the model itself: one row per zone."""
+        rows = df.select("cid", "clat", "clon").collect()
         if any(v is None for r in rows for v in r):
             raise ValueError("centre table has nulls")
         return cls.of(rows)

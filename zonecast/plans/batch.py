@@ -7,7 +7,7 @@ The folder holds one Parquet table per name: ``ride_pickups``, ``pickup_lines``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import as_text
@@ -37,13 +37,16 @@ def _pickups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _assigned(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    """Valid pickups tagged with their nearest saved centre; rejected rows are counted."""
+    """Valid pickups tagged with their nearest saved centre."""
     pickups = _pickups(spark, folder)
-    return zones.assign_zones(pickups, read_centres(spark, folder), rejected=Observation("bad_coordinates"), **kw)
+    return zones.assign_zones(pickups, read_centres(spark, folder), **kw)
 
 
 def assign_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid pickup with the id of its nearest saved zone centre."""
+    """Every valid pickup with the id of its nearest saved zone centre.
+
+    ``invalid_pickups`` lists the rows left out, with the reason.
+    """
     return _assigned(spark, folder).select("dt", "lat", "lon", "base", "prediction")
 
 

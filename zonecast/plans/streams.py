@@ -16,15 +16,16 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import StreamingQueryException
 
 from zonecast import schemas
-from zonecast.session import pin_utc, state_partitions, workspace
-from zonecast.sources.tables import ENRICHED, MESSAGES, read_centres
+from zonecast.session import pin_utc, workspace
+from zonecast.sources.tables import ENRICHED, MESSAGES, read_centres, read_table
 from zonecast.streaming import enrich as E
 from zonecast.streaming import live
 from zonecast.streaming.landing import start_landing
-from zonecast.streaming.sinks import BatchTable
-from zonecast.streaming.sources import read_table_stream
+from zonecast.streaming.sinks import BatchTable, publish_to_folder
+from zonecast.streaming.sources import read_table_stream, read_topic_folder
 
 AVAILABLE_NOW = {"availableNow": True}
+MAX_PER_TRIGGER = 10_000
 
 
 def _messages(spark: SparkSession, folder: str, name: str = MESSAGES, max_files: int | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def _changelog_query(spark, folder, name, build, keys, schema, tag):
     root = workspace(spark, tag)
     table = BatchTable(spark, f"{root}/state", schema)
     agg = build(_messages(spark, folder, name))
-    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW, partitions=state_partitions(spark)))
+    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW))
     return table.latest(spark, keys)
 
 
@@ -65,7 +66,7 @@ def stream_total(spark: SparkSession, folder: str) -> DataFrame:
     root = workspace(spark, "stream_total")
     table = BatchTable(spark, f"{root}/state", schema)
     agg = live.total(_messages(spark, folder, ENRICHED))
-    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW, partitions=state_partitions(spark)))
+    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW))
     last = F.max_by("count", "batch_id")
     return table.read(spark).agg(F.coalesce(last, F.lit(0)).cast("long").alias("count"))
 
@@ -110,7 +111,6 @@ def stream_first_seen_bases(spark: SparkSession, folder: str) -> DataFrame:
         f"{root}/checkpoint",
         AVAILABLE_NOW,
         on_batch=live.new_keys_batch(alerts, "base"),
-        partitions=state_partitions(spark),
     )
     _finish(query)
     return state.latest(spark, ["base"])
@@ -121,7 +121,7 @@ def stream_markers(spark: SparkSession, folder: str) -> DataFrame:
     root = workspace(spark, "stream_markers")
     emitted = BatchTable(spark, f"{root}/markers", live.MARKER)
     stream = _messages(spark, folder, ENRICHED)
-    _finish(live.start_markers(stream, emitted, f"{root}/checkpoint", AVAILABLE_NOW, state_partitions(spark)))
+    _finish(live.start_markers(stream, emitted, f"{root}/checkpoint", AVAILABLE_NOW))
     return live.markers(emitted.read(spark))
 
 
@@ -137,11 +137,10 @@ def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     counts = BatchTable(spark, f"{root}/zone_counts", count_schema)
     grid = BatchTable(spark, f"{root}/density", grid_schema)
     emitted = BatchTable(spark, f"{root}/markers", live.MARKER)
-    n = state_partitions(spark)
     queries = [
-        live.start_changelog(live.zone_counts(_messages(spark, folder, ENRICHED)), counts, f"{root}/ck_counts", AVAILABLE_NOW, partitions=n),
-        live.start_changelog(live.density(_messages(spark, folder, ENRICHED)), grid, f"{root}/ck_density", AVAILABLE_NOW, partitions=n),
-        live.start_markers(_messages(spark, folder, ENRICHED), emitted, f"{root}/ck_markers", AVAILABLE_NOW, n),
+        live.start_changelog(live.zone_counts(_messages(spark, folder, ENRICHED)), counts, f"{root}/ck_counts", AVAILABLE_NOW),
+        live.start_changelog(live.density(_messages(spark, folder, ENRICHED)), grid, f"{root}/ck_density", AVAILABLE_NOW),
+        live.start_markers(_messages(spark, folder, ENRICHED), emitted, f"{root}/ck_markers", AVAILABLE_NOW),
     ]
     for q in queries:
         _finish(q)
@@ -159,7 +158,6 @@ def _run_enrichment(spark, folder, tag, strict=False):
         f"{root}/checkpoint",
         strict,
         AVAILABLE_NOW,
-        partitions=state_partitions(spark),
     )
     return root, outputs, query
 
@@ -190,7 +188,7 @@ def enrich_stream_strict(spark: SparkSession, folder: str) -> DataFrame:
     except StreamingQueryException as exc:
         text = str(exc)
         found = re.search(r"malformed pickup line[^\n]*", text)
-        status, error = "failed", (found.group(0) if found else text.splitlines()[0])[:500]
+        status, error = "failed", found.group(0) if found else text
     published = spark.read.schema("value STRING, batch_id BIGINT").text(outputs.sink).where(F.col("batch_id") >= 0)
     return published.agg(F.count(F.lit(1)).alias("published")).select(
         F.lit(status).alias("status"), F.lit(error).cast("string").alias("error"), "published"
@@ -202,3 +200,18 @@ def land_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
     root = workspace(spark, "land_enriched_messages")
     _finish(start_landing(_messages(spark, folder, ENRICHED), f"{root}/landed", f"{root}/checkpoint", AVAILABLE_NOW))
     return spark.read.schema(schemas.MESSAGE).parquet(f"{root}/landed")
+
+
+def stream_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages read by each micro-batch of the intake topic, capped at ``MAX_PER_TRIGGER``.
+
+    A file stream caps batches by files, so the landed table is first published as a topic
+    folder whose files hold at most that many messages, and one file is read per trigger.
+    """
+    pin_utc(spark)
+    root = workspace(spark, "stream_batch_counts")
+    publish_to_folder(read_table(spark, folder, MESSAGES), f"{root}/topic", ["partition", "offset"], MAX_PER_TRIGGER)
+    stream = read_topic_folder(spark, f"{root}/topic", schemas.MESSAGE, max_files_per_trigger=1)
+    counts = BatchTable(spark, f"{root}/counts", live.BATCH_SIZE)
+    _finish(live.start_batch_counts(stream, counts, f"{root}/checkpoint", AVAILABLE_NOW))
+    return counts.read(spark).select("batch_id", "count")

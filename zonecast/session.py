@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -24,18 +23,11 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """Root of the shared folder for checkpoints, stream sinks and staged tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a
-    cluster this must name shared storage; only a local session without one gets a
-    fresh temporary folder.
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint folder, else
+    the session's warehouse, which all executors can reach.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix=f"{WORKSPACE_PREFIX}-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def workspace(spark: SparkSession, name: str) -> str:
@@ -60,9 +52,3 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
         yield
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for small streaming state: the shuffle setting, capped by the cluster's cores."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))

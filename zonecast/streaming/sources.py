@@ -13,11 +13,14 @@ def read_table_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet table ``name`` of ``folder`` (and files later added under that name)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet table ``name`` of ``folder``, one file or a folder of them, and files added later.
+
+    The path is a pattern because a stream refuses the plain path of a single file.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_topic_folder(
