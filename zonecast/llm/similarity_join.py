@@ -28,11 +28,11 @@ from zonecast.llm.workers import with_package
 
 WORDS = 5
 PERCENT = 80
-CELLS = 16
+CELLS = 256
 COUNTED = 4_000_000
 OFTEN = 8
 FREQUENT = 1_000_000
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,7 +118,7 @@ def _prefixes(spark: SparkSession, frequent: np.ndarray):
             for row, text in zip(batch["row"], batch["text"]):
                 grams = ngrams(text)
                 n, digest = len(grams), xxh3_128_intdigest(grams.tobytes())
-                cells = np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=CELLS)
+                cells = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS)
                 if len(keys) and n:
                     at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
                     common = keys[at] == grams

@@ -32,7 +32,7 @@ from zonecast.llm.workers import with_package
 CHUNK_BYTES = 262_144
 TOKEN_LIMIT = 512
 MOST_STATES = 150_000
-MOST_PIECES = 600_000
+MOST_PIECES = 400_000
 # The tokenizer's own pattern for words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
