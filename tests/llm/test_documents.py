@@ -68,6 +68,16 @@ def test_fingerprints(docs, none):
     assert fingerprints.compare_with_edits(none).count() == 0
 
 
+def test_fingerprints_estimate_weighted_similarity():
+    # Made-up word counts, some words only in one text.
+    a, b = Counter({f"w{i}": 1 + i % 5 for i in range(300)}), Counter({f"w{i}": 1 + i % 3 for i in range(60, 340)})
+    expected = (a & b).total() / (a | b).total()
+    sampler = fingerprints.Sampler(1024)
+    first, second = (sampler.signature(" ".join(words.elements())) for words in (a, b))
+    assert abs((first == second).mean() - expected) < 0.06
+    assert (fingerprints.Sampler(1024).signature(" ".join(b.elements())) == second).all()
+
+
 def test_mix_meets_targets(docs, none):
     got = mixing.mix(docs, block_words=500).collect()
     assert len(got) == len(ROWS) and all(r.taken <= 3 * r["size"] for r in got)

@@ -5,57 +5,114 @@ word draws two gamma variables and a uniform one from its own hash, which turn i
 into a quantised step and a rank; the word of the lowest rank, with its step, is the
 sample. Two texts agree on a sample with a probability equal to their generalised Jaccard
 similarity (shared weight over total weight), so the share of equal samples estimates it.
+
+Most words of a text have been seen before with the same weight, so each Python worker keeps
+the ranks of those seen first; texts are read whole, a block of words at a time.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import cache
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from zonecast.llm.rows import row_key, text_or_empty
+from zonecast.llm.workers import with_package
 
 SAMPLES = 64
 SAMPLE_BITS = 16
 NEIGHBOURS = 1024
 MOST_CELLS = 100_000
+REMEMBERED = 250_000
+BLOCK_WORDS = 4096
 
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """A number inside (0, 1) from ``width`` bits of a hash."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(2**width - 1)) + F.lit(0.5)) / F.lit(float(2**width))
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """64-bit integers whose bits all depend on all bits of ``numbers``."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
 
 
-def _sample(word: Column, log_weight: Column, k: int) -> Column:
-    """Rank and identity of a word's ``k``-th sample in one number; the smallest number wins."""
-    a, b = F.xxhash64(word, F.lit(2 * k)), F.xxhash64(word, F.lit(2 * k + 1))
-    step = -F.log(_uniform(a, 0, 21) * _uniform(a, 21, 21))
-    cost = F.log(-F.log(_uniform(b, 0, 31) * _uniform(b, 31, 31)))
-    shift = _uniform(a, 42, 21)
-    level = F.floor(log_weight / step + shift)
-    rank = F.floor((cost - step * (level - shift + 1) + 160) * F.lit(float(2**22)))
-    identity = F.xxhash64(word, level).bitwiseAND(F.lit(2**32 - 1))
-    return F.shiftleft(rank, 32).bitwiseOR(identity)
-
+def _uniform(bits: np.ndarray, shift: int, width: int) -> np.ndarray:
+    """Numbers inside (0, 1) from ``width`` bits of each hash."""
+    return (((bits >> np.uint64(shift)) & np.uint64(2**width - 1)).astype(np.float64) + 0.5) / 2.0**width
 
-def spaced(text: Column) -> Column:
-    """The text with ASCII white space as blanks; a text of nothing else is empty."""
-    plain = F.translate(text, "\t\n\x0b\x0c\r", " " * 5)
-    return F.when(F.trim(plain) == "", F.lit("")).otherwise(plain)
 
+def _ranks(words: np.ndarray, counts: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank and quantised weight of hashed ``words`` in the numbered ``samples``; arrays broadcast."""
+    a = _mixed(words + (2 * samples + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    b = _mixed(words + (2 * samples + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    step = -np.log(_uniform(a, 0, 21) * _uniform(a, 21, 21))
+    cost = np.log(-np.log(_uniform(b, 0, 32) * _uniform(b, 32, 32)))
+    shift = _uniform(a, 42, 21)
+    level = np.floor(np.log(counts) / step + shift)
+    return (cost - step * (level - shift + 1)).astype(np.float32), level
+
+
+class Sampler:
+    """Signatures of texts, with the ranks of the first ``REMEMBERED`` weighted words kept."""
+
+    def __init__(self, samples: int):
+        self.samples = np.arange(samples)
+        self.places: dict[tuple[bytes, int], int] = {}
+        self.kept = np.empty((REMEMBERED, samples), np.float32)
+
+    def _block(self, words: list[tuple[bytes, int]]) -> np.ndarray:
+        """Ranks of weighted words, one row for each."""
+        at = np.fromiter((self.places.get(word, -1) for word in words), np.int64, len(words))
+        ranks = self.kept[at]
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            hashes = np.array([xxh3_64_intdigest(words[i][0]) for i in new], np.uint64)
+            counts = np.array([words[i][1] for i in new], np.float64)
+            ranks[new], _ = _ranks(hashes[:, None], counts[:, None], self.samples)
+            room = new[: REMEMBERED - len(self.places)]
+            first = len(self.places)
+            self.kept[first : first + len(room)] = ranks[room]
+            self.places.update((words[i], first + n) for n, i in enumerate(room))
+        return ranks
+
+    def signature(self, text: str | None) -> np.ndarray:
+        words = list(Counter((text or "").encode().split()).items()) or [(b"", 1)]
+        lowest, chosen = np.full(len(self.samples), np.inf, np.float32), np.zeros(len(self.samples), np.int64)
+        for first in range(0, len(words), BLOCK_WORDS):
+            ranks = self._block(words[first : first + BLOCK_WORDS])
+            best = ranks.argmin(axis=0)
+            rank = ranks[best, self.samples]
+            chosen = np.where(rank < lowest, best + first, chosen)
+            lowest = np.minimum(rank, lowest)
+        hashes = np.array([xxh3_64_intdigest(words[i][0]) for i in chosen], np.uint64)
+        counts = np.array([words[i][1] for i in chosen], np.float64)
+        many = np.flatnonzero(counts > 1)  # a single word's quantised weight is 0
+        if len(many):
+            _, level = _ranks(hashes[many], counts[many], self.samples[many])
+            hashes[many] ^= _mixed(level.astype(np.int64).astype(np.uint64))
+        return (_mixed(hashes) >> np.uint64(64 - SAMPLE_BITS)).astype(np.int32)
+
+
+@cache
+def sampler(samples: int) -> Sampler:
+    return Sampler(samples)
+
+
+def signature(text: str, samples: int = SAMPLES) -> Column:
+    """An array of ``samples`` integers for each text; null and blank texts have that of a single empty word.
+
+    The frame it is used on must have gone through ``with_package``.
+    """
 
-def signatures(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``signature``, an array of ``samples`` integers, for each row of ``texts``.
+    @F.pandas_udf("array<int>")
+    def signed(texts: pd.Series) -> pd.Series:
+        one = sampler(samples).signature
+        return pd.Series([one(t) for t in texts], dtype=object)
 
-    ``keys`` must name a row. Null and blank texts have the signature of a single empty word.
-    If ``texts`` is already partitioned by one of the keys, nothing is shuffled.
-    """
-    plain = texts.select(*keys, spaced(text_or_empty(text)).alias("plain"))
-    each = plain.select(*keys, (F.col("plain") == "").alias("blank"), F.explode(F.split("plain", " ")).alias("word"))
-    each = each.where("blank or word != ''")
-    weighted = each.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.log(F.count(F.lit(1)).cast("double")).alias("weight"))
-    lowest = [F.min(_sample(F.col("word"), F.col("weight"), k)).alias(f"s{k}") for k in range(samples)]
-    kept = [F.col(f"s{k}").bitwiseAND(F.lit(2**SAMPLE_BITS - 1)).cast("int") for k in range(samples)]
-    return weighted.groupBy(*keys).agg(*lowest).select(*keys, F.array(*kept).alias("signature"))
+    return signed(F.col(text))
 
 
 def fingerprint(signature: Column) -> Column:
@@ -121,15 +178,12 @@ def compare_with_edits(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     document in descending order of id. Null texts count as empty, repeated rows and ids
     are kept apart, and rows without an id come last. An empty table gives an empty result.
     """
-    rows = with_edit(with_next(docs, text, doc_id))
-    facts = rows.select("cell", "row", "guest", "doc_id", "hash", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    versions = F.explode(F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text"))))
-    texts = rows.select("cell", "row", "guest", versions.alias("version")).select("cell", "row", "guest", "version.*")
-    each = signatures(texts, ["cell", "row", "guest", "edit"], samples=samples)
-    own = F.max(F.when(F.col("edit") == 0, F.col("signature"))).alias("own")
-    edited = F.max(F.when(F.col("edit") == 1, F.col("signature"))).alias("edited")
-    joined = facts.join(each.groupBy("cell", "row", "guest").agg(own, edited), ["cell", "row", "guest"])
-    return joined.withColumn("next", F.lead("own").over(descending())).where("not guest").select(
+    rows = with_package(with_edit(with_next(docs, text, doc_id)))
+    signed = rows.select(
+        "cell", "row", "guest", "doc_id", "hash", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        signature("text", samples).alias("own"), signature("edited", samples).alias("edited"),
+    )
+    return signed.withColumn("next", F.lead("own").over(descending())).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
