@@ -7,9 +7,10 @@ spread of the remaining n-grams drop pairs that can't reach the threshold, and t
 verified once each on whole texts.
 
 Equal sets are one class throughout. Each class is first compared with one other that shares
-much of its prefix, in two rounds that connect most of a group of near copies. The full
-join then compares only classes that are not yet connected, so a large group costs a number
-of comparisons in proportion to its size.
+much of its prefix, in two rounds that connect most of a group of near copies. The first
+compares with the class that has the fewest n-grams of its own: among copies with edits here
+and there, that is the text they were made from. The full join then compares only classes
+that are not yet connected.
 """
 
 from __future__ import annotations
@@ -162,14 +163,14 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
 def _open(postings: DataFrame, parts: DataFrame) -> DataFrame:
     """Postings with the connected ``part`` of their class, for n-grams that occur in several parts."""
     part = F.coalesce("component", "row").alias("part")
-    placed = postings.join(parts.withColumnRenamed("node", "row"), "row", "left").select("key", "row", "n", "at", part)
+    placed = postings.join(parts.withColumnRenamed("node", "row"), "row", "left").select("key", "row", "n", "at", "own", "before", part)
     keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     return staged(placed.join(keys, "key", "left_semi"), "open-postings")
 
 
-def _likeliest(postings: DataFrame, leader) -> DataFrame:
+def _likeliest(postings: DataFrame, leader: Column) -> DataFrame:
     """At most one pair for each class: with the class of another part that leads most of its n-grams."""
-    leaders = postings.groupBy("key").agg(leader(F.struct("part", "row")).alias("leader"))
+    leaders = postings.groupBy("key").agg(leader.alias("leader"))
     shared = postings.join(leaders, "key").where("part != leader.part").groupBy("row", F.col("leader.row").alias("a")).count()
     best = shared.groupBy(F.col("row").alias("b")).agg(F.max(F.struct("count", "a")).alias("best"))
     return best.select("best.a", "b")
@@ -178,16 +179,21 @@ def _likeliest(postings: DataFrame, leader) -> DataFrame:
 def _candidates(postings: DataFrame) -> DataFrame:
     """All pairs of classes in different parts that may reach the threshold.
 
-    Beyond the prefix n-grams that both share, only those after the last of them can agree.
+    The smaller set of a pair has to share more of itself than the larger one, so fewer of
+    its first n-grams are looked up. What comes before a shared n-gram in either set, and what
+    comes after it, bounds what both can share; a class's own n-grams don't count.
     """
-    a, b = postings.alias("a"), postings.alias("b")
+    a = postings.where(F.col("at") <= F.col("n") - least_overlap(F.col("n"), F.col("n"))).alias("a")
+    b = postings.alias("b")
     smaller = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.row") < F.col("b.row")))
     fitting = smaller & (100 * F.col("a.n") >= PERCENT * F.col("b.n"))
-    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & fitting)
-    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) - 1
-    pairs = joined.groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b"), F.col("a.n").alias("n"), F.col("b.n").alias("m"))
-    counted = pairs.agg(F.count(F.lit(1)).alias("shared"), F.min(left).alias("left"))
-    return counted.where(F.col("shared") + F.col("left") >= least_overlap(F.col("n"), F.col("m"))).select("a", "b")
+    needed = least_overlap(F.col("a.n"), F.col("b.n"))
+    after = F.least(*(F.col(f"{side}.n") - F.col(f"{side}.own") - F.col(f"{side}.before") - 1 for side in "ab"))
+    reachable = F.least("a.before", "b.before") + 1 + after >= needed
+    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & fitting & reachable)
+    pairs = joined.groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b"), needed.alias("needed"))
+    counted = pairs.agg(F.count(F.lit(1)).alias("shared"), F.min(after).alias("after"))
+    return counted.where(F.col("shared") + F.col("after") >= F.col("needed")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -207,13 +213,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     members = staged(sets.where("n > 0").select("row", "set_a", "set_b").withColumn("class", F.min("row").over(same)), "ngram-classes")
     copies = lookup(members.where("row != class").select("row"), "ngram-copies")
     classes = sets.where("n > 0").join(copies, "row", "left_anti").drop("set_a", "set_b")
-    postings = classes.select("row", "n", F.posexplode("prefix").alias("at", "key"))
+    postings = classes.select("row", "n", F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "key"))
     # Most n-grams occur in one class only and can link nothing.
     postings = postings.withColumn("classes", F.count(F.lit(1)).over(Window.partitionBy("key")))
-    postings = staged(postings.where("classes > 1").drop("classes"), "postings")
+    inside = Window.partitionBy("row")
+    own = (F.col("length") - F.count(F.lit(1)).over(inside)).alias("own")
+    before = (F.row_number().over(inside.orderBy("at")) - 1).alias("before")
+    postings = staged(postings.where("classes > 1").select("key", "row", "n", "at", own, before), "postings")
 
     links, open_postings = None, postings.withColumn("part", F.col("row"))
-    for leader in (F.min, F.max):
+    place = F.struct("part", "row")
+    for leader in (F.min_by(place, F.struct("own", "row")), F.min(place)):
         found = _links(_likeliest(open_postings, leader), classes, texts)
         links = found if links is None else links.unionByName(found)
         open_postings = _open(postings, components(links, "a", "b"))
