@@ -15,13 +15,15 @@ that are not yet connected.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
+from xxhash import xxh3_128_intdigest
 
 from zonecast.llm.components import components
 from zonecast.llm.rows import drop_rows, lookup, row_key, staged
@@ -33,26 +35,56 @@ CELLS = 256
 COUNTED = 4_000_000
 OFTEN = 8
 FREQUENT = 1_000_000
-REMEMBERED = 200_000
+BLOCK = 1 << 18
+SPACE = b" \t\n\v\f\r"
+_SPACE = re.compile(b"[" + SPACE + b"]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Hashes(dict):
-    """Hashes of words, kept for words seen early."""
+def _byte_values() -> np.ndarray:
+    """A random number for each byte: 0 for white space, and the same for A-Z as for a-z."""
+    values = np.random.default_rng(WORDS).integers(1, 2**64, 256, np.uint64)
+    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    values[list(SPACE)] = 0
+    return values
 
-    def __missing__(self, word: bytes) -> int:
-        value = xxh3_64_intdigest(word)
-        if len(self) < REMEMBERED:
-            self[word] = value
-        return value
 
+_BYTES = _byte_values()
 
-_hashes = _Hashes()
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number and of its inverse, modulo 2**64."""
+    inverse = np.uint64(pow(int(_MIX), -1, 2**64))
+    return tuple(np.cumprod(np.full(size, base)) for base in (_MIX, inverse))
+
+
+def _word_hashes(data: bytes) -> np.ndarray:
+    """A hash of each word, in order: a polynomial over its bytes, computed for all words at once."""
+    values = _BYTES[np.frombuffer(data, np.uint8)]
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    up, down = _powers(max(BLOCK, 1 << len(data).bit_length()))
+    values *= up[: len(values)]
+    return np.add.reduceat(values, starts) * down[starts]
+
+
+def _blocks(data: bytes) -> Iterator[bytes]:
+    """The text in blocks that end between words, so that long texts take little memory."""
+    start = 0
+    while start < len(data):
+        cut = _SPACE.search(data, start + BLOCK)
+        end = cut.start() if cut else len(data)
+        yield data[start:end]
+        start = end
 
 
 def ngrams(text: str | None) -> np.ndarray:
     """The text's distinct word n-grams as sorted 64-bit hashes."""
-    return np.unique(all_ngrams(text))
+    grams = np.sort(all_ngrams(text))
+    return grams[np.diff(grams, prepend=~grams[:1]) != 0]
 
 
 def all_ngrams(text: str | None) -> np.ndarray:
@@ -61,12 +93,11 @@ def all_ngrams(text: str | None) -> np.ndarray:
     Words are runs without ASCII white space, with A-Z in lower case. A text with fewer
     words than an n-gram is one n-gram; one without words has none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(WORDS, len(words))
-    whole = np.full(len(words) - width + 1, width, np.uint64)
+    hashes = np.concatenate([np.empty(0, np.uint64), *map(_word_hashes, _blocks((text or "").encode()))])
+    if not len(hashes):
+        return hashes
+    width = min(WORDS, len(hashes))
+    whole = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
         whole = (whole ^ hashes[i : len(hashes) - width + 1 + i]) * _MIX
         whole ^= whole >> np.uint64(29)
@@ -110,10 +141,13 @@ def frequent_ngrams(docs: DataFrame, text: str) -> np.ndarray:
 
 def _prefixes(spark: SparkSession, frequent: np.ndarray):
     order = np.argsort(frequent)
-    shared = spark.sparkContext.broadcast((frequent[order], order))
+    # Most n-grams are rare; their first bits tell so without a search.
+    known = np.zeros(1 << 24, bool)
+    known[frequent >> np.uint64(40)] = True
+    shared = spark.sparkContext.broadcast((frequent[order], order, known))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, ranks = shared.value
+        keys, ranks, known = shared.value
         for batch in batches:
             out = []
             for row, text in zip(batch["row"], batch["text"]):
@@ -121,10 +155,11 @@ def _prefixes(spark: SparkSession, frequent: np.ndarray):
                 n, digest = len(grams), xxh3_128_intdigest(grams.tobytes())
                 cells = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS)
                 if len(keys) and n:
-                    at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-                    common = keys[at] == grams
-                    late = np.flatnonzero(common)
-                    grams = np.concatenate([grams[~common], grams[late[np.argsort(ranks[at[late]])]]])
+                    likely = np.flatnonzero(known[grams >> np.uint64(40)])
+                    at = np.minimum(np.searchsorted(keys, grams[likely]), len(keys) - 1)
+                    found = keys[at] == grams[likely]
+                    late = likely[found][np.argsort(ranks[at[found]])]
+                    grams = np.concatenate([np.delete(grams, late), grams[late]])
                 prefix = grams[: n - -(-PERCENT * n // 100) + 1] if n else grams
                 out.append((row, n, digest >> 65, digest & (1 << 63) - 1, cells, prefix.view(np.int64)))
             yield pd.DataFrame(out, columns=["row", "n", "set_a", "set_b", "cells", "prefix"])
