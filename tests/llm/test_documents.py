@@ -58,6 +58,35 @@ def test_near_duplicates(docs, none):
     assert similarity_join.without_near_duplicates(docs).count() == 7
 
 
+def test_groups_of_edited_copies_equal_brute_force(spark):
+    """Copies of a few texts with edits here and there, many of them close to the threshold."""
+    rng = np.random.default_rng(3)
+    texts = []
+    for base in range(3):
+        words = [f"b{base}w{i}" for i in range(60)]
+        for copy in range(60):
+            places = rng.choice(60, copy % 4, replace=False)
+            texts.append([f"new{base}_{copy}_{i}" if i in places else w for i, w in enumerate(words)][: 60 - copy % 7])
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    expected = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 80 * len(one | sets[j]) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similarity_join.near_duplicates(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == expected and 3 < len(set(expected)) < len(texts)
+
+
+@pytest.mark.parametrize("text", ["A b C d E f", "a  B c\nd e F ", "x" * 600_000 + " b c d e f", " " * 600_000 + "z", "q r s t u v " * 100_000])
+def test_ngrams_of_spaced_and_long_texts(text):
+    words = text.lower().split()
+    expected = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    assert len(similarity_join.ngrams(text)) == len(expected)
+    assert np.array_equal(similarity_join.ngrams(text), similarity_join.ngrams("\t" + text.upper().replace(" ", "  ")))
+
+
 def test_fingerprints(docs, none):
     got = fingerprints.compare_with_edits(docs).collect()
     by_id = {r.doc_id: r for r in got}
