@@ -178,6 +178,30 @@ def test_repeated_passages(docs, none):
     assert repeated_passages.without_repeated_passages(none).count() == 0
 
 
+def test_a_phrase_in_many_different_texts_is_divided(spark, monkeypatch):
+    """Made-up texts around one phrase, some of which share more than the phrase."""
+    rng = np.random.default_rng(5)
+    phrase = bytes(rng.integers(97, 123, 190, np.uint8))
+    ends = [bytes(rng.integers(97, 123, 260, np.uint8)) for _ in range(300)]
+    texts = [ends[i] + phrase + ends[-i - 1 if i % 3 else i // 30] for i in range(150)]
+    texts += [t[-rest:] for t, rest in zip(texts, range(200, 410, 7))]
+    starts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    want = {(n, i) for n, t in enumerate(texts) for i in range(len(t) - 199) if starts[t[i : i + 200]] > 1}
+    sizes = []
+    monkeypatch.setattr(repeated_passages, "_repeats", lambda s, n, solve=repeated_passages._repeats: sizes.append(largest_group(s)) or solve(s, n))
+    rows = spark.createDataFrame([(n, t.decode()) for n, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    names = {r.row: r.doc_id for r in rows.select(repeated_passages.row_key(rows).alias("row"), "doc_id").collect()}
+    got = repeated_passages.repeated_passages(rows, shard_bytes=9000).collect()
+    assert {(names[r.row], i) for r in got for i in range(r.low, r.high + 1)} == want and want
+    assert len(sizes) > 2 and max(sizes) <= 9000
+
+
+def largest_group(stretches):
+    """Bytes of different stretches under the key that has most."""
+    sizes = stretches.select("key", "bytes").distinct().groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("n"))
+    return sizes.agg(F.max("n")).first()[0] or 0
+
+
 def test_suffix_array_of_repetitive_text():
     text = b"abracadabra" * 9 + b"\0"
     order = suffix_arrays.suffix_array(np.frombuffer(text, np.uint8))

@@ -5,6 +5,10 @@ stretches have equal anchors, so only stretches around anchors that occur twice
 Those are cut out and dealt into shards by anchor, equal ones merged before they move. Each
 shard is one text, whose suffix array and common prefixes show which stretches start at more
 than one place. All bytes that such stretches cover are removed.
+
+A short phrase that many texts share may put more different stretches around one anchor than
+a shard should hold. Those are divided by where a start lies before the anchor, and by the
+bytes that all starts of such a range have in common, until every group is small enough.
 """
 
 from __future__ import annotations
@@ -50,9 +54,9 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], upto[width - 1 : width - 1 + n])
 
 
-def anchored(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of stretches with one anchor: the anchor's hash, and the first and last start."""
-    keys, firsts, lasts = [], [], []
+def anchored(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of stretches with one anchor: the anchor's hash, the first and last start, and how far after the first the anchor lies."""
+    keys, firsts, lasts, ahead = [], [], [], []
     for begin in range(0, len(data) - length + 1, PART_BYTES):
         part = np.frombuffer(data, np.uint8, min(PART_BYTES + length - 1, len(data) - begin), begin)
         hashes = _anchor_hashes(part)
@@ -63,7 +67,8 @@ def anchored(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
         keys.append(hashes[anchors[first]].view(np.int64))
         firsts.append(begin + first)
         lasts.append(begin + np.append(first[1:], len(anchors)) - 1)
-    return tuple(np.concatenate(x) if x else np.empty(0, np.int64) for x in (keys, firsts, lasts))
+        ahead.append(anchors[first] - first)
+    return tuple(np.concatenate(x) if x else np.empty(0, np.int64) for x in (keys, firsts, lasts, ahead))
 
 
 def _anchors(length: int):
@@ -71,8 +76,9 @@ def _anchors(length: int):
         for batch in batches:
             found = [anchored(data, length) for data in batch["data"]]
             counts = [len(f[0]) for f in found]
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 3
-            yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), counts), "key": columns[0], "first": columns[1], "last": columns[2]})
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 4
+            rows = np.repeat(batch["row"].to_numpy(), counts)
+            yield pd.DataFrame({"row": rows, "key": columns[0], "first": columns[1], "last": columns[2], "ahead": columns[3]})
 
     return anchors
 
@@ -138,23 +144,80 @@ def _pieces(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield from (p for _, p in part.groupby(part["key"].map(ends // SHARD_BYTES), sort=False))
 
 
-def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def _crowded(stretches: DataFrame, limit: int) -> DataFrame:
+    """Keys with more than ``limit`` bytes of different stretches; few, as each has so many."""
+    sizes = stretches.select("key", "id", "size").distinct().groupBy("key").agg(F.sum("size").alias("size"))
+    return F.broadcast(staged(sizes.where(F.col("size") > limit).select("key"), "crowded-keys"))
+
+
+def _repeats(stretches: DataFrame, length: int) -> DataFrame:
+    """``key``, ``id``, ``low`` and ``high``: runs of repeated starts in each different stretch."""
+    distinct = stretches.groupBy("key", "id", "bytes").agg(F.sum("times").alias("times"))
+    dealt = distinct.repartition("key").sortWithinPartitions("key")
+    return staged(with_package(dealt).mapInPandas(_shards(length), "key long, id long, low long, high long"), "repeats")
+
+
+def _divided(stretches: DataFrame, width: int, length: int) -> DataFrame:
+    """Stretches cut into runs of starts that lie in one range of ``width`` distances before the anchor.
+
+    Equal starts have equal distances, and agree on the bytes that all starts of their range
+    cover. These bytes and the range make the new key.
+    """
+    final = F.col("ahead") - (F.col("size") - length)
+    ranges = F.explode(F.sequence(F.floor(F.greatest(final, F.lit(0)) / width), F.floor(F.col("ahead") / width))).alias("range")
+    parts = stretches.select("*", final.alias("final"), ranges).withColumn("near", F.col("range") * width)
+    far = F.least(F.col("near") + width - 1, F.lit(length - ANCHOR))
+    parts = parts.withColumn("begin", F.least("ahead", far)).withColumn("skipped", F.col("ahead") - F.col("begin"))
+    parts = parts.withColumn("size", F.col("begin") - F.greatest("final", "near") + length)
+    parts = parts.withColumn("bytes", F.substring("bytes", (F.col("skipped") + 1).cast("int"), F.col("size").cast("int")))
+    common = F.substring("bytes", (F.col("begin") - F.col("near") + 1).cast("int"), (length - far + F.col("near")).cast("int"))
+    return parts.select(
+        "whole", (F.col("shift") + F.col("skipped")).alias("shift"), F.xxhash64("key", "range", common).alias("key"),
+        F.xxhash64("bytes").alias("id"), "size", F.col("begin").alias("ahead"), "bytes", "times",
+    )
+
+
+def _divided_repeats(stretches: DataFrame, length: int, limit: int) -> DataFrame:
+    """As ``_repeats``, for keys with too many different stretches for one task."""
+    whole = stretches.groupBy("key", "id", "size", "ahead", "bytes").agg(F.sum("times").alias("times"))
+    parts = whole.select("*", F.struct("key", "id").alias("whole"), F.lit(0).cast("long").alias("shift"))
+    width, found = length - ANCHOR + 1, None
+    while True:
+        width = -(-width // 4)
+        parts = staged(_divided(parts, width, length), "stretch-parts")
+        crowded = _crowded(parts, limit)
+        # In ranges of one distance, all stretches of a key are equal.
+        last = width == 1 or crowded.isEmpty()
+        small = parts if last else parts.join(crowded, "key", "left_anti")
+        runs = small.select("key", "id", "whole", "shift").join(_repeats(small, length), ["key", "id"])
+        runs = runs.select("whole.key", "whole.id", (F.col("shift") + F.col("low")).alias("low"), (F.col("shift") + F.col("high")).alias("high"))
+        found = runs if found is None else found.unionByName(runs)
+        if last:
+            return found
+        parts = parts.join(crowded, "key", "left_semi")
+
+
+def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``row``, ``low`` and ``high``: starts, low to high, of ``length`` bytes that start elsewhere too.
 
     Runs of one row may touch or overlap in what they cover. Texts shorter than ``length``
-    bytes have none.
+    bytes have none. No task compares much more than ``shard_bytes`` of different stretches at once.
     """
     texts = docs.select(row_key(docs).alias("row"), text_or_empty(text).cast("binary").alias("data"))
     long = texts.where(F.octet_length("data") >= length)
-    anchors = staged(with_package(long).mapInPandas(_anchors(length), "row long, key long, first long, last long"), "anchors")
+    anchors = staged(with_package(long).mapInPandas(_anchors(length), "row long, key long, first long, last long, ahead long"), "anchors")
     twice = anchors.groupBy("key").count().where("count > 1").select("key")
     near = anchors.join(twice, "key", "left_semi").join(long, "row")
-    cut = F.substring(F.col("data"), (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + length).cast("int"))
-    near = near.select("row", "key", "first", cut.alias("bytes"))
+    size = F.col("last") - F.col("first") + length
+    cut = F.substring(F.col("data"), (F.col("first") + 1).cast("int"), size.cast("int"))
+    near = near.select("row", "key", "first", "ahead", size.alias("size"), cut.alias("bytes"))
     near = staged(near.select("*", F.xxhash64("bytes").alias("id")), "stretches")
-    distinct = near.groupBy("key", "id", "bytes").agg(F.count(F.lit(1)).alias("times"))
-    dealt = distinct.repartition("key").sortWithinPartitions("key")
-    found = staged(with_package(dealt).mapInPandas(_shards(length), "key long, id long, low long, high long"), "repeats")
+    stretches, crowded = near.withColumn("times", F.lit(1)), _crowded(near, shard_bytes)
+    if crowded.isEmpty():
+        found = _repeats(stretches, length)
+    else:
+        found = _repeats(stretches.join(crowded, "key", "left_anti"), length)
+        found = found.unionByName(_divided_repeats(stretches.join(crowded, "key", "left_semi"), length, shard_bytes))
     places = near.select("row", "key", "id", "first").join(found, ["key", "id"])
     return places.select("row", (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))
 
