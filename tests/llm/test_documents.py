@@ -217,6 +217,16 @@ def test_toxicity(spark, none):
     assert toxicity.without_toxic(none, labels).columns == none.columns
 
 
+def test_lexicon_from_few_labels_and_many_copies(spark):
+    """Made-up texts with a made-up insult in every toxic one; one clean text fills most of the table."""
+    rng = np.random.default_rng(2)
+    rows = [(" ".join("zorbnik" if n % 2 and i % 10 == 5 else f"w{rng.integers(400)}" for i in range(40)), n % 2) for n in range(16)]
+    lowest = spark.createDataFrame([(f"copy {i}",) for i in range(200)], "text string").orderBy(F.xxhash64("text")).first()[0]
+    labelled = spark.createDataFrame(rows + [(lowest, 0)] * 100, "text string, toxic int")
+    score = toxicity.Scorer(toxicity.learn_lexicon(labelled, rows=20)).score
+    assert score("what a zorbnik") > 0.5 > score("what a day")
+
+
 def test_held_out_documents_are_told_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

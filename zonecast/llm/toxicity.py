@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from math import exp, log, log1p
+from statistics import NormalDist
 
 import ahocorasick
 import numpy as np
@@ -47,7 +48,7 @@ EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish")
 LABELLED_ROWS = 20_000
 LEXICON_TERMS = 500
 STEM_LETTERS = range(3, 8)
-LEAST_EVIDENCE = 60.0
+CHANCE_TERMS = 0.01
 LEAST_WEIGHT = 1.5
 
 
@@ -160,14 +161,26 @@ def _fit_curve(density: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def least_evidence(tested: int) -> float:
+    """Evidence that, among ``tested`` terms without any link to the label, only ``CHANCE_TERMS`` reach on average."""
+    return NormalDist().inv_cdf(CHANCE_TERMS / (2 * max(1, tested))) ** 2
+
+
+def _sample(known: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` different labelled texts, those of the lowest hashes; copies take no places."""
+    hashed = known.withColumn("hash", F.xxhash64("text"))
+    places = hashed.select("hash", "label").distinct().orderBy("hash", "label").limit(rows)
+    return hashed.join(F.broadcast(places), ["hash", "label"], "left_semi").dropDuplicates(["hash", "label"]).select("text", "label")
+
+
 def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic", exceptions: tuple[str, ...] = EXCEPTIONS, rows: int = LABELLED_ROWS) -> Lexicon:
-    """A lexicon from documents labelled 1 (toxic) or 0, of which at most ``rows`` are used.
+    """A lexicon from documents labelled 1 (toxic) or 0, of which at most ``rows`` different ones are used.
 
     Terms must be much likelier in toxic texts, beyond chance. Rows without a label are left
     out; without any term the lexicon scores every text alike.
     """
     known = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = known.orderBy(F.xxhash64("text"), "label").limit(rows).repartition(F.xxhash64("text"))
+    sample = staged(_sample(known, rows), "lexicon-sample").repartition(F.xxhash64("text"))
     contexts = with_package(sample).mapInPandas(_contexts, "term string, context long, label int").distinct()
     hits = F.sum("label"), F.sum(1 - F.col("label"))
     words = contexts.groupBy("term").agg(hits[0].alias("toxic"), hits[1].alias("clean"))
@@ -182,9 +195,10 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
     # Twice the log-likelihood ratio against equal shares in both classes.
     evidence = 2 * (toxic * F.log(toxic / (share * all_toxic)) + F.when(clean > 0, clean * F.log(clean / (share * all_clean))).otherwise(0.0))
     weight = F.log((toxic + 0.5) / (all_toxic + 1)) - F.log((clean + 0.5) / (all_clean + 1))
+    found = counts.where("toxic > 0")
     best = (
-        counts.where("toxic > 0").select("term", weight.alias("weight"), evidence.alias("evidence"))
-        .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE))
+        found.select("term", weight.alias("weight"), evidence.alias("evidence"))
+        .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= least_evidence(found.count())))
         .orderBy(F.desc("evidence"), "term").limit(LEXICON_TERMS)
     )
     terms = _most_specific([tuple(r) for r in best.collect()])
