@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import exact_dedup, fingerprints, mixing, packing, repeated_passages, sharding, similarity_join, token_counts, token_files, toxicity
+from zonecast.llm import exact_dedup, fingerprints, mixing, packing, quality_classifier, repeated_passages, sharding, similarity_join, token_counts, token_files, toxicity
 from zonecast.llm.tokens import tokenizer_path
 from zonecast.session import workspace
 from zonecast.sources.tables import read_table
@@ -78,3 +78,8 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts up to white space, and the one that is kept."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, DOCUMENTS)).drop("row")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents by attention over their passages, learned from four fifths of the labels."""
+    return quality_classifier.score_quality(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, LABELS))
