@@ -32,7 +32,7 @@ EPOCHS, DOCS_IN_STEP, RATE, DECAY = 40, 128, 0.01, 1e-4
 _draw = np.random.default_rng(11)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 PAIR = _draw.integers(0, BUCKETS, (256, 256))
-# Pairs of white space go to a bucket of their own, which is dropped.
+# Pairs of white space go to a bucket of their own, which is dropped; so do pairs across two texts.
 PAIR[np.ix_(SPACE, SPACE)] = BUCKETS
 BYTE_VALUE = np.where(SPACE, 0, _draw.integers(1, 2**62, 256)).astype(np.uint64)
 PLACE_VALUE = (_draw.integers(0, 2**62, 64) * 2 + 1).astype(np.uint64)
@@ -64,21 +64,24 @@ def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     size, words = len(first), np.bincount(passage)
     raw = raw[first[0] :]
     owner = np.repeat(np.arange(size), np.diff([*first, first[0] + len(raw)]))
-    pairs = np.bincount(owner[:-1] * (BUCKETS + 1) + PAIR[raw[:-1], raw[1:]], minlength=size * (BUCKETS + 1)).reshape(size, -1)[:, :BUCKETS]
+    pair = PAIR[raw[:-1], raw[1:]]
+    last = ends[:-1] - 1 - first[0]
+    pair[last[last >= 0]] = BUCKETS
+    pairs = np.bincount(owner[:-1] * (BUCKETS + 1) + pair, minlength=size * (BUCKETS + 1)).reshape(size, -1)[:, :BUCKETS]
     letters = _shares(owner, ~SPACE[raw], np.ones(size))
     begin = word - word[0]
     inside = np.arange(len(raw)) - np.repeat(begin, np.diff([*begin, len(raw)]))
     name = np.add.reduceat(BYTE_VALUE[raw] * PLACE_VALUE[inside % 64], begin)
-    again = (name[1:] == name[:-1]) & (doc[1:] == doc[:-1])
+    second = np.flatnonzero(doc[1:] == doc[:-1]) + 1
+    again = second[name[second] == name[second - 1]]
     # Words that the passage, and pairs of words that the document, holds for the first time.
     _, fresh = np.unique((passage.astype(np.uint64) << np.uint64(32)) ^ (name >> np.uint64(32)), return_index=True)
-    pair = name[1:] * np.uint64(3) + name[:-1]
-    _, unseen = np.unique((doc[1:].astype(np.uint64) << np.uint64(32)) ^ (pair >> np.uint64(32)), return_index=True)
+    two = (name[second] * np.uint64(3) + name[second - 1]) >> np.uint64(32)
+    _, unseen = np.unique((doc[second].astype(np.uint64) << np.uint64(32)) ^ two, return_index=True)
     columns = [np.sqrt(pairs / np.maximum(pairs.sum(1), 1)[:, None])]
     columns += [np.sqrt(_shares(owner, kind[raw], letters)) for kind in KINDS]
     columns += [
-        _shares(passage[1:], again, words), np.bincount(passage[fresh], minlength=size) / words,
-        np.bincount(passage[unseen + 1], minlength=size) / words, np.log1p(letters / words),
+        _shares(passage, again, words), _shares(passage, fresh, words), _shares(passage, second[unseen], words), np.log1p(letters / words),
     ]
     features = np.column_stack(columns).astype(np.float32)
     return np.concatenate([features, np.zeros((len(empty), FEATURES), np.float32)]), np.concatenate([doc[new], empty])
