@@ -4,7 +4,6 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zonecast import schemas
 from zonecast.operators import model as M
@@ -14,7 +13,6 @@ from zonecast.sources.records import Rating, table_from_records, table_from_rows
 from zonecast.sources.tables import read_table
 from zonecast.streaming import enrich as E
 from zonecast.streaming import live
-from zonecast.streaming.sinks import BatchTable
 from zonecast.streaming.sources import read_table_stream
 
 ONCE = {"availableNow": True}
@@ -39,11 +37,10 @@ def test_train_save_load_enrich_and_count(spark, sf0001):
         F.lit("enriched").alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"), "value"
     ).write.parquet(topic)
-    count_schema = T.StructType([T.StructField("cid", T.IntegerType()), T.StructField("count", T.LongType())])
-    counts = BatchTable(spark, os.path.join(root, "counts"), count_schema)
     stream = spark.readStream.schema(schemas.MESSAGE).parquet(topic)
-    live.start_changelog(live.zone_counts(stream), counts, os.path.join(root, "ck_counts"), ONCE).awaitTermination()
-    got = {r.cid: r["count"] for r in counts.latest(spark, ["cid"]).collect()}
+    checkpoint = os.path.join(root, "ck_counts")
+    live.start_running(live.zone_counts(stream), checkpoint, ONCE).awaitTermination()
+    got = {r.cid: r["count"] for r in live.running_state(spark, checkpoint, "cid INT", "count BIGINT").collect()}
     want = {r.cid: r["count"] for r in published.groupBy("cid").count().collect()}
     assert got == want and sum(got.values()) == published.count() > 0
 

@@ -10,6 +10,11 @@ from zonecast.plans import expected_sql as X
 from zonecast.plans import streams
 
 CASES = {
+    "intake_to_live_map": (streams.intake_to_live_map, X.LIVE_MAP),
+    "stream_zone_counts": (streams.stream_zone_counts, X.STREAM_ZONE_COUNTS),
+    "stream_markers": (streams.stream_markers, X.STREAM_MARKERS),
+    "stream_density": (streams.stream_density, X.STREAM_DENSITY),
+    "live_dashboard": (streams.live_dashboard, X.LIVE_DASHBOARD),
     "enrich_stream": (streams.enrich_stream, X.ENRICHED_STREAM),
     "stream_hourly_zone_counts": (streams.stream_hourly_zone_counts, X.STREAM_HOURLY_ZONE_COUNTS),
     "stream_rejects": (streams.stream_rejects, X.STREAM_REJECTS),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import duck, same_rows
 from zonecast import schemas
 from zonecast.plans import expected_sql as X
-from zonecast.plans.streams import read_published
+from zonecast.plans.streams import read_published, run_live_flow
 from zonecast.sources.tables import read_centres, read_table
 from zonecast.streaming import enrich as E
 from zonecast.streaming import live
@@ -72,20 +72,16 @@ def test_running_counts_continue_after_restart(spark, sf001):
     root = tempfile.mkdtemp(prefix="zonecast-counts-")
     topic = os.path.join(root, "topic")
     add_second = _halves(spark, sf001, "enriched_messages", topic)
-    schema = "cid INT, count BIGINT"
-    from pyspark.sql import types as T
-
-    table = BatchTable(spark, os.path.join(root, "state"), T._parse_datatype_string(schema))
     checkpoint = os.path.join(root, "checkpoint")
 
     def run():
         stream = read_topic_folder(spark, topic + "/*", schemas.MESSAGE)
-        live.start_changelog(live.zone_counts(stream), table, checkpoint, ONCE).awaitTermination()
+        live.start_running(live.zone_counts(stream), checkpoint, ONCE).awaitTermination()
 
     run()
     add_second()
     run()
-    got = {r.cid: r["count"] for r in table.latest(spark, ["cid"]).collect()}
+    got = {r.cid: r["count"] for r in live.running_state(spark, checkpoint, "cid INT", "count BIGINT").collect()}
     want = dict(
         duck(sf001)
         .execute(
@@ -136,34 +132,86 @@ def _topic_of_small_files(spark, folder, name, root, per_file):
 
 
 def test_hourly_counts_over_many_batches_equal_batch(spark, sf001):
-    from pyspark.sql import types as T
-
     root = tempfile.mkdtemp(prefix="zonecast-many-")
     topic = _topic_of_small_files(spark, sf001, "pickup_messages", root, 1500)
-    schema = T.StructType([T.StructField("hour", T.IntegerType()), T.StructField("cid", T.IntegerType()), T.StructField("count", T.LongType())])
-    table = BatchTable(spark, os.path.join(root, "state"), schema)
     stream = read_topic_folder(spark, topic, schemas.MESSAGE, max_files_per_trigger=1)
     agg = live.hourly_zone_counts(stream, read_centres(spark, sf001))
-    query = live.start_changelog(agg, table, os.path.join(root, "checkpoint"), ONCE, partitions=4)
+    query = live.start_running(agg, os.path.join(root, "checkpoint"), ONCE, partitions=4)
     query.awaitTermination()
     assert query.lastProgress is not None and query.lastProgress["batchId"] >= 5
-    problem = same_rows(table.latest(spark, ["hour", "cid"]).collect(), duck(sf001).execute(X.STREAM_HOURLY_ZONE_COUNTS).fetchall())
+    state = live.running_state(spark, os.path.join(root, "checkpoint"), "hour INT, cid INT", "count BIGINT")
+    problem = same_rows(state.collect(), duck(sf001).execute(X.STREAM_HOURLY_ZONE_COUNTS).fetchall())
     assert problem is None, problem
 
 
 def test_density_over_many_batches_equals_batch(spark, sf001):
-    from pyspark.sql import types as T
-
     from zonecast.operators.reports import density_grid
 
     root = tempfile.mkdtemp(prefix="zonecast-many-")
     topic = _topic_of_small_files(spark, sf001, "enriched_messages", root, 1000)
-    schema = T.StructType([T.StructField("cell_y", T.LongType()), T.StructField("cell_x", T.LongType()), T.StructField("count", T.LongType())])
-    table = BatchTable(spark, os.path.join(root, "state"), schema)
     stream = read_topic_folder(spark, topic, schemas.MESSAGE, max_files_per_trigger=1)
-    live.start_changelog(live.density(stream), table, os.path.join(root, "checkpoint"), ONCE, partitions=4).awaitTermination()
+    live.start_running(live.density(stream), os.path.join(root, "checkpoint"), ONCE, partitions=4).awaitTermination()
     decoded = live.decoded(read_table(spark, sf001, "enriched_messages"))
     ok = decoded.where("is_object AND abs(lat) < double('inf') AND abs(lon) < double('inf')")
     want = density_grid(ok, 0.01).collect()
-    problem = same_rows(table.latest(spark, ["cell_y", "cell_x"]).collect(), want)
+    state = live.running_state(spark, os.path.join(root, "checkpoint"), "cell_y BIGINT, cell_x BIGINT", "count BIGINT")
+    problem = same_rows(state.collect(), want)
     assert problem is None, problem
+
+
+def test_state_is_empty_before_the_first_batch(spark):
+    checkpoint = tempfile.mkdtemp(prefix="zonecast-none-")
+    assert live.running_state(spark, checkpoint, "cid INT", "count BIGINT").collect() == []
+
+
+def test_live_flow_goes_on_after_stops_and_repeated_batches(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="zonecast-live-")
+    topic, flow = os.path.join(root, "topic"), os.path.join(root, "flow")
+    add_second = _halves(spark, sf0001, "pickup_messages", topic)
+    emitted = BatchTable(spark, os.path.join(root, "markers"), live.MARKER)
+
+    def run():
+        stream = read_topic_folder(spark, topic + "/*", schemas.MESSAGE)
+        for query in run_live_flow(spark, stream, read_centres(spark, sf0001), emitted, flow):
+            query.awaitTermination()
+        return sorted(live.live_map(spark, emitted, os.path.join(flow, "map")).collect())
+
+    def forget_last_commit(query):
+        # As if the query had ended between writing its last batch and noting it as done.
+        commits = os.path.join(flow, query, "commits")
+        last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):
+            os.remove(os.path.join(commits, name))
+
+    first = run()
+    for query in ("publishing", "quarantining", "map/zone_counts", "map/markers"):
+        forget_last_commit(query)
+    assert run() == first
+    add_second()
+    got = run()
+    assert sum(r["count"] for r in first) < sum(r["count"] for r in got)
+    problem = same_rows(got, duck(sf0001).execute(X.LIVE_MAP).fetchall())
+    assert problem is None, problem
+    parsed = E.parse_messages(read_table(spark, sf0001, "pickup_messages"))
+    bad = [tuple(r) for r in parsed.where("reason IS NOT NULL").select(*E.QUARANTINE.fieldNames()).collect()]
+    kept = [tuple(r) for r in spark.read.parquet(os.path.join(flow, "quarantine")).collect()]
+    assert sorted(kept) == sorted(bad) and bad
+    cells = live.running_state(spark, os.path.join(flow, "map", "density"), "cell_y BIGINT, cell_x BIGINT", "count BIGINT")
+    assert cells.agg(F.sum("count")).first()[0] == sum(r["count"] for r in got)
+
+
+def test_messages_to_a_topic_name_their_source(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="zonecast-headers-")
+    outputs = E.outputs_in(spark, root)
+    # A Parquet folder stands in for a topic: both take the columns that are published.
+    outputs.sink = {"format": "parquet", "path": os.path.join(root, "topic")}
+    batch = E.parse_messages(read_table(spark, sf0001, "pickup_messages").distinct())
+    process = E.enrichment_batch(read_centres(spark, sf0001), outputs)
+    process(batch, 0)
+    process(batch, 0)
+    got = spark.read.parquet(os.path.join(root, "topic"))
+    good = batch.where("reason IS NULL")
+    assert got.columns == ["value", "headers"] and got.count() == 2 * good.count()
+    named = got.distinct().select(F.expr("CAST(headers[0].value AS STRING)").alias("source"))
+    assert named.count() == good.count()
+    assert named.exceptAll(good.select(F.concat_ws(":", "topic", "partition", "offset"))).count() == 0

@@ -180,6 +180,11 @@ ENRICHED_STREAM = f"""WITH {_strict('pickup_messages', 'timestamp')},
 {_assign_parsed('g.timestamp')}
 SELECT cid, dt, lat, lon, base, clat, clon FROM enriched"""
 
+LIVE_MAP = f"""WITH {_strict('pickup_messages', 'timestamp')},
+{_assign_parsed('g.timestamp')}
+SELECT cid, any_value(clat) AS clat, any_value(clon) AS clon, CAST(cid AS VARCHAR) AS label, count(*) AS count
+FROM enriched GROUP BY cid"""
+
 STREAM_HOURLY_ZONE_COUNTS = f"""WITH {_strict('pickup_messages', 'timestamp')},
 {_assign_parsed('g.timestamp')}
 SELECT CASE WHEN regexp_matches(dt, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')

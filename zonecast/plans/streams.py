@@ -12,20 +12,22 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import StreamingQueryException
 
 from zonecast import schemas
+from zonecast.operators.zones import Centres
 from zonecast.session import pin_utc, workspace
 from zonecast.sources.tables import ENRICHED, MESSAGES, read_centres, read_table
 from zonecast.streaming import enrich as E
 from zonecast.streaming import live
 from zonecast.streaming.landing import start_landing
 from zonecast.streaming.sinks import BatchTable, publish_to_folder
-from zonecast.streaming.sources import read_table_stream, read_topic_folder
+from zonecast.streaming.sources import read_published_folder, read_table_stream, read_topic_folder
 
 AVAILABLE_NOW = {"availableNow": True}
 MAX_PER_TRIGGER = 10_000
+# Files that one micro-batch of the enrichment stream reads, which bounds the batch it sorts.
+ENRICH_FILES = 32
 
 
 def _messages(spark: SparkSession, folder: str, name: str = MESSAGES, max_files: int | None = None) -> DataFrame:
@@ -37,61 +39,43 @@ def _finish(query) -> None:
     query.awaitTermination()
 
 
-def _changelog_query(spark, folder, name, build, keys, schema, tag):
-    root = workspace(spark, tag)
-    table = BatchTable(spark, f"{root}/state", schema)
-    agg = build(_messages(spark, folder, name))
-    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW))
-    return table.latest(spark, keys)
-
-
-COUNT = T.StructField("count", T.LongType())
+def _running(spark: SparkSession, tag: str, agg: DataFrame, keys: str, values: str = "count BIGINT") -> DataFrame:
+    """Run an aggregation to the end of its input and read its state."""
+    checkpoint = f"{workspace(spark, tag)}/checkpoint"
+    _finish(live.start_running(agg, checkpoint, AVAILABLE_NOW))
+    return live.running_state(spark, checkpoint, keys, values)
 
 
 def stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running pickup count per zone from the enriched feed."""
-    schema = T.StructType([T.StructField("cid", T.IntegerType()), COUNT])
-    return _changelog_query(spark, folder, ENRICHED, live.zone_counts, ["cid"], schema, "stream_zone_counts")
+    return _running(spark, "stream_zone_counts", live.zone_counts(_messages(spark, folder, ENRICHED)), "cid INT")
 
 
 def stream_density(spark: SparkSession, folder: str) -> DataFrame:
     """Running pickups per 0.01-degree cell from the enriched feed."""
-    schema = T.StructType([T.StructField("cell_y", T.LongType()), T.StructField("cell_x", T.LongType()), COUNT])
-    return _changelog_query(spark, folder, ENRICHED, live.density, ["cell_y", "cell_x"], schema, "stream_density")
+    return _running(spark, "stream_density", live.density(_messages(spark, folder, ENRICHED)), "cell_y BIGINT, cell_x BIGINT")
 
 
 def stream_total(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of messages read from the enriched topic."""
-    schema = T.StructType([COUNT])
-    root = workspace(spark, "stream_total")
-    table = BatchTable(spark, f"{root}/state", schema)
-    agg = live.total(_messages(spark, folder, ENRICHED))
-    _finish(live.start_changelog(agg, table, f"{root}/checkpoint", AVAILABLE_NOW))
-    last = F.max_by("count", "batch_id")
-    return table.read(spark).agg(F.coalesce(last, F.lit(0)).cast("long").alias("count"))
+    state = _running(spark, "stream_total", live.total(_messages(spark, folder, ENRICHED)), "")
+    return state.agg(F.coalesce(F.max("count"), F.lit(0)).cast("long").alias("count"))
 
 
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of rejected intake messages per arrival day and reason."""
-    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("reason", T.StringType()), COUNT])
-    return _changelog_query(spark, folder, MESSAGES, live.rejects, ["day", "reason"], schema, "stream_rejects")
+    return _running(spark, "stream_rejects", live.rejects(_messages(spark, folder)), "day DATE, reason STRING")
 
 
 def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of intake messages, and of those over an hour late, per arrival day."""
-    schema = T.StructType(
-        [T.StructField("day", T.DateType()), T.StructField("messages", T.LongType()), T.StructField("late", T.LongType())]
-    )
-    return _changelog_query(spark, folder, MESSAGES, live.late_arrivals, ["day"], schema, "stream_late_arrivals")
+    return _running(spark, "stream_late_arrivals", live.late_arrivals(_messages(spark, folder)), "day DATE", "messages BIGINT, late BIGINT")
 
 
 def stream_hourly_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running pickups per hour of day and zone from the raw intake stream."""
-    centres = read_centres(spark, folder)
-    schema = T.StructType([T.StructField("hour", T.IntegerType()), T.StructField("cid", T.IntegerType()), COUNT])
-    return _changelog_query(
-        spark, folder, MESSAGES, lambda m: live.hourly_zone_counts(m, centres), ["hour", "cid"], schema, "stream_hourly"
-    )
+    agg = live.hourly_zone_counts(_messages(spark, folder), read_centres(spark, folder))
+    return _running(spark, "stream_hourly", agg, "hour INT, cid INT")
 
 
 def stream_first_seen_bases(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,20 +84,10 @@ def stream_first_seen_bases(spark: SparkSession, folder: str) -> DataFrame:
     Alongside the state, each base is emitted once to an alert table in the batch it first appears.
     """
     root = workspace(spark, "stream_first_seen_bases")
-    schema = T.StructType(
-        [T.StructField("base", T.StringType()), T.StructField("first_seen", T.TimestampType()), T.StructField("messages", T.LongType())]
-    )
-    state = BatchTable(spark, f"{root}/state", schema)
     alerts = BatchTable(spark, f"{root}/alerts", live.BASE_ALERT)
-    query = live.start_changelog(
-        live.base_activity(_messages(spark, folder)),
-        state,
-        f"{root}/checkpoint",
-        AVAILABLE_NOW,
-        on_batch=live.new_keys_batch(alerts, "base"),
-    )
-    _finish(query)
-    return state.latest(spark, ["base"])
+    activity = live.base_activity(_messages(spark, folder))
+    _finish(live.start_running(activity, f"{root}/checkpoint", AVAILABLE_NOW, on_batch=live.new_keys_batch(alerts, "base")))
+    return live.running_state(spark, f"{root}/checkpoint", "base STRING", "first_seen TIMESTAMP, messages BIGINT")
 
 
 def stream_markers(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,27 +106,42 @@ def live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     checkpointed queries over the enriched topic; returns counts with markers.
     """
     root = workspace(spark, "live_dashboard")
-    count_schema = T.StructType([T.StructField("cid", T.IntegerType()), COUNT])
-    grid_schema = T.StructType([T.StructField("cell_y", T.LongType()), T.StructField("cell_x", T.LongType()), COUNT])
-    counts = BatchTable(spark, f"{root}/zone_counts", count_schema)
-    grid = BatchTable(spark, f"{root}/density", grid_schema)
     emitted = BatchTable(spark, f"{root}/markers", live.MARKER)
-    queries = [
-        live.start_changelog(live.zone_counts(_messages(spark, folder, ENRICHED)), counts, f"{root}/ck_counts", AVAILABLE_NOW),
-        live.start_changelog(live.density(_messages(spark, folder, ENRICHED)), grid, f"{root}/ck_density", AVAILABLE_NOW),
-        live.start_markers(_messages(spark, folder, ENRICHED), emitted, f"{root}/ck_markers", AVAILABLE_NOW),
-    ]
-    for q in queries:
-        _finish(q)
-    marks = live.markers(emitted.read(spark))
-    return counts.latest(spark, ["cid"]).join(marks, "cid", "left").select("cid", "count", "clat", "clon", "label")
+    for query in live.start_live_map(lambda: _messages(spark, folder, ENRICHED), emitted, f"{root}/feeds", AVAILABLE_NOW):
+        _finish(query)
+    return live.live_map(spark, emitted, f"{root}/feeds").select("cid", "count", "clat", "clon", "label")
+
+
+def intake_to_live_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole live flow: raw messages are enriched and published, and the map follows what was published.
+
+    Returns each zone seen with its marker and the number of its published messages. Bad
+    messages go to a quarantine folder, and the map also keeps pickups per 0.01-degree cell.
+    """
+    root = workspace(spark, "intake_to_live_map")
+    emitted = BatchTable(spark, f"{root}/markers", live.MARKER)
+    for query in run_live_flow(spark, _messages(spark, folder), read_centres(spark, folder), emitted, root):
+        _finish(query)
+    return live.live_map(spark, emitted, f"{root}/map")
+
+
+def run_live_flow(spark: SparkSession, messages: DataFrame, centres: Centres, emitted: BatchTable, root: str) -> list:
+    """Publish what ``messages`` holds by now, then start the map's feeds over the published folder.
+
+    Everything lives below ``root``; a further call goes on where the last one stopped.
+    """
+    published = f"{root}/published"
+    first = E.start_publishing(messages, centres, published, f"{root}/publishing", AVAILABLE_NOW)
+    second = E.start_quarantine(messages, f"{root}/quarantine", f"{root}/quarantining", AVAILABLE_NOW)
+    _finish(first)
+    return [second, *live.start_live_map(lambda: read_published_folder(spark, published), emitted, f"{root}/map", AVAILABLE_NOW)]
 
 
 def _run_enrichment(spark, folder, tag, strict=False):
     root = workspace(spark, tag)
     outputs = E.outputs_in(spark, root)
     query = E.start_enrichment(
-        _messages(spark, folder),
+        _messages(spark, folder, max_files=ENRICH_FILES),
         read_centres(spark, folder),
         outputs,
         f"{root}/checkpoint",

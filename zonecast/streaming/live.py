@@ -1,15 +1,18 @@
 """Running state behind the live map, kept by Structured Streaming.
 
 Counts and grids are streaming aggregations whose state lives in the query's
-checkpoint; each micro-batch's updated rows go to a ``BatchTable`` changelog and
-the current state is the latest row per key. Nothing expires: late and repeated
+checkpoint. ``running_state`` reads it there, at any time and at a cost that follows
+the number of keys, however many micro-batches ran. Nothing expires: late and repeated
 messages count like any other. First-seen feeds emit a key once: a batch's new
 keys are those not emitted by an earlier batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -98,54 +101,48 @@ def new_keys_batch(emitted: BatchTable, key: str):
     return process
 
 
-def start_changelog(
-    agg: DataFrame,
-    changelog: BatchTable,
-    checkpoint: str,
-    trigger: dict,
-    on_batch=None,
-    partitions: int | None = None,
-) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, appending each batch's updates to ``changelog``.
+def start_running(agg: DataFrame, checkpoint: str, trigger: dict, on_batch=None, partitions: int | None = None) -> StreamingQuery:
+    """Keep a streaming aggregation up to date; ``running_state`` reads it from ``checkpoint``.
 
-    ``partitions`` sets the state partitioning on a checkpoint's first run.
+    ``on_batch`` is given each micro-batch's updated rows and its id. ``partitions``
+    sets the state partitioning on a checkpoint's first run.
     """
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    with shuffle_partitions(agg.sparkSession, partitions):
+        return (writer.foreachBatch(on_batch) if on_batch else writer.format("noop")).start()
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if on_batch is None:
-            changelog.write(batch, batch_id)
-            return
-        # Read twice, so keep the batch rather than recompute the stateful plan.
-        batch = batch.persist()
-        try:
-            changelog.write(batch, batch_id)
-            on_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    with shuffle_partitions(agg.sparkSession, partitions):
-        return (
-            agg.writeStream.outputMode("update")
-            .foreachBatch(process)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+# Spark's words for a checkpoint without a finished micro-batch.
+NO_STATE_YET = ("STDS_COMMITTED_BATCH_UNAVAILABLE", "STDS_OFFSET_LOG_UNAVAILABLE", "STDS_NO_PARTITION_DISCOVERED_IN_STATE_STORE")
+
+
+def running_state(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
+    """The state of a ``start_running`` query after its last finished micro-batch.
+
+    ``keys`` and ``values`` name and type the grouping columns and the aggregates, in order,
+    such as ``"cid INT"`` and ``"count BIGINT"``. Before the first micro-batch there are no rows.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        if error.getCondition() not in NO_STATE_YET:
+            raise
+        return spark.createDataFrame([], ", ".join(filter(None, [keys, values])))
+    parts = [F.col("key").cast(f"STRUCT<{keys}>")] if keys else []
+    return state.select(*[p.alias("k") for p in parts], F.col("value").cast(f"STRUCT<{values}>").alias("v")).select(*(["k.*"] if keys else []), "v.*")
 
 
 def first_seen_batch(emitted: BatchTable, key: str, order: list[str], carry: list[str]):
     """``foreachBatch`` function emitting each ``key`` once, from its first row by ``order``.
 
-    Within a batch the first row is the minimum by ``order``; keys emitted by an
-    earlier batch are skipped.
+    Keys emitted by an earlier batch are left out before anything is grouped; among
+    the others the first row is the minimum by ``order``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy(key).agg(F.min(F.struct(*order, *carry)).alias("_first"))
-        first = first.select(key, *[F.col(f"_first.{c}").alias(c) for c in order + carry])
-        earlier = emitted.read(spark, before=batch_id).select(key)
-        emitted.write_nonempty(first.join(earlier, key, "left_anti"), batch_id)
+        earlier = emitted.read(batch.sparkSession, before=batch_id).select(key)
+        new = batch.join(earlier, key, "left_anti").groupBy(key).agg(F.min(F.struct(*order, *carry)).alias("_first"))
+        emitted.write_nonempty(new.select(key, *[F.col(f"_first.{c}").alias(c) for c in order + carry]), batch_id)
 
     return process
 
@@ -187,6 +184,25 @@ def markers(emitted: DataFrame) -> DataFrame:
     return emitted.select("cid", "clat", "clon", F.col("cid").cast("string").alias("label"))
 
 
+def start_live_map(messages: Callable[[], DataFrame], markers_to: BatchTable, root: str, trigger: dict) -> list[StreamingQuery]:
+    """The live map's three feeds over enriched messages: zone counts, grid counts and first-seen markers.
+
+    Each feed reads a stream of its own from ``messages`` and keeps its place below ``root``;
+    ``live_map`` and ``running_state`` read the results.
+    """
+    return [
+        start_running(zone_counts(messages()), f"{root}/zone_counts", trigger),
+        start_running(density(messages()), f"{root}/density", trigger),
+        start_markers(messages(), markers_to, f"{root}/markers", trigger),
+    ]
+
+
+def live_map(spark: SparkSession, emitted: BatchTable, root: str) -> DataFrame:
+    """``cid, clat, clon, label, count`` for each zone seen by the feeds of ``start_live_map``."""
+    counts = running_state(spark, f"{root}/zone_counts", "cid INT", "count BIGINT")
+    return counts.join(markers(emitted.read(spark)), "cid", "left").select("cid", "clat", "clon", "label", "count")
+
+
 BATCH_SIZE = T.StructType([T.StructField("count", T.LongType())])
 
 

@@ -33,6 +33,22 @@ def read_topic_folder(
     return reader.parquet(path)
 
 
+def read_published_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the messages that another stream publishes to a folder of text files.
+
+    Spark's file sink lists the files of finished micro-batches in the folder, and this
+    source follows that list, so it never reads the files of a batch that failed or ran twice.
+    A message's timestamp is that of its file; topic, partition and offset are null.
+    """
+    reader = spark.readStream.schema("value STRING")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).selectExpr(
+        "CAST(NULL AS STRING) AS topic", "CAST(NULL AS INT) AS partition", "CAST(NULL AS BIGINT) AS offset",
+        "_metadata.file_modification_time AS timestamp", "value",
+    )
+
+
 def read_kafka(
     spark: SparkSession,
     bootstrap: str,
