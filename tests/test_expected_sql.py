@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duck, same_rows
-from zonecast.plans import batch, expected_sql as X
+from zonecast.plans import batch, expected_sql as X, jobs
 
 CASES = {
     "assign_zones": (batch.assign_zones, X.ASSIGN_ZONES),
@@ -46,6 +46,9 @@ CASES = {
     "zone_hour_trend": (batch.zone_hour_trend, X.ZONE_HOUR_TREND),
     "base_hot_cells": (batch.base_hot_cells, X.BASE_HOT_CELLS),
     "zone_weekend_share": (batch.zone_weekend_share, X.ZONE_WEEKEND_SHARE),
+    "zone_demand_forecast": (batch.zone_demand_forecast, X.ZONE_DEMAND_FORECAST),
+    "load_pickup_files": (jobs.load_pickup_files, X.LOADED_PICKUPS),
+    "rescore_enriched_feed": (jobs.rescore_enriched_feed, X.RESCORED_FEED),
 }
 
 

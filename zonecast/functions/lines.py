@@ -45,9 +45,9 @@ def arrival_lag(value: Column, arrived: Column) -> Column:
 # non-comma character somewhere after the third.
 FOUR_FIELDS = r"(?s)^[^,]*,[^,]*,[^,]*,.*[^,]"
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Fields 2 and 3 as decimal numbers, each allowed characters up to U+0020 around it.
-NUMBER_FIELDS = rf"(?s)^[^,]*,[\x00-\x20]*({_NUM})[\x00-\x20]*,[\x00-\x20]*({_NUM})[\x00-\x20]*,"
+NUMBER_FIELDS = rf"(?s)^[^,]*,[\x00-\x20]*({DECIMAL})[\x00-\x20]*,[\x00-\x20]*({DECIMAL})[\x00-\x20]*,"
 
 
 def with_strict_parse(df: DataFrame, value: str = "value") -> DataFrame:

@@ -25,11 +25,12 @@ def decode_enriched(value: Column) -> Column:
     or of another type is null (so ``cluster`` never fills ``cid``).
     ``is_object`` tells whether the payload is one complete JSON object. It is parsed
     once, as the first of two array elements: the second shows that nothing but the
-    payload stood before it.
+    payload stood before it. It holds a hash of the payload, which no payload can name itself.
     """
     fields = ", ".join(f"`{f.name}` VARIANT" for f in schemas.ENRICHED.fields)
-    parts = F.from_json(F.concat(F.lit("["), value, F.lit(',{"__end":true}]')), f"ARRAY<STRUCT<{fields}, __end BOOLEAN>>", STRICT)
-    is_object = F.coalesce((F.size(parts) == 2) & parts[0].isNotNull() & parts[1]["__end"], F.lit(False))
+    end = F.md5(value.cast("binary"))
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(',{"__end":"'), end, F.lit('"}]')), f"ARRAY<STRUCT<{fields}, __end STRING>>", STRICT)
+    is_object = F.coalesce((F.size(parts) == 2) & parts[0].isNotNull() & (parts[1]["__end"] == end), F.lit(False))
 
     def typed(name: str, kind: str) -> Column:
         found = parts[0][name]

@@ -92,3 +92,21 @@ def enrichment_audit(messages: DataFrame, centres: Centres) -> DataFrame:
         F.count(F.when(F.col("cid") == F.col("expected"), 1)).alias("agree"),
         F.count(F.when(~F.coalesce(fresh, F.lit(False)), 1)).alias("stale_centre"),
     )
+
+
+def rescored(messages: DataFrame, centres: Centres) -> DataFrame:
+    """Enriched messages, each once, with their zone and centre by the current ``centres``.
+
+    Adds the payload's own ``dt, lat, lon, base``, the zone id it came with in ``old_cid``, and
+    ``changed``: whether that zone or the centre it came with differs from the current one.
+    Messages whose payload is not a JSON object with finite coordinates have null ``changed``.
+    """
+    once = messages.dropDuplicates(MESSAGE_ID).select(*MESSAGE_ID, "timestamp", "value", decode_enriched(F.col("value")).alias("m"))
+    usable = F.col("m.is_object") & valid_coordinates(F.col("m.lat"), F.col("m.lon"))
+    flat = once.select(
+        *MESSAGE_ID, "timestamp", "value", F.coalesce(usable, F.lit(False)).alias("usable"), "m.dt", "m.lat", "m.lon", "m.base",
+        F.col("m.cid").alias("old_cid"), F.col("m.clat").alias("old_clat"), F.col("m.clon").alias("old_clon"),
+    )
+    scored = nearest(flat, centres).withColumns({"cid": centres.cid_at("_pos"), "clat": centres.lat_at("_pos"), "clon": centres.lon_at("_pos")})
+    same = (F.col("old_cid") == F.col("cid")) & (F.abs(F.col("old_clat") - F.col("clat")) <= 1e-9) & (F.abs(F.col("old_clon") - F.col("clon")) <= 1e-9)
+    return scored.withColumn("changed", F.when(F.col("usable"), ~F.coalesce(same, F.lit(False)))).drop("_pos", "_d2", "old_clat", "old_clon", "usable")

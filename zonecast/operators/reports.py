@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions import grid
 from zonecast.functions.calendar import calendar_parts
+from zonecast.operators.zones import Centres, assign_zones
 
 ZONE = "prediction"
 
@@ -262,3 +263,27 @@ def zone_weekend_share(assigned: DataFrame) -> DataFrame:
         .agg(F.count(F.when(weekend, 1)).alias("weekend"), F.count(F.when(~weekend, 1)).alias("weekday"))
         .withColumn("weekend_share", F.col("weekend") / (F.col("weekend") + F.col("weekday")))
     )
+
+
+LAGS_IN_DAYS = (7, 14, 21, 28)
+
+
+def demand_forecast(pickups: DataFrame, centres: Centres, start: str, end: str, horizon_days: int = 7) -> DataFrame:
+    """``cid, hour, actual, forecast`` for each zone and clock hour (UTC) from ``start`` to ``horizon_days`` after ``end``.
+
+    ``actual`` counts the zone's pickups, 0 in quiet hours and null after ``end``. ``forecast`` is
+    the mean of ``actual`` at the same hour of the four weeks before, null where one of them is
+    missing, so past hours show how far off it would have been. The calendar comes from the
+    zones and the period alone; only counts are joined to it.
+    """
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    hour = F.expr("INTERVAL 1 HOUR")
+    hours = F.sequence(first, last + F.make_interval(days=F.lit(horizon_days)) - hour, hour)
+    calendar = centres.to_frame(pickups.sparkSession).select("cid", F.explode(hours).alias("hour"))
+    inside = pickups.where((F.col("dt") >= first) & (F.col("dt") < last))
+    counts = assign_zones(inside, centres, out="cid").groupBy("cid", F.date_trunc("hour", "dt").alias("hour")).agg(F.count(F.lit(1)).alias("count"))
+    actual = F.when(F.col("hour") < last, F.coalesce("count", F.lit(0)).cast("long"))
+    known = calendar.join(counts, ["cid", "hour"], "left").select("cid", "hour", actual.alias("actual"))
+    by_zone = Window.partitionBy("cid").orderBy("hour")
+    before = [F.lag("actual", 24 * days).over(by_zone) for days in LAGS_IN_DAYS]
+    return known.withColumn("forecast", sum(before[1:], before[0]) / F.lit(float(len(before))))

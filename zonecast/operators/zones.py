@@ -222,6 +222,17 @@ def zone_cost(df: DataFrame, centres: Centres) -> DataFrame:
     return zone_sums(points, centres).select(F.col("cid").cast("int"), "n", "cost")
 
 
+def evaluate(split: DataFrame, centres: Centres) -> DataFrame:
+    """Each centre with the rows nearest to it and their squared distances, by ``part`` ('train' or 'test')."""
+    points = split.where(valid_coordinates(F.col("lat"), F.col("lon"))).select("lat", "lon", "part")
+    scored = nearest(points, centres).withColumn("cid", centres.cid_at("_pos"))
+    sums = scored.groupBy("cid").agg(
+        *[F.count(F.when(F.col("part") == p, 1)).alias(f"{p}_n") for p in ("train", "test")],
+        *[F.sum(F.when(F.col("part") == p, F.col("_d2")).otherwise(0.0)).alias(f"{p}_cost") for p in ("train", "test")],
+    )
+    return centres.to_frame(split.sparkSession).join(sums, "cid", "left").fillna(0, ["train_n", "test_n", "train_cost", "test_cost"])
+
+
 def recentre(df: DataFrame, centres: Centres, centre_table: DataFrame) -> DataFrame:
     """One Lloyd step: each centre moves to the mean of its rows; empty zones stay."""
     points = df.where(valid_coordinates(F.col("lat"), F.col("lon"))).select("lat", "lon")

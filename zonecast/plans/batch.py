@@ -45,8 +45,10 @@ def _assigned(spark: SparkSession, folder: str, **kw) -> DataFrame:
 def assign_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid pickup with the id of its nearest saved zone centre.
 
-    ``invalid_pickups`` lists the rows left out, with the reason.
+    The rows left out go to a quarantine table with the reason.
     """
+    left_out = zones.invalid_pickups(_pickups(spark, folder).select("dt", "lat", "lon", "base"))
+    left_out.write.parquet(f"{workspace(spark, 'assign_zones')}/quarantine")
     return _assigned(spark, folder).select("dt", "lat", "lon", "base", "prediction")
 
 
@@ -305,3 +307,8 @@ def decode_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per published zone: messages, agreement with the saved centres and stale centres."""
     return quality.enrichment_audit(read_table(spark, folder, ENRICHED), read_centres(spark, folder))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per zone and clock hour of the period, with a forecast for each hour up to a week after it."""
+    return reports.demand_forecast(_pickups(spark, folder), read_centres(spark, folder), PERIOD_START, PERIOD_END)

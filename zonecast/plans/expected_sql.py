@@ -333,3 +333,57 @@ c AS (SELECT prediction,
              count(*) FILTER (WHERE dayofweek({_UTC}) NOT IN (0, 6)) AS weekday
       FROM assigned WHERE dt IS NOT NULL GROUP BY prediction)
 SELECT prediction, weekend, weekday, weekend / (weekend + weekday) AS weekend_share FROM c"""
+
+_FIELD = "regexp_replace(regexp_replace({}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '^\"(.*)\"$', '\\1', 's')"
+
+
+def _clean(source: str, keep: str, slash_times: bool) -> str:
+    """Clean pickups ``good`` of the lines in ``source``, by the rules for tables that are kept."""
+    slash = """CASE WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+                   THEN try_strptime(t, '%m/%d/%Y %H:%M:%S') END""" if slash_times else "NULL"
+    return f"""fields AS (
+  SELECT DISTINCT {keep}, {_FIELD.format('f[1]')} AS t, {_FIELD.format('f[2]')} AS y, {_FIELD.format('f[3]')} AS x,
+         coalesce({_FIELD.format('f[4]')}, '') AS b
+  FROM (SELECT *, string_split(value, ',') AS f FROM {source})),
+typed AS (
+  SELECT {keep}, coalesce(
+           CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END, {slash}) AS dt,
+         CASE WHEN regexp_matches(y, {_NUM}) THEN TRY_CAST(y AS DOUBLE) END AS lat,
+         CASE WHEN regexp_matches(x, {_NUM}) THEN TRY_CAST(x AS DOUBLE) END AS lon, b FROM fields),
+good AS (
+  SELECT {keep}, timezone('UTC', dt) AS dt, lat, lon, nullif(upper(b), '') AS base FROM typed
+  WHERE dt IS NOT NULL AND isfinite(lat) AND isfinite(lon) AND regexp_full_match(b, '([Bb][0-9]+)?'))"""
+
+
+LOADED_PICKUPS = f"""WITH {_clean('pickup_lines', 'file, line_no', True)}
+SELECT dt, lat, lon, base, count(*) AS lines FROM good GROUP BY dt, lat, lon, base"""
+
+ZONE_DEMAND_FORECAST = f"""WITH {_ASSIGNED},
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2026-03-01', TIMESTAMP '2026-09-07 23:00:00', INTERVAL 1 HOUR)) AS hour),
+counts AS (SELECT prediction AS cid, date_trunc('hour', {_UTC}) AS hour, count(*) AS n FROM assigned GROUP BY 1, 2),
+known AS (
+  SELECT CAST(z.cid AS INTEGER) AS cid, h.hour, CASE WHEN h.hour < TIMESTAMP '2026-09-01' THEN coalesce(c.n, 0) END AS actual
+  FROM zone_centres z CROSS JOIN hours h LEFT JOIN counts c ON c.cid = z.cid AND c.hour = h.hour)
+SELECT k.cid, timezone('UTC', k.hour) AS hour, k.actual, (a.actual + b.actual + c.actual + d.actual) / 4.0 AS forecast
+FROM known k
+LEFT JOIN known a ON a.cid = k.cid AND a.hour = k.hour - INTERVAL 7 DAY
+LEFT JOIN known b ON b.cid = k.cid AND b.hour = k.hour - INTERVAL 14 DAY
+LEFT JOIN known c ON c.cid = k.cid AND c.hour = k.hour - INTERVAL 21 DAY
+LEFT JOIN known d ON d.cid = k.cid AND d.hour = k.hour - INTERVAL 28 DAY"""
+
+RESCORED_FEED = f"""WITH m AS (
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value FROM enriched_messages),
+fields AS (
+  SELECT topic, partition, "offset", json_extract_string(v, '$.dt') AS dt, json_extract_string(v, '$.base') AS base,
+         CASE WHEN json_type(v, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.lat') AS DOUBLE) END AS lat,
+         CASE WHEN json_type(v, '$.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.lon') AS DOUBLE) END AS lon,
+         TRY_CAST(json_extract(v, '$.cid') AS INTEGER) AS old_cid,
+         TRY_CAST(json_extract(v, '$.clat') AS DOUBLE) AS old_clat, TRY_CAST(json_extract(v, '$.clon') AS DOUBLE) AS old_clon
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS v FROM m) WHERE v IS NOT NULL)
+SELECT f.topic, f.partition, f."offset", z.cid, f.dt, f.lat, f.lon, f.base, z.clat, z.clon, f.old_cid,
+       NOT coalesce(f.old_cid = z.cid AND abs(f.old_clat - z.clat) <= 1e-9 AND abs(f.old_clon - z.clon) <= 1e-9, false) AS changed
+FROM fields f, LATERAL (
+  SELECT CAST(cid AS INTEGER) AS cid, clat, clon, (f.lat - clat) * (f.lat - clat) + (f.lon - clon) * (f.lon - clon) AS d2
+  FROM zone_centres ORDER BY d2, cid LIMIT 1) z
+WHERE f.lat IS NOT NULL AND f.lon IS NOT NULL"""

@@ -16,7 +16,8 @@ from zonecast.operators import model as M
 from zonecast.operators import quality, reports, zones
 from zonecast.session import pin_utc, workspace
 from zonecast.sources import lines as line_io
-from zonecast.sources.tables import CENTRES, LINES, MESSAGES, PICKUPS, read_centres, read_table
+from zonecast.sources import pickup_files
+from zonecast.sources.tables import CENTRES, ENRICHED, LINES, MESSAGES, PICKUPS, read_centres, read_table
 from zonecast.streaming.sinks import publish_to_folder
 
 # The zone model of the batch job: 20 zones, 5 Lloyd iterations, seed 1.
@@ -48,6 +49,25 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return M.train_test_split(_pickups(spark, folder), SPLIT, SPLIT_SEED)
 
 
+def keyed_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pickup labelled ``train`` (70%) or ``test`` (30%), all copies of a record alike, seed 5043."""
+    return M.keyed_split(_pickups(spark, folder), SPLIT, SPLIT_SEED)
+
+
+def fit_and_evaluate_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit 20 zones on the 70% training part, save them as the zone model, and measure both parts.
+
+    Returns each centre with the training and test rows nearest to it and their squared
+    distances. Similar costs per row in both parts show that the zones fit unseen pickups.
+    """
+    root = workspace(spark, "fit_and_evaluate_zones")
+    split = M.train_test_split(_pickups(spark, folder), SPLIT, SPLIT_SEED)
+    centres = M.fit_centres(split.where("part = 'train'"), JOB_K, JOB_ITER, SEED)
+    M.save_centres(centres.to_frame(spark), f"{root}/model")
+    zones.evaluate(split, M.load_centres(spark, f"{root}/model")).write.parquet(f"{root}/centres")
+    return spark.read.parquet(f"{root}/centres")
+
+
 def _fit_on_train(pickups: DataFrame, k: int, max_iter: int):
     split = M.train_test_split(pickups, SPLIT, SPLIT_SEED)
     train = split.where(F.col("part") == "train").drop("part")
@@ -209,3 +229,38 @@ def dedupe_landed_messages(spark: SparkSession, folder: str) -> DataFrame:
     root = workspace(spark, "dedupe_landed_messages")
     quality.dedupe_messages(read_table(spark, folder, MESSAGES)).write.parquet(f"{root}/messages")
     return spark.read.parquet(f"{root}/messages")
+
+
+def load_pickup_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all export files into one clean pickup table; returns the table.
+
+    Rejected lines are kept with their file, line number, text and reason.
+    """
+    pin_utc(spark)
+    root = workspace(spark, "load_pickup_files")
+    pickup_files.load_files(read_table(spark, folder, LINES), root)
+    pickup_files.clean_pickups(spark, root).write.parquet(f"{root}/clean")
+    return spark.read.parquet(f"{root}/clean")
+
+
+def rescore_enriched_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the landed enriched feed to the saved centres, after the zone model has changed.
+
+    Corrected messages are published as a topic folder under their old identity, and messages
+    without usable coordinates go to a quarantine table. Returns each corrected message's
+    fields, the zone it came with and whether anything changed.
+    """
+    pin_utc(spark)
+    root = workspace(spark, "rescore_enriched_feed")
+    rescore_feed(read_table(spark, folder, ENRICHED), read_centres(spark, folder), root)
+    columns = [*quality.MESSAGE_ID, "cid", "dt", "lat", "lon", "base", "clat", "clon", "old_cid", "changed"]
+    return spark.read.parquet(f"{root}/scored").where("changed IS NOT NULL").select(*columns)
+
+
+def rescore_feed(messages: DataFrame, centres: zones.Centres, root: str) -> None:
+    """Write ``scored``, ``corrected`` (messages) and ``quarantine`` below ``root``."""
+    quality.rescored(messages, centres).write.parquet(f"{root}/scored")
+    scored = messages.sparkSession.read.parquet(f"{root}/scored")
+    value = F.to_json(F.struct(*schemas.ENRICHED.fieldNames())).alias("value")
+    scored.where("changed IS NOT NULL").select(*quality.MESSAGE_ID, "timestamp", value).write.parquet(f"{root}/corrected")
+    scored.where("changed IS NULL").select(*quality.MESSAGE_ID, "timestamp", "value").write.parquet(f"{root}/quarantine")
