@@ -1,7 +1,8 @@
 """Column expressions for pickup lines written as ``dt,lat,lon,base``.
 
-Two readings exist. The CSV scan (``csv_fields``) follows Spark's CSV reader:
-quotes are removed and unreadable fields become null. The strict ingestion
+Two readings exist. The CSV scan (``csv_fields``) reads a line as Spark's CSV reader does:
+quotes are removed and unreadable fields become null. It is stricter on rare texts, such as
+hexadecimal numbers or a quote that is never closed. The strict ingestion
 (``with_strict_parse``) follows the stream job: the line is split at every comma,
 trailing empty fields are dropped, at least four fields must remain and the
 two coordinates must be finite decimal numbers; anything else is rejected.
@@ -97,7 +98,26 @@ def is_blank(value: Column) -> Column:
     return F.regexp_replace(value, EDGE_CONTROL, "") == F.lit("")
 
 
+# One CSV field, in quotes or up to the next comma, and the first four fields of a line.
+_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+CSV_LINE = rf"(?s)^{_CSV_FIELD}(?:,{_CSV_FIELD})?+(?:,{_CSV_FIELD})?+(?:,{_CSV_FIELD})?+(?:,.*)?\z"
+
+
+def csv_number(text: Column) -> Column:
+    """The number that ``text`` writes in decimal digits, or NaN; null for anything else. Spaces around it are allowed."""
+    return F.when(text.rlike(rf"^\s*(?:{DECIMAL}|NaN)\s*\z"), F.trim(text).try_cast("double"))
+
+
 def csv_fields(value: Column) -> Column:
-    """CSV reading of one line with the fixed pickup schema, as ``spark.read.csv`` does it."""
+    """CSV reading of one line with the fixed pickup schema; unreadable, empty and missing fields are null.
+
+    A field wholly in double quotes loses them; inside, two quotes stand for one.
+    """
     line = F.regexp_replace(value, r"\r\z", "")
-    return F.from_csv(line, schemas.PICKUP_DDL, CSV_OPTIONS)
+
+    def field(position: int) -> Column:
+        text = F.regexp_extract(line, CSV_LINE, position)
+        quoted = text.rlike(r'(?s)^".*"\z') & (F.length(text) > 1)
+        return F.nullif(F.when(quoted, F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))).otherwise(text), F.lit(""))
+
+    return F.struct(plain_datetime(field(1)).alias("dt"), csv_number(field(2)).alias("lat"), csv_number(field(3)).alias("lon"), field(4).alias("base"))
