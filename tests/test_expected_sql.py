@@ -47,6 +47,7 @@ CASES = {
     "base_hot_cells": (batch.base_hot_cells, X.BASE_HOT_CELLS),
     "zone_weekend_share": (batch.zone_weekend_share, X.ZONE_WEEKEND_SHARE),
     "zone_demand_forecast": (batch.zone_demand_forecast, X.ZONE_DEMAND_FORECAST),
+    "hot_areas": (batch.hot_areas, X.HOT_AREAS),
     "load_pickup_files": (jobs.load_pickup_files, X.LOADED_PICKUPS),
     "rescore_enriched_feed": (jobs.rescore_enriched_feed, X.RESCORED_FEED),
 }

@@ -10,6 +10,8 @@ from zonecast.plans import expected_sql as X
 from zonecast.plans import streams
 
 CASES = {
+    "intake_to_pickup_table": (streams.intake_to_pickup_table, X.INTAKE_PICKUPS),
+    "live_zone_demand": (streams.live_zone_demand, X.LIVE_ZONE_DEMAND),
     "intake_to_live_map": (streams.intake_to_live_map, X.LIVE_MAP),
     "stream_zone_counts": (streams.stream_zone_counts, X.STREAM_ZONE_COUNTS),
     "stream_markers": (streams.stream_markers, X.STREAM_MARKERS),
@@ -41,7 +43,7 @@ def folder_of_parts(spark, tmp_path_factory):
     """The smallest tables with every message table as a folder of three files."""
     folder = str(tmp_path_factory.mktemp("parts"))
     source = os.path.join(DATA_ROOT, "sf0.001")
-    for name, parts in (("pickup_messages", 3), ("enriched_messages", 3), ("zone_centres", 1)):
+    for name, parts in (("pickup_messages", 3), ("enriched_messages", 3), ("zone_centres", 1), ("ride_pickups", 1)):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.parquet(f"{folder}/{name}.parquet")
     return folder
 

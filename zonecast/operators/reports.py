@@ -287,3 +287,19 @@ def demand_forecast(pickups: DataFrame, centres: Centres, start: str, end: str,
     by_zone = Window.partitionBy("cid").orderBy("hour")
     before = [F.lag("actual", 24 * days).over(by_zone) for days in LAGS_IN_DAYS]
     return known.withColumn("forecast", sum(before[1:], before[0]) / F.lit(float(len(before))))
+
+
+def demand_lift(live: DataFrame, assigned: DataFrame) -> DataFrame:
+    """``hour, cid, count, share, usual, lift``: each zone's share of an hour's pickups against its usual share.
+
+    ``live`` has ``count`` per clock ``hour`` and ``cid``; ``assigned`` holds past pickups with
+    ``cid``. ``usual`` is the zone's share of those at the same hour of day, null if there
+    are none, and ``lift`` is null where there is no usual share to compare with.
+    """
+    past = assigned.where(F.col("dt").isNotNull()).groupBy(F.hour("dt").alias("of_day"), "cid").agg(F.count(F.lit(1)).alias("n"))
+    totals = past.groupBy("of_day").agg(F.sum("n").alias("total"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("hour"))
+    shared = live.withColumn("share", share).withColumn("of_day", F.hour("hour"))
+    known = shared.join(totals, "of_day", "left").join(past, ["of_day", "cid"], "left")
+    usual = F.when(F.col("total").isNotNull(), F.coalesce("n", F.lit(0)) / F.col("total"))
+    return known.withColumn("usual", usual).select("hour", "cid", "count", "share", "usual", (F.col("share") / F.nullif("usual", F.lit(0.0))).alias("lift"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.calendar import as_text
 from zonecast.functions import messages as msg
-from zonecast.operators import quality, reports, zones
+from zonecast.operators import areas, quality, reports, zones
 from zonecast.session import pin_utc, workspace
 from zonecast.sources import lines as line_io
 from zonecast.sources.tables import (
@@ -312,3 +312,8 @@ def enrichment_audit(spark: SparkSession, folder: str) -> DataFrame:
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per zone and clock hour of the period, with a forecast for each hour up to a week after it."""
     return reports.demand_forecast(_pickups(spark, folder), read_centres(spark, folder), PERIOD_START, PERIOD_END)
+
+
+def hot_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy 0.01-degree cells, with at least one in 500 pickups, joined into areas where they touch."""
+    return areas.hot_areas(_pickups(spark, folder))

@@ -387,3 +387,34 @@ FROM fields f, LATERAL (
   SELECT CAST(cid AS INTEGER) AS cid, clat, clon, (f.lat - clat) * (f.lat - clat) + (f.lon - clon) * (f.lon - clon) AS d2
   FROM zone_centres ORDER BY d2, cid LIMIT 1) z
 WHERE f.lat IS NOT NULL AND f.lon IS NOT NULL"""
+
+INTAKE_PICKUPS = f"""WITH {_clean('pickup_messages', 'topic, partition, "offset", timestamp', False)}
+SELECT dt, lat, lon, base, count(DISTINCT (topic, partition, "offset")) AS messages, min(timestamp) AS first_seen
+FROM good GROUP BY dt, lat, lon, base"""
+
+LIVE_ZONE_DEMAND = f"""WITH {_strict('pickup_messages', 'timestamp')},
+{_assign_parsed('g.timestamp')},
+live AS (
+  SELECT date_trunc('hour', try_strptime(dt, '%Y-%m-%d %H:%M:%S')) AS hour, cid, count(*) AS count FROM enriched
+  WHERE regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  GROUP BY 1, 2),
+{_ASSIGNED},
+past AS (SELECT hour({_UTC}) AS h, prediction AS cid, count(*) AS n FROM assigned WHERE dt IS NOT NULL GROUP BY 1, 2),
+totals AS (SELECT h, sum(n) AS total FROM past GROUP BY h),
+shares AS (
+  SELECT l.hour, l.cid, l.count, l.count / sum(l.count) OVER (PARTITION BY l.hour) AS share,
+         CASE WHEN t.total IS NOT NULL THEN coalesce(p.n, 0) / t.total END AS usual
+  FROM live l LEFT JOIN totals t ON t.h = hour(l.hour) LEFT JOIN past p ON p.h = hour(l.hour) AND p.cid = l.cid)
+SELECT timezone('UTC', hour) AS hour, cid, count, share, usual, share / nullif(usual, 0) AS lift FROM shares"""
+
+HOT_AREAS = f"""WITH RECURSIVE {_VALID},
+cells AS (SELECT {_cell('lat', 1000000)} AS y, {_cell('lon', 1000000)} AS x, count(*) AS n FROM valid WHERE NOT (lat = 0 AND lon = 0) GROUP BY 1, 2),
+busy AS (SELECT * FROM cells WHERE 500 * n >= (SELECT sum(n) FROM cells)),
+linked AS (
+  SELECT y, x, y AS y0, x AS x0 FROM busy
+  UNION SELECT b.y, b.x, l.y0, l.x0 FROM linked l JOIN busy b ON abs(b.y - l.y) <= 1 AND abs(b.x - l.x) <= 1),
+named AS (SELECT y, x, min((y0, x0)) AS first FROM linked GROUP BY y, x),
+sums AS (SELECT first, sum(n) AS total FROM named JOIN busy USING (y, x) GROUP BY first),
+numbered AS (SELECT *, row_number() OVER (ORDER BY total DESC, first) AS area FROM sums)
+SELECT b.y AS cell_y, b.x AS cell_x, b.n AS count, CAST(s.area AS INTEGER) AS area, CAST(s.total AS BIGINT) AS area_count
+FROM busy b JOIN named USING (y, x) JOIN numbered s USING (first)"""

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from zonecast import schemas
-from zonecast.operators.zones import Centres
+from zonecast.operators.reports import demand_lift
+from zonecast.operators.zones import Centres, assign_zones
 from zonecast.session import pin_utc, workspace
-from zonecast.sources.tables import ENRICHED, MESSAGES, read_centres, read_table
+from zonecast.sources.tables import ENRICHED, MESSAGES, PICKUPS, read_centres, read_table
 from zonecast.streaming import enrich as E
 from zonecast.streaming import live
 from zonecast.streaming.landing import start_landing
+from zonecast.streaming.pickup_table import PickupTable
 from zonecast.streaming.sinks import BatchTable, publish_to_folder
 from zonecast.streaming.sources import read_published_folder, read_table_stream, read_topic_folder
 
@@ -137,6 +139,21 @@ def run_live_flow(spark: SparkSession, messages: DataFrame, centres: Centres, em
     return [second, *live.start_live_map(lambda: read_published_folder(spark, published), emitted, f"{root}/map", AVAILABLE_NOW)]
 
 
+def intake_to_pickup_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a clean pickup table from the intake stream: each pickup once, under its own UTC day."""
+    table = PickupTable(spark, workspace(spark, "intake_to_pickup_table"))
+    _finish(table.start(_messages(spark, folder), AVAILABLE_NOW))
+    table.refresh()
+    return table.read().drop("day")
+
+
+def live_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's share of every clock hour's intake against its usual share at that hour of day."""
+    centres = read_centres(spark, folder)
+    live_counts = _running(spark, "live_zone_demand", live.clock_hour_counts(_messages(spark, folder), centres), "hour TIMESTAMP, cid INT")
+    return demand_lift(live_counts, assign_zones(read_table(spark, folder, PICKUPS), centres, out="cid"))
+
+
 def _run_enrichment(spark, folder, tag, strict=False):
     root = workspace(spark, tag)
     outputs = E.outputs_in(spark, root)

@@ -1,65 +1,38 @@
-"""A clean pickup table loaded from export files, which can be loaded again.
-
-Each load adds a folder with what its files hold and, last, a list of those files. A file
-counts as its latest load has it, so loading it again replaces what came from it and nothing
-else, and a load that failed halfway counts for nothing. No file is ever rewritten.
-"""
+"""A clean pickup table loaded from export files, which can be loaded again."""
 
 from __future__ import annotations
 
-from time import time_ns
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.clean import with_clean_pickup
 from zonecast.schemas import PICKUP_DDL
+from zonecast.sources.versions import Versions
 
 PICKUP = ["dt", "lat", "lon", "base"]
-FILES = "file STRING, load BIGINT"
 
 
-def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file`` and ``load``, the number of its latest load."""
-    try:
-        files = spark.read.schema(FILES).parquet(f"{root}/files")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        files = spark.createDataFrame([], FILES)
-    return files.groupBy("file").agg(F.max("load").alias("load"))
+def _files(spark: SparkSession, root: str) -> Versions:
+    return Versions(spark, root, "file STRING")
 
 
-def load_files(lines: DataFrame, root: str) -> int:
-    """Load ``lines`` (``file, line_no, value``), all lines of one or more files; returns the load's number.
+def load_files(lines: DataFrame, root: str) -> None:
+    """Load ``lines`` (``file, line_no, value``), all lines of one or more files, into the tables below ``root``.
 
-    Rejected lines are kept beside the pickups with their text and reason. Repeated rows of the
-    same file and line count once.
+    What an earlier load of the same files gave is replaced. Rejected lines are kept beside the
+    pickups with their text and reason. Repeated rows of the same file and line count once.
     """
-    last = loaded_files(lines.sparkSession, root).agg(F.max("load")).first()[0] or 0
-    # A number of its own even after a load that failed.
-    number = max(last + 1, time_ns() // 1000)
     parsed = with_clean_pickup(lines.select("file", "line_no", "value"))
     accepted = parsed.where("reason IS NULL").groupBy("file", *PICKUP).agg(F.count_distinct("line_no").alias("lines"))
-    accepted.write.mode("errorifexists").parquet(f"{root}/pickups/load={number}")
     rejected = parsed.where("reason IS NOT NULL").select("file", "line_no", "value", "reason").distinct()
-    rejected.write.mode("errorifexists").parquet(f"{root}/rejected/load={number}")
-    lines.select("file").distinct().write.mode("errorifexists").parquet(f"{root}/files/load={number}")
-    return number
-
-
-def _latest(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    rows = spark.read.schema(f"file STRING, {schema}, load BIGINT").parquet(f"{root}/{name}")
-    return rows.join(loaded_files(spark, root), ["file", "load"], "left_semi")
+    _files(lines.sparkSession, root).write(lines, pickups=accepted, rejected=rejected)
 
 
 def clean_pickups(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct pickup of all loaded files, with ``lines``, the number of lines that gave it."""
-    rows = _latest(spark, root, "pickups", f"{PICKUP_DDL}, lines BIGINT")
-    return rows.groupBy(*PICKUP).agg(F.sum("lines").alias("lines"))
+    return _files(spark, root).read("pickups", f"{PICKUP_DDL}, lines BIGINT").groupBy(*PICKUP).agg(F.sum("lines").alias("lines"))
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     """``file, line_no, value, reason`` of the lines of all loaded files that hold no pickup."""
-    return _latest(spark, root, "rejected", "line_no BIGINT, value STRING, reason STRING").drop("load")
+    return _files(spark, root).read("rejected", "line_no BIGINT, value STRING, reason STRING")

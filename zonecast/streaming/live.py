@@ -64,6 +64,16 @@ def hourly_zone_counts(messages: DataFrame, centres: Centres) -> DataFrame:
     return scored.groupBy(hour.alias("hour"), "cid").count()
 
 
+def clock_hour_counts(messages: DataFrame, centres: Centres) -> DataFrame:
+    """Running pickups per clock hour (its start, from the pickup text) and zone, from raw intake.
+
+    A late message counts in the hour it belongs to, so hours are corrected as long as messages come.
+    """
+    p = L.with_strict_parse(messages.select("value")).where(F.col("reason").isNull())
+    timed = p.select(F.date_trunc("hour", L.plain_datetime(F.col("dt"))).alias("hour"), "lat", "lon").where(F.col("hour").isNotNull())
+    return assign_zones(timed, centres, out="cid").groupBy("hour", "cid").count()
+
+
 def late_arrivals(messages: DataFrame, late_after: float = 3600.0) -> DataFrame:
     """Running messages and late messages (pickup time more than ``late_after`` seconds
     before arrival) per UTC arrival day."""
