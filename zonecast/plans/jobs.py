@@ -171,11 +171,13 @@ def zone_refit_gain(spark: SparkSession, folder: str) -> DataFrame:
     One row: year, month, n (valid pickups of the month), cost_saved, cost_refit,
     gain (share of cost removed by the refit) and steps.
     """
-    pickups = _pickups(spark, folder).where(F.col("dt").isNotNull())
-    latest = pickups.agg(F.max("dt").alias("dt")).select(F.year("dt").alias("y"), F.month("dt").alias("m")).first()
-    if latest is None or latest.y is None:
+    pickups = _pickups(spark, folder)
+    start = F.date_trunc("month", F.max("dt"))
+    latest = pickups.agg(F.year(start).alias("y"), F.month(start).alias("m"), start.cast("string").alias("start")).first()
+    if latest.start is None:
         return spark.createDataFrame([], REFIT_SCHEMA)
-    month = pickups.where((F.year("dt") == latest.y) & (F.month("dt") == latest.m))
+    # No pickup is later than the latest month, so its start is all that the scan has to look for.
+    month = pickups.where(F.col("dt") >= F.lit(latest.start).cast("timestamp"))
     saved = read_centres(spark, folder)
     refined, _, steps = M.lloyd_refine(month, saved, 5, 1e-4)
     before = zones.zone_cost(month, saved).agg(F.sum("n").alias("n"), F.sum("cost").alias("cost")).first()
@@ -185,6 +187,22 @@ def zone_refit_gain(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(latest.y, latest.m, n, cost_saved, cost_refit, gain, steps)], REFIT_SCHEMA)
 
 
+ROLL_SCHEMA = """cid INT, clat DOUBLE, clon DOUBLE, old_clat DOUBLE, old_clon DOUBLE, moved DOUBLE, n BIGINT, kept BIGINT"""
+
+
+def roll_zone_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the saved zone model by one fitted on the current pickups, with zone ids carried over.
+
+    Returns each zone's new and old centre, how far it moved, its pickups and how many of
+    them had the same zone id before.
+    """
+    path = f"{workspace(spark, 'roll_zone_model')}/model"
+    M.save_centres(read_table(spark, folder, CENTRES), path)
+    rolled, rows = M.roll_model(_pickups(spark, folder), M.load_centres(spark, path), JOB_ITER, SEED)
+    M.save_centres(rolled.to_frame(spark), path)
+    return spark.createDataFrame(rows, ROLL_SCHEMA)
+
+
 REFIT_SCHEMA = "year INT, month INT, n BIGINT, cost_saved DOUBLE, cost_refit DOUBLE, gain DOUBLE, steps INT"
 
 CHOOSE_K = (5, 10, 15, 20, 25, 30)
