@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonecast.llm.rows import text_or_empty
+from zonecast.llm.rows import staged, text_or_empty
 from zonecast.llm.tokens import encoder
 from zonecast.llm.workers import with_package
 
@@ -117,39 +117,50 @@ def _code(lengths: bytes) -> Code:
     return Code(np.frombuffer(lengths, np.uint8))
 
 
-def _id_counter(tokenizer: str, end_id: int):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, total = encoder(tokenizer, keeps_spaces=True).encode, np.zeros(end_id + 1, np.int64)
+def _encoded(tokenizer: str, end_id: int):
+    """Each document's ids with the end id, in two bytes each where they fit, else in four."""
+    end = end_id.to_bytes(4, "little")
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids_of = encoder(tokenizer, keeps_spaces=True).encode
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                texts = batch["text"].iloc[start : start + 500]
-                seen = np.bincount(np.frombuffer(b"".join(map(encode, texts)), "<u4"), minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
-                total[end_id] += len(texts)
-        ids = np.flatnonzero(total)
-        yield pd.DataFrame({"id": ids, "count": total[ids]})
+            ids = [np.frombuffer(ids_of(text) + end, "<u4") for text in batch["text"]]
+            short = [(i if i.max() > 0xFFFF else i.astype("<u2")).tobytes() for i in ids]
+            yield batch[["doc_id", "known", "hash"]].assign(n=[len(i) for i in ids], ids=short)
 
-    return count
+    return encode
 
 
-def _block_writer(tokenizer: str, end_id: int, lengths: bytes):
-    end = end_id.to_bytes(4, "little")
+def _ids(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, "<u2" if len(packed) == 2 * n else "<u4")
+
+
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(1, np.int64)
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            part = batch.iloc[start : start + 500]
+            seen = np.bincount(np.concatenate([_ids(i, n) for i, n in zip(part["ids"], part["n"])]), minlength=len(total))
+            seen[: len(total)] += total
+            total = seen
+    ids = np.flatnonzero(total)
+    yield pd.DataFrame({"id": ids, "count": total[ids]})
+
 
+def _block_writer(lengths: bytes):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, code, part = encoder(tokenizer, keeps_spaces=True).encode, _code(lengths), TaskContext.get().partitionId()
+        code, part = _code(lengths), TaskContext.get().partitionId()
         block, start, size, docs = 0, 0, 0, []
 
         def coded():
-            ids = np.frombuffer(b"".join(d[1] for d in docs), "<u4")
-            bits, offsets = code.encode(ids)
-            row = (part, block, start, [d[0] for d in docs], [len(d[1]) // 4 for d in docs], offsets, bits)
+            bits, offsets = code.encode(np.concatenate([ids for _, ids in docs]))
+            row = (part, block, start, [d for d, _ in docs], [len(ids) for _, ids in docs], offsets, bits)
             return pd.DataFrame([row], columns=["part", "block", "start", "doc_ids", "lengths", "offsets", "coded"])
 
         for batch in batches:
-            for doc_id, known, text in zip(batch["doc_id"], batch["known"], batch["text"]):
-                docs.append((int(doc_id) if known else None, encode(text) + end))
-                size += len(docs[-1][1]) // 4
+            for doc_id, known, packed, n in zip(batch["doc_id"], batch["known"], batch["ids"], batch["n"]):
+                docs.append((int(doc_id) if known else None, _ids(packed, n)))
+                size += n
                 if size >= BLOCK_IDS:
                     yield coded()
                     block, start, size, docs = block + 1, start + size, 0, []
@@ -165,18 +176,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, text: str = "t
     Null texts count as empty; rows without an id come first; rows of one id are ordered by
     a hash of their text. ``path`` must not exist.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-    counts = with_package(texts.select("text")).mapInPandas(_id_counter(tokenizer, end_id), "id long, count long")
+    key, words = F.col(doc_id).cast("long"), text_or_empty(text)
+    texts = docs.select(F.coalesce(key, F.lit(0)).alias("doc_id"), F.isnotnull(key).alias("known"), F.xxhash64(words).alias("hash"), words.alias("text"))
+    # Texts are encoded once; their ids are then counted and put in order.
+    encoded = with_package(texts).mapInPandas(_encoded(tokenizer, end_id), "doc_id long, known boolean, hash long, n long, ids binary")
+    encoded = staged(encoded, "encoded-texts")
+    counts = encoded.select("n", "ids").mapInPandas(_counted, "id long, count long")
     found = counts.groupBy("id").agg(F.sum("count").alias("count")).toPandas()  # one row for each id of the vocabulary
     totals = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, np.int64)
     totals[found["id"]] = found["count"]
     lengths = code_lengths(totals).tobytes()
     spark = docs.sparkSession
     spark.createDataFrame([(bytearray(lengths),)], "lengths binary").coalesce(1).write.parquet(f"{path}/codebook")
-    texts = texts.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnotnull("doc_id").alias("known"), "text")
-    order = ["known", "doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_package(ordered).mapInPandas(_block_writer(tokenizer, end_id, lengths), BLOCK).write.parquet(f"{path}/blocks")
+    order = ["known", "doc_id", "hash"]
+    ordered = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.mapInPandas(_block_writer(lengths), BLOCK).write.parquet(f"{path}/blocks")
 
 
 def _block_reader(lengths: bytes):
