@@ -237,8 +237,11 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
 def with_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with ``held_out``, ``score`` and ``predicted``, by a lexicon learned from the rows of ``labels`` not held out."""
     known = labels.select(F.col(doc_id).alias("__id"), "toxic").where(~held_out("__id"))
-    labelled = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text")).join(known, "__id")
-    lexicon = learn_lexicon(labelled)
+    texts = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text"))
+    # Ids and hashes tell which texts to learn from; only those texts are fetched.
+    hashed = texts.select("__id", F.xxhash64("text").alias("hash")).join(known, "__id").where("toxic in (0, 1)")
+    places = hashed.groupBy("hash", "toxic").agg(F.min("__id").alias("__id")).orderBy("hash", "toxic").limit(LABELLED_ROWS)
+    lexicon = learn_lexicon(texts.join(F.broadcast(places.select("__id", "toxic")), "__id"))
     scored = with_package(docs).withColumn("held_out", held_out(doc_id)).withColumn("score", toxicity(lexicon, text))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
