@@ -233,3 +233,13 @@ def test_held_out_documents_are_told_apart(spark):
     scored = toxicity.with_toxicity(spark.read.parquet(f"{folder}/documents.parquet"), labels)
     right = scored.join(labels, "doc_id").where("held_out").select(F.avg((F.col("predicted") == F.col("toxic")).cast("double")))
     assert right.first()[0] > 0.97
+
+
+def test_next_document_with_ids_over_all_64_bits(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "NEIGHBOURS", 20)
+    rng = np.random.default_rng(4)
+    for ids in (rng.integers(-(2**63), 2**63 - 1, 400), [*range(300), 2**63 - 1], [-(2**63), 2**63 - 1]):
+        ids = sorted({int(i) for i in ids}, reverse=True)
+        rows = fingerprints.with_next(spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string"))
+        got = {r.doc_id: r.next_text for r in rows.where("not guest").collect()}
+        assert got == {i: f"text {n}" for i, n in zip(ids, [*ids[1:], ids[0]])}

@@ -134,7 +134,9 @@ def _cells(docs: DataFrame, doc_id: str) -> Column:
     near = max(NEIGHBOURS, rows // MOST_CELLS)
     width = max(1, (high - low + 1) * near // ids) if ids else 1
     nulls = F.pmod(F.col("hash"), F.lit((rows - ids) // near + 1))
-    return F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)), -1 - nulls)
+    # Doubles keep the order of ids and don't overflow where those span all 64 bits.
+    above = F.col("doc_id").cast("double") - F.lit(float(low or 0))
+    return F.coalesce(F.floor(above / F.lit(float(width))), -1 - nulls)
 
 
 def with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
