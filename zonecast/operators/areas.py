@@ -36,7 +36,10 @@ def hot_areas(pickups: DataFrame, cell: float = 0.01, one_in: int = 500) -> Data
     cells; the busy ones, at most ``one_in`` by their definition, are joined at the driver.
     """
     placed = pickups.where(valid_coordinates(F.col("lat"), F.col("lon")) & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
-    counts = placed.select(*grid.cells(F.col("lat"), F.col("lon"), cell)).groupBy("cell_y", "cell_x").count()
-    total = counts.agg(F.sum("count").alias("total"))
-    busy = counts.join(F.broadcast(total), F.col("count") * one_in >= F.col("total")).select("cell_y", "cell_x", "count")
-    return pickups.sparkSession.createDataFrame(joined_areas({(y, x): n for y, x, n in busy.collect()}), SCHEMA)
+    counts = placed.select(*grid.cells(F.col("lat"), F.col("lon"), cell)).groupBy("cell_y", "cell_x").count().persist()
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        busy = {(y, x): n for y, x, n in counts.where(F.col("count") * one_in >= total).collect()}
+    finally:
+        counts.unpersist()
+    return pickups.sparkSession.createDataFrame(joined_areas(busy), SCHEMA)
