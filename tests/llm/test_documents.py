@@ -135,6 +135,27 @@ def test_packing(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+@pytest.mark.parametrize("low, high", [(2100, 4000), (1, 4096), (900, 1500)])
+def test_packing_in_many_buckets_keeps_groups_small(spark, monkeypatch, low, high):
+    """Made-up lengths, among them such that no two fit together."""
+    lengths = np.random.default_rng(low).integers(low, high + 1, 6000).tolist()
+    waiting = []
+    monkeypatch.setattr(packing, "staged", lambda df, name, write=packing.staged: waiting.append(write(df, name)) or waiting[-1])
+    items = spark.createDataFrame(list(enumerate(lengths)), "item long, length long")
+    got = packing.pack(items, bucket_items=100).orderBy("sequence_id", "offset").collect()
+    assert sorted((r.item, r.length) for r in got) == list(enumerate(lengths))
+    end = {}
+    for r in got:
+        assert r.offset == end.get(r.sequence_id, 0)
+        end[r.sequence_id] = r.offset + r.length
+    together = len({place for place, _ in packing.best_fit(lengths, 4096)})
+    assert max(end.values()) <= 4096 and len(end) <= 1.05 * together  # buckets of 100 leave some room
+    assert len(waiting) == 3
+    for result in waiting[:-1]:
+        groups = result.where("not __full").groupBy("__bucket").agg(F.count_distinct("__bin").alias("n"))
+        assert groups.agg(F.max("n")).first()[0] <= packing.MERGED_BUCKETS + 1
+
+
 def test_shards_keep_their_limit(docs, none):
     got = sharding.shards(docs, limit=2000).collect()
     sizes, rows = Counter(), Counter()

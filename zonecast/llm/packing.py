@@ -1,8 +1,12 @@
 """Packing documents into token sequences of a fixed capacity, by hierarchical best fit.
 
-Pieces are packed best-fit decreasing within buckets of bounded size. Sequences that are
-nearly full are final; the others, a few per bucket, become items of the next round, in
-which several buckets merge, until one bucket is left. Only piece lengths move.
+Pieces are packed best-fit decreasing within buckets of bounded size. Most sequences are then
+final; the emptiest few of each bucket become items of the next round, in which several
+buckets merge, until one bucket is left. Only piece lengths move.
+
+Few need to wait: of two sequences that fit together one is at most half full, and best fit
+leaves at most one such sequence in a bucket. So ``MERGED_BUCKETS`` buckets bring at most as many
+sequences that others can take in, and only the emptiest others can be needed for them.
 """
 
 from __future__ import annotations
@@ -85,11 +89,12 @@ def _filler(length: str, capacity: int, rounds: int, last: bool):
         bins = group.groupby("__bin")[length].sum()
         placed = pd.DataFrame(best_fit(bins.tolist(), capacity), index=bins.index, columns=["bin", "at"])
         used = bins.groupby(placed["bin"]).sum()
+        waits = used[used < NEARLY_FULL * capacity].nsmallest(MERGED_BUCKETS + 1).index
         new = group["__bin"].map(placed["bin"])
         table = table.drop_columns(["__bin", "__at"])
         table = table.append_column("__bin", pa.array((rounds << 56) + (key[0].as_py() << 24) + new))
         table = table.append_column("__at", pa.array(group["__at"] + group["__bin"].map(placed["at"])))
-        return table.append_column("__full", pa.array(last | (new.map(used) >= NEARLY_FULL * capacity)))
+        return table.append_column("__full", pa.array(last | ~new.isin(waits)))
 
     return fill
 
