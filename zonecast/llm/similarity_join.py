@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -32,9 +33,9 @@ from zonecast.llm.workers import with_package
 WORDS = 5
 PERCENT = 80
 CELLS = 256
-COUNTED = 4_000_000
-OFTEN = 8
-FREQUENT = 1_000_000
+SLOT_BITS = 22
+SLOTS = 1 << SLOT_BITS
+SLICES = 256
 BLOCK = 1 << 18
 SPACE = b" \t\n\v\f\r"
 _SPACE = re.compile(b"[" + SPACE + b"]")
@@ -110,56 +111,65 @@ def least_overlap(n: Column | int, m: Column | int) -> Column | int:
     return F.ceil(total / F.lit(100.0 + PERCENT)) if isinstance(total, Column) else -(-total // (100 + PERCENT))
 
 
-def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-grams found ``OFTEN`` times or more in a stretch of ``COUNTED`` n-grams."""
-    held, size = [], 0
+def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many n-grams of these texts fall on each slot of the sketch, in slices."""
+    counts = np.zeros(SLOTS, np.uint32)
+    for batch in batches:
+        for text in batch["text"]:
+            grams = all_ngrams(text)
+            for at in range(0, len(grams), BLOCK):
+                slots, found = np.unique(_slots(grams[at : at + BLOCK]), return_counts=True)
+                counts[slots] += found.astype(np.uint32)
+    yield _packed(dict(enumerate(counts.reshape(SLICES, -1))))
 
-    def counted() -> pd.DataFrame:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"key": keys[counts >= OFTEN].view(np.int64), "count": counts[counts >= OFTEN]})
 
+def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sum of all counts for each slice among these rows."""
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for text in batch["text"]:
-            held.append(all_ngrams(text))
-            size += len(held[-1])
-            if size >= COUNTED:
-                yield counted()
-                held, size = [], 0
-    if held:
-        yield counted()
+        for part, counts in zip(batch["slice"], batch["counts"]):
+            found = np.frombuffer(decompress(counts), np.uint32)
+            sums[part] = sums[part] + found if part in sums else found.astype(np.uint64)
+    # Counts only shape an order, so very large ones may be equal.
+    yield _packed({part: np.minimum(total, 2**32 - 1).astype(np.uint32) for part, total in sums.items()})
+
+
+def _packed(slices: dict[int, np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame({"slice": list(slices), "counts": [compress(counts.tobytes(), 1) for counts in slices.values()]})
 
 
-def frequent_ngrams(docs: DataFrame, text: str) -> np.ndarray:
-    """The commonest n-grams, rarest first; at most ``FREQUENT``, which bounds what executors are sent.
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
-    They only shape the order of the join, never its result.
+
+def ngram_counts(docs: DataFrame, text: str) -> np.ndarray:
+    """A sketch of how often each n-gram occurs in all texts: one count for each range of hashes.
+
+    Each task fills a sketch of ``SLOTS`` counts and they are added up, so what reaches the
+    driver never grows. Counts only shape the order of the join, never its result.
     """
-    counts = with_package(docs.select(F.col(text).alias("text"))).mapInPandas(_frequent, "key long, count long")
-    top = counts.groupBy("key").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "key").limit(FREQUENT)
-    return top.select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)[::-1]
+    schema = "slice int, counts binary"
+    parts = with_package(docs.select(F.col(text).alias("text"))).mapInPandas(_sketched, schema)
+    total = np.zeros((SLICES, SLOTS // SLICES), np.uint32)
+    for part, counts in parts.repartition("slice").mapInPandas(_added, schema).toLocalIterator():
+        total[part] = np.frombuffer(decompress(counts), np.uint32)
+    return total.reshape(-1)
 
 
-def _prefixes(spark: SparkSession, frequent: np.ndarray):
-    order = np.argsort(frequent)
-    # Most n-grams are rare; their first bits tell so without a search.
-    known = np.zeros(1 << 24, bool)
-    known[frequent >> np.uint64(40)] = True
-    shared = spark.sparkContext.broadcast((frequent[order], order, known))
+def _prefixes(spark: SparkSession, counts: np.ndarray):
+    # Sixteen steps for each doubling tell counts apart well enough, and sort fast.
+    levels = (16 * np.log2(counts + 1.0)).astype(np.uint16)
+    shared = spark.sparkContext.broadcast(levels)
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, ranks, known = shared.value
+        levels = shared.value
         for batch in batches:
             out = []
             for row, text in zip(batch["row"], batch["text"]):
                 grams = ngrams(text)
                 n, digest = len(grams), xxh3_128_intdigest(grams.tobytes())
                 cells = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS)
-                if len(keys) and n:
-                    likely = np.flatnonzero(known[grams >> np.uint64(40)])
-                    at = np.minimum(np.searchsorted(keys, grams[likely]), len(keys) - 1)
-                    found = keys[at] == grams[likely]
-                    late = likely[found][np.argsort(ranks[at[found]])]
-                    grams = np.concatenate([np.delete(grams, late), grams[late]])
+                grams = grams[np.argsort(levels[_slots(grams)], kind="stable")]
                 prefix = grams[: n - -(-PERCENT * n // 100) + 1] if n else grams
                 out.append((row, n, digest >> 65, digest & (1 << 63) - 1, cells, prefix.view(np.int64)))
             yield pd.DataFrame(out, columns=["row", "n", "set_a", "set_b", "cells", "prefix"])
@@ -211,6 +221,12 @@ def _likeliest(postings: DataFrame, leader: Column) -> DataFrame:
     return best.select("best.a", "b")
 
 
+def _untried(pairs: DataFrame, tried: DataFrame) -> DataFrame:
+    """``pairs`` without those in ``tried``, in either order."""
+    both = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.join(both, ["a", "b"], "left_anti")
+
+
 def _candidates(postings: DataFrame) -> DataFrame:
     """All pairs of classes in different parts that may reach the threshold.
 
@@ -243,7 +259,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     rows = docs.select(row_key(docs).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = rows.select("row", "text")
     schema = "row long, n int, set_a long, set_b long, cells array<int>, prefix array<long>"
-    sets = staged(with_package(texts).mapInPandas(_prefixes(spark, frequent_ngrams(docs, text)), schema), "ngram-sets")
+    sets = staged(with_package(texts).mapInPandas(_prefixes(spark, ngram_counts(docs, text)), schema), "ngram-sets")
     same = Window.partitionBy("set_a", "set_b")
     members = staged(sets.where("n > 0").select("row", "set_a", "set_b").withColumn("class", F.min("row").over(same)), "ngram-classes")
     copies = lookup(members.where("row != class").select("row"), "ngram-copies")
@@ -256,13 +272,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     before = (F.row_number().over(inside.orderBy("at")) - 1).alias("before")
     postings = staged(postings.where("classes > 1").select("key", "row", "n", "at", own, before), "postings")
 
-    links, open_postings = None, postings.withColumn("part", F.col("row"))
+    tried = links = docs.sparkSession.createDataFrame([], "a long, b long")
+    open_postings = postings.withColumn("part", F.col("row"))
     place = F.struct("part", "row")
     for leader in (F.min_by(place, F.struct("own", "row")), F.min(place)):
-        found = _links(_likeliest(open_postings, leader), classes, texts)
-        links = found if links is None else links.unionByName(found)
+        pairs = staged(_untried(_likeliest(open_postings, leader), tried), "likely-pairs")
+        tried = tried.unionByName(pairs)
+        links = links.unionByName(_links(pairs, classes, texts))
         open_postings = _open(postings, components(links, "a", "b"))
-    links = links.unionByName(_links(_candidates(open_postings), classes, texts))
+    links = links.unionByName(_links(_untried(_candidates(open_postings), tried), classes, texts))
 
     joint = components(links, "a", "b").withColumnRenamed("node", "class")
     member = members.join(joint, "class", "left").select("row", F.coalesce("component", "class").alias("part"))
@@ -270,8 +288,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     named = named.withColumn("part", F.when(F.col("n") > 0, F.col("part")).otherwise(F.col("row")))
     named = named.select("row", "doc_id", F.col("n").cast("long").alias("n_shingles"), "part", (F.col("n") > 0).alias("filled"))
     named = staged(named, "near-groups")
-    least = named.groupBy("filled", "part").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, ["filled", "part"]).select("row", "doc_id", "n_shingles", "component_id", "part")
+    least = named.groupBy("filled", "part").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    named = named.join(lookup(least.drop("rows"), "near-components"), ["filled", "part"], "left")
+    return named.select("row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "part")
 
 
 def without_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
