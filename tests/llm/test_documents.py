@@ -110,14 +110,34 @@ def test_fingerprints_estimate_weighted_similarity():
 def test_mix_meets_targets(docs, none):
     got = mixing.mix(docs, block_words=500).collect()
     assert len(got) == len(ROWS) and all(r.taken <= 3 * r["size"] for r in got)
-    taken, target = Counter(), {}
+    taken, target, longest = Counter(), {}, Counter()
     for r in got:
         taken[r.doc.source] += r.taken
         target[r.doc.source] = r.target
-    assert all(abs(taken[s] - t) <= 1 for s, t in target.items())
+        longest[r.doc.source] = max(longest[r.doc.source], r["size"])
+        assert r.taken == r["size"] * len(r.copies)
+    assert all(abs(taken[s] - t) <= 1 + longest[s] / 2 for s, t in target.items())
     assert mixing.mix(none).count() == 0 and mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_takes_whole_texts_and_meets_targets_closely(spark):
+    """Made-up texts of three sources, some very long, with line breaks that must stay."""
+    rng = np.random.default_rng(8)
+    sizes = [int(n) for n in rng.integers(1, 60, 900)] + [4000, 7000, 2500]
+    rows = [(i, "\n\n".join(f"t{i}" for _ in range(n)), "abc"[i % 3]) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got, again = (mixing.mixed_documents(docs, block_words=3000, shards=5).collect() for _ in range(2))
+    assert got == again and set(map(tuple, got)) <= set(rows)
+    taken, size = Counter(), Counter()
+    for _, text, source in got:
+        taken[source] += len(text.split())
+    for _, text, source in rows:
+        size[source] += len(text.split())
+    for source, target in zip("abc", mixing.source_targets([size[s] for s in "abc"])):
+        assert abs(taken[source] - target) <= 30  # half of an ordinary text
+    assert max(Counter(r.doc_id for r in got).values()) <= 3
+
+
 def test_targets_respect_sizes():
     assert mixing.source_targets([100, 100, 100]) == [187.5, 75.0, 37.5]
     assert mixing.source_targets([10, 100, 0]) == [30.0, 80.0, 0.0]

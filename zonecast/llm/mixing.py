@@ -2,7 +2,8 @@
 
 Each source's documents fall into blocks by a hash of their content, so a block is a
 random part of its source. A source gives whole blocks in a permuted order, pass after
-pass, until its target of words is reached; the last block gives only what is missing.
+pass, until its target of words is reached; the last block gives only as many documents as
+are missing. Documents are taken whole or not at all.
 A splitting tree divides the sources' block counts among the output shards: each node
 draws how many blocks of each source go left (multivariate hypergeometric), so every
 shard is a fair draw from the mix and no block is drawn twice in a pass. Only counts per
@@ -14,10 +15,10 @@ from __future__ import annotations
 from math import gcd
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.llm.rows import WORD, staged, text_or_empty, word_count
+from zonecast.llm.rows import staged, word_count
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -64,7 +65,7 @@ def _coprime(n: int) -> int:
 
 
 def _draws(rows: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
-    """Per source number and block: the list of its draws, each with a shard and the words it may give."""
+    """Per source number and block: the ``shards`` that take all of it, and the ``last`` that takes some words of it."""
     sizes = rows.groupBy("number", "block").agg(F.sum("size").alias("words"))
     passes = F.ceil(F.col("wanted") / F.greatest("source_size", F.lit(1))).cast("long")
     items = plan.where("wanted > 0").select(
@@ -79,7 +80,7 @@ def _draws(rows: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
         .where("room > 0")
         .withColumn("item", F.row_number().over(Window.partitionBy("number").orderBy("item")) - 1)
     )
-    given = staged(given.select("number", "block", "item", "room"), "mix-blocks")
+    given = staged(given.select("number", "block", "item", "room", "words"), "mix-blocks")
     quotas = {r["number"]: r["count"] for r in given.groupBy("number").count().collect()}
     numbers = sorted(quotas)
     ranges, start = [], dict.fromkeys(numbers, 0)
@@ -92,11 +93,29 @@ def _draws(rows: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
     shard_items = spark.createDataFrame(ranges, "number int, shard int, first long, last long").select(
         "number", "shard", F.explode(F.sequence("first", "last")).alias("item")
     )
+    whole = F.col("room") >= F.col("words")
     return given.join(shard_items, ["number", "item"]).groupBy("number", "block").agg(
-        F.array_sort(F.collect_list(F.struct("item", "shard", "room"))).alias("draws")
+        F.array_sort(F.collect_list(F.when(whole, F.struct("item", "shard"))))["shard"].alias("shards"),
+        F.min(F.when(~whole, F.struct("room", "shard"))).alias("last"),
     )
 
 
+def _last_documents(rows: DataFrame) -> DataFrame:
+    """Rows of the last blocks, with ``chosen`` telling which make up the words that are missing.
+
+    Rows come in random order up to the first that doesn't fit; the shortest others fill the
+    gap, so that what is missing or too much at the end is at most half of a document.
+    """
+    inside = Window.partitionBy("number", "block")
+    upto = F.sum("size").over(inside.orderBy("hash", "size").rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("upto", upto).withColumn("fits", F.col("upto") <= F.col("last.room"))
+    gap = F.col("last.room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))).over(inside), F.lit(0))
+    shortest = Window.partitionBy("number", "block", "fits").orderBy("size", "hash").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("gap", gap).withColumn("more", F.sum("size").over(shortest))
+    fills = 2 * F.col("more") - F.col("size") <= 2 * F.col("gap")
+    return rows.withColumn("chosen", F.col("fits") | fills).drop("upto", "fits", "gap", "more")
+
+
 def mix(
     docs: DataFrame,
     text: str = "text",
@@ -111,9 +130,9 @@ def mix(
     """Every document with what the mix takes of it.
 
     Columns: ``doc`` (a struct of the columns in ``carry``, all by default), size,
-    source_size, target, taken and ``copies``, an array of (shard, words), one for each
-    time the document is taken. All but one document of a source are taken whole; that
-    one may be cut so that the source meets its target.
+    source_size, target, taken and ``copies``, an array with the shard of each time the
+    document is taken. Documents are taken whole, so a source may miss its target by up to
+    half of a document, mostly a short one.
 
     Sizes count words (runs without ASCII white space); a null text has none and is never
     taken. Sources are ordered by code point, null last, as a source of its own. Equal rows
@@ -138,34 +157,21 @@ def mix(
         "doc", "size", "hash", "number", "source_size", "target", F.pmod("hash", "blocks").alias("block")
     )
     draws = _draws(numbered, plan, shards)
-    before = Window.partitionBy("number", "block").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.transform(
-        "draws",
-        lambda d: F.struct(d["shard"].alias("shard"), F.greatest(F.lit(0), F.least(F.col("size"), d["room"] - F.col("before"))).alias("words")),
+    drawn = numbered.join(draws, ["number", "block"], "left").withColumn("copies", F.coalesce("shards", F.array().cast("array<int>")))
+    last = _last_documents(drawn.where("last is not null"))
+    last = last.withColumn("copies", F.when(F.col("chosen"), F.concat("copies", F.array("last.shard"))).otherwise(F.col("copies")))
+    found = drawn.where("last is null").unionByName(last.drop("chosen"))
+    copies = F.when(F.col("size") > 0, F.col("copies")).otherwise(F.array().cast("array<int>"))
+    return found.withColumn("copies", copies).select(
+        "doc", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "copies", "hash"
     )
-    return (
-        numbered.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-        .join(draws, ["number", "block"], "left")
-        .withColumn("copies", F.filter(F.coalesce(taken, F.array()), lambda c: c["words"] > 0))
-        .select(
-            "doc", "size", "source_size", "target",
-            F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"), "copies", "hash",
-        )
-    )
-
-
-def first_words(text: Column, n: Column) -> Column:
-    """The first ``n`` words of ``text``, joined by single spaces."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), n.cast("int")), " ")
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The mix itself: each document once for each time it is taken, shard by shard in random order.
 
-    Columns are those of ``docs``. A cut document keeps its first words.
+    Columns and texts are those of ``docs``.
     """
-    taken = mix(docs, text, **options).select("doc", "size", "hash", F.posexplode("copies").alias("pass", "copy"))
-    whole = F.col("copy.words") >= F.col("size")
-    kept = F.when(whole, F.col(f"doc.{text}")).otherwise(first_words(text_or_empty(f"doc.{text}"), F.col("copy.words")))
-    shuffled = taken.repartition("copy.shard").sortWithinPartitions("copy.shard", F.xxhash64("hash", "pass"))
-    return shuffled.select(*[kept.alias(c) if c == text else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
+    taken = mix(docs, text, **options).select("doc", "hash", F.posexplode("copies").alias("pass", "shard"))
+    shuffled = taken.repartition("shard").sortWithinPartitions("shard", F.xxhash64("hash", "pass"))
+    return shuffled.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
