@@ -13,18 +13,30 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 2_000_000
 
 
+def _from_files(docs: DataFrame) -> bool:
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
 def row_key(docs: DataFrame) -> Column:
     """A key for each row that later jobs and repeated tasks compute alike.
 
     Rows read from Parquet are named by their file and position in it, whatever the
-    partitioning of the job that reads them. Other frames fall back on their
-    partition and position.
+    partitioning of the job that reads them. Other frames fall back on their partition and
+    position, which hold for one job only: put them ``in_files`` before using keys in several.
     """
-    try:
-        docs.select("_metadata.row_index")
-    except AnalysisException:
-        return F.monotonically_increasing_id()
-    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index") if _from_files(docs) else F.monotonically_increasing_id()
+
+
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` as it is if it was read from files, else written once and read back.
+
+    A shuffled frame may deal its rows otherwise in each job, which would change their keys.
+    """
+    return docs if _from_files(docs) else staged(docs, "rows")
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

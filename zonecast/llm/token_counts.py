@@ -8,9 +8,11 @@ a finite state, so the tokenizer compiles into a deterministic transducer over b
 transitions carry the change in the number of tokens. States are built when first reached.
 
 A chunk of text maps the state at its start to a state and a count at its end. White
-space after a word resets the transducer, so that a chunk's map needs only its bytes
-before the first reset, the count between resets and the bytes after the last. Such maps
-compose associatively; long texts are counted in chunks whose maps are scanned in parallel.
+space after a word resets the transducer, as does a letter after an ideographic stop, so that
+a chunk's map needs only its bytes before the first reset, the count between resets and the
+bytes after the last. Such maps compose associatively: those of a long text's chunks are joined
+two by two, in as many rounds as it takes to halve their number down to one. A stretch without
+any reset, such as one endless word, keeps its bytes until a neighbour ends it.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.exact_dedup import blocks
-from zonecast.llm.rows import row_key, staged, text_or_empty
+from zonecast.llm.rows import in_files, row_key, staged, text_or_empty
 from zonecast.llm.workers import with_package
 
 CHUNK_BYTES = 262_144
@@ -38,7 +40,13 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-RESET = re.compile(rb"(?<=[!-~])(?=[ \t\n\x0b\x0c\r])")
+# Where a word is sure to end, whatever lies around: white space after a character that is seen
+# whole and is none itself, or an ideograph after an ideographic comma or stop.
+RESET = re.compile(
+    rb"(?=[\t-\r \xe5-\xe8])(?:(?=[\t-\r ])(?:(?<=[!-~])|(?<=[\xc3-\xdf][\x80-\xbf])|(?<=[\xe0\xe4-\xef][\x80-\xbf]{2})"
+    rb"|(?<=\xe1[\xa1-\xbf][\x80-\xbf])|(?<=\xe3[\x81-\xbf][\x80-\xbf])|(?<=[\xf0-\xf4][\x80-\xbf]{3}))"
+    rb"|(?=[\xe5-\xe8])(?:(?<=\xe3\x80[\x81\x82])|(?<=\xef\xbc\x8c)))"
+)
 NEVER = 1 << 60
 
 
@@ -191,24 +199,42 @@ def _maps(path: str):
         counts = counter(path)
         for batch in batches:
             out = [
-                (row, at, None, counts.count(data), None) if n == 1 else (row, at, *counts.chunk_map(data))
+                (row, at, n, None, counts.count(data), None) if n == 1 else (row, at, n, *counts.chunk_map(data))
                 for row, at, n, data in zip(batch["row"], batch["at"], batch["chunks"], batch["data"])
             ]
-            yield pd.DataFrame(out, columns=["row", "at", "head", "count", "tail"]).astype({"count": "Int64"})
+            yield pd.DataFrame(out, columns=["row", "at", "chunks", "head", "count", "tail"]).astype({"count": "Int64"})
 
     return maps
 
 
-def _scan(path: str):
-    def scan(key, group):
-        counts, whole = counter(path), None
-        for part in group.sort_values("at")[["head", "count", "tail"]].itertuples(index=False):
-            part = (part[0], None if pd.isna(part[1]) else int(part[1]), part[2])
-            whole = part if whole is None else counts.compose(whole, part)
-        total = counts.count(whole[0]) + (whole[1] or 0) + counts.count(whole[2])
-        return pd.DataFrame({"row": [key[0]], "count": [total]})
+def _composed(path: str):
+    """The map of each two neighbours; the last pair of a text gives its number of tokens."""
+
+    def part(side: dict) -> tuple[bytes, int | None, bytes]:
+        return side["head"], None if pd.isna(side["count"]) else int(side["count"]), side["tail"]
+
+    def composed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = counter(path)
+        for batch in batches:
+            out = []
+            for row, at, n, left, right in zip(batch["row"], batch["at"], batch["chunks"], batch["left"], batch["right"]):
+                both = part(left) if right is None else counts.compose(part(left), part(right))
+                if n == 1:
+                    both = None, counts.count(both[0]) + (both[1] or 0) + counts.count(both[2]), None
+                out.append((row, at, n, *both))
+            yield pd.DataFrame(out, columns=["row", "at", "chunks", "head", "count", "tail"]).astype({"count": "Int64"})
+
+    return composed
+
 
-    return scan
+def _halved(maps: DataFrame, tokenizer: str) -> DataFrame:
+    """One round of the scan: chunks 2i and 2i + 1 of each text become its chunk i."""
+    side = F.struct("head", "count", "tail")
+    pairs = maps.groupBy("row", F.expr("at div 2").cast("int").alias("at"), F.expr("(chunks + 1) div 2").cast("int").alias("chunks")).agg(
+        F.first(F.when(F.col("at") % 2 == 0, side), ignorenulls=True).alias("left"),
+        F.first(F.when(F.col("at") % 2 == 1, side), ignorenulls=True).alias("right"),
+    )
+    return pairs.mapInPandas(_composed(tokenizer), maps.schema)
 
 
 def token_counts(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "doc_id", limit: int = TOKEN_LIMIT, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -217,12 +243,15 @@ def token_counts(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: st
     Counts equal those of the byte-level tokenizer file without added special tokens. A null
     text counts as empty; repeated rows and ids are counted row by row.
     """
+    docs = in_files(docs)
     rows = docs.select(row_key(docs).alias("row"), F.col(doc_id).alias("doc_id"), text_or_empty(text).cast("binary").alias("data"))
     parts = rows.select("row", blocks(F.col("data"), chunk_bytes).alias("parts"))
     chunks = parts.select("row", F.size("parts").alias("chunks"), F.posexplode("parts").alias("at", "data"))
-    maps = with_package(chunks).mapInPandas(_maps(tokenizer), "row long, at int, head binary, count long, tail binary")
-    maps = staged(maps, "token-counts")
-    scanned = maps.where("head is not null").groupBy("row").applyInPandas(_scan(tokenizer), "row long, count long")
-    counts = maps.where("head is null").select("row", "count").unionByName(scanned)
+    schema = "row long, at int, chunks int, head binary, count long, tail binary"
+    maps = staged(with_package(chunks).mapInPandas(_maps(tokenizer), schema), "token-counts")
+    counts = maps.where("chunks = 1").select("row", "count")
+    while not (maps := maps.where("chunks > 1")).isEmpty():
+        maps = staged(_halved(maps, tokenizer), "token-counts")
+        counts = counts.unionByName(maps.where("chunks = 1").select("row", "count"))
     sizes = rows.select("row", "doc_id", F.octet_length("data").cast("long").alias("n_bytes"))
     return sizes.join(counts, "row").select("doc_id", "n_bytes", F.col("count").alias("n_tokens"), (F.col("count") > limit).alias("over_limit"))
