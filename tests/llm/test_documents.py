@@ -41,6 +41,14 @@ def test_exact_duplicates(docs, none):
     assert exact_dedup.without_exact_duplicates(docs).columns == docs.columns
 
 
+def test_shuffled_frames_keep_the_right_rows(spark):
+    """Made-up pairs of texts; a shuffle deals rows otherwise when other columns are read."""
+    rows = [(i, f"{BASE} {i // 2} {BASE} {'' if i % 2 else ' '}", str(i)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, extra string").repartition(7)
+    assert sorted(exact_dedup.without_exact_duplicates(docs).collect()) == rows[::2]
+    assert similarity_join.without_near_duplicates(docs).collect() == [rows[0]]
+
+
 def test_shared_addresses_get_new_ones(docs):
     def crowded(block, seed):
         return F.struct((F.xxhash64(block) % (3 if seed == 0 else 2**60)).alias("a"))
@@ -186,6 +194,23 @@ def test_shards_keep_their_limit(docs, none):
     assert sharding.shards(none).count() == 0
 
 
+def test_written_shards_hold_all_documents(spark, docs, none, tmp_path):
+    clashing = docs.withColumnsRenamed({"row": "shard", "size": "volume"}).repartition(3)
+    for limit in (2000, 10**9):
+        sharding.write_shards(clashing, f"{tmp_path}/{limit}", limit=limit)
+        read = sharding.read_shards(spark, f"{tmp_path}/{limit}", clashing.schema)
+        assert Counter(map(tuple, read.drop("__shard").collect())) == Counter(ROWS)
+        placed = sharding.placed_documents(read).collect()
+        sizes, rows = Counter(), Counter()
+        for r in placed:
+            sizes[r.shard, r.volume] += r.n_bytes
+            rows[r.shard, r.volume] += 1
+        assert all(r.shard_bytes == sizes[r.shard, r.volume] for r in placed)
+        assert all(n <= limit or rows[s] == 1 for s, n in sizes.items()) and (len(sizes) == 1) == (limit == 10**9)
+    sharding.write_shards(none, f"{tmp_path}/none")
+    assert sharding.read_shards(spark, f"{tmp_path}/none", none.schema).count() == 0
+
+
 def test_token_counts_and_files_agree_with_the_tokenizer(spark, docs, none, tmp_path):
     from tokenizers import Tokenizer
 
@@ -204,6 +229,26 @@ def test_token_counts_and_files_agree_with_the_tokenizer(spark, docs, none, tmp_
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_long_texts_are_counted_in_pairs_of_chunks(spark, monkeypatch):
+    """Made-up texts with few or no ASCII characters, rare white space and words that never end."""
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("byte_bpe_50k.json")
+    texts = [
+        "город и река " * 90, "山川河流。春夏秋冬，東西南北、" * 60, "\u3000一\u3000 二\u00a0 \u2003\n三" * 80, "река\u00a0 \u1680 мост\u0085 x" * 70,
+        "q" * 3000, "né à " * 300 + "y" * 500, "😀 😀\u200a 👍🏽 " * 80, "a <|endoftext|> b" * 90, "", None, "short",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(path)
+    want = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    rounds = []
+    monkeypatch.setattr(token_counts, "_halved", lambda maps, path, halve=token_counts._halved: rounds.append(1) or halve(maps, path))
+    for chunk_bytes in (64, 101):
+        got = token_counts.token_counts(rows, path, chunk_bytes=chunk_bytes).collect()
+        assert {r.doc_id: r.n_tokens for r in got} == want
+    assert 10 <= len(rounds) <= 14  # each halves the chunks of the longest text
+
+
 def test_repeated_passages(docs, none):
     texts = [(r[1] or "").encode() for r in ROWS]
     starts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))

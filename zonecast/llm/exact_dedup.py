@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.rows import SPACES, drop_rows, row_key, staged, text_or_empty
+from zonecast.llm.rows import SPACES, drop_rows, in_files, row_key, staged, text_or_empty
 
 BLOCK_BYTES = 32_768
 
@@ -105,4 +105,5 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
 def without_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
+    docs = in_files(docs)
     return drop_rows(docs, exact_duplicates(docs, text, doc_id).where("not kept"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from zonecast.llm.rows import row_key, text_or_empty
+from zonecast.llm.rows import in_files, row_key, text_or_empty
 from zonecast.llm.workers import with_package
 
 SAMPLES = 64
@@ -147,6 +147,7 @@ def with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Da
     the end of each as a guest, so that no run needs another; there are at most about ``MOST_CELLS`` of them. Rows of one id are ordered by
     a hash of their text. Texts cross the network once.
     """
+    docs = in_files(docs)
     rows = docs.select(row_key(docs).alias("row"), F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
     rows = rows.withColumn("hash", F.xxhash64("text"))
     rows = rows.withColumn("cell", _cells(docs, doc_id))

@@ -3,7 +3,8 @@
 Each source's documents fall into blocks by a hash of their content, so a block is a
 random part of its source. A source gives whole blocks in a permuted order, pass after
 pass, until its target of words is reached; the last block gives only as many documents as
-are missing. Documents are taken whole or not at all.
+are missing. Documents are taken whole or not at all. Beyond ``MOST_BLOCKS`` blocks a source has larger
+blocks instead of more, so that ordering them stays a small task.
 A splitting tree divides the sources' block counts among the output shards: each node
 draws how many blocks of each source go left (multivariate hypergeometric), so every
 shard is a fair draw from the mix and no block is drawn twice in a pass. Only counts per
@@ -23,6 +24,7 @@ from zonecast.llm.rows import staged, word_count
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 250_000
+MOST_BLOCKS = 65_536
 SHARDS = 64
 SEED = 11
 
@@ -148,7 +150,7 @@ def mix(
     targets = source_targets([size for _, size in totals], weights, most)
     plan = []
     for i, ((name, size), target) in enumerate(zip(totals, targets)):
-        blocks = max(1, round(size / block_words))
+        blocks = min(max(1, round(size / block_words)), MOST_BLOCKS)
         plan.append((i, name, size, target, round(target), blocks, _coprime(blocks)))
     schema = "number int, source string, source_size long, target double, wanted long, blocks long, step long"
     plan = docs.sparkSession.createDataFrame(plan, schema)

@@ -25,9 +25,9 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words taken from each document by a mix of all sources at weights 5, 2 and 1."""
+    """Words taken from each document by a mix of all sources at weights 5, 2 and 1, and the output shards that take it."""
     mixed = mixing.mix(read_table(spark, folder, DOCUMENTS), carry=["doc_id"])
-    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", F.col("copies").alias("shards"))
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +42,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document; shards hold at most 64 MiB of text."""
-    return sharding.shards(read_table(spark, folder, DOCUMENTS)).drop("row")
+    """All documents written as shards of at most 64 MiB of text and read back: the shard and size of each."""
+    docs, path = read_table(spark, folder, DOCUMENTS), workspace(spark, "shards")
+    sharding.write_shards(docs, path)
+    return sharding.placed_documents(sharding.read_shards(spark, path, docs.schema))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,19 +3,21 @@
 A shard is a prefix of the bits of a document's hash. All documents start in one bucket; a
 bucket over the byte limit splits on the next bit, and only that bucket, until every bucket
 fits. The directory maps prefixes to shards and is derived from byte totals per prefix, so
-documents themselves are never moved to find it.
+documents themselves move only once, when the shards are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from zonecast.llm.rows import row_key, staged, text_or_empty
+from zonecast.llm.rows import in_files, lookup, row_key, staged, text_or_empty
 
 SHARD_BYTES = 64 * 1024 * 1024
 BITS_PER_ROUND = 12
 HASH_BITS = 60
+FOLDER = "__shard"
 
 
 def _prefix(bits: Column, depth: Column | int) -> Column:
@@ -81,8 +83,26 @@ def _volumes(rows: DataFrame, limit: int) -> DataFrame:
     return numbered.withColumn("shard_bytes", size)
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the rows of ``docs`` under ``path``, one folder for each shard and volume."""
-    keyed = docs.withColumn("__row_key", row_key(docs))
-    both = keyed.join(placed.select(F.col("row").alias("__row_key"), "shard", "volume"), "__row_key").drop("__row_key")
-    both.repartition("shard", "volume").write.partitionBy("shard", "volume").parquet(path)
+def write_shards(docs: DataFrame, path: str, text: str = "text", doc_id: str = "doc_id", limit: int = SHARD_BYTES) -> None:
+    """Write ``docs`` under ``path``, one folder for each shard and volume, such as ``__shard=0110-0``.
+
+    All columns and repeated rows are kept. An empty table gives no shards.
+    """
+    docs, name = in_files(docs), F.concat_ws("-", "shard", "volume")
+    placed = lookup(shards(docs, text, doc_id, limit).select(F.col("row").alias("__row_key"), name.alias(FOLDER)), "placed-rows")
+    both = docs.withColumn("__row_key", row_key(docs)).join(placed, "__row_key").drop("__row_key")
+    both.repartition(FOLDER).write.partitionBy(FOLDER).parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The documents written under ``path``, of the given schema, with the columns shard and volume in a struct ``__shard``."""
+    kept = StructType([*schema.fields]).add(FOLDER, "string")
+    parts = F.split(FOLDER, "-")
+    return spark.read.schema(kept).parquet(path).withColumn(FOLDER, F.struct(parts[0].alias("shard"), parts[1].cast("long").alias("volume")))
+
+
+def placed_documents(written: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Where each written document lies: doc_id, n_bytes, shard, volume and the shard's bytes."""
+    n_bytes = F.octet_length(text_or_empty(text)).cast("long").alias("n_bytes")
+    sizes = written.select(F.col(doc_id).alias("doc_id"), n_bytes, f"{FOLDER}.*")
+    return sizes.withColumn("shard_bytes", F.sum("n_bytes").over(Window.partitionBy("shard", "volume")))
