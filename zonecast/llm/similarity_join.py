@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_intdigest
 
 from zonecast.llm.components import components
-from zonecast.llm.rows import drop_rows, lookup, row_key, staged
-from zonecast.llm.workers import with_package
+from zonecast.llm.rows import drop_rows, in_files, lookup, row_key, staged
+from zonecast.llm.workers import small_batches, with_package
 
 WORDS = 5
 PERCENT = 80
@@ -168,7 +168,7 @@ def _prefixes(spark: SparkSession, counts: np.ndarray):
             for row, text in zip(batch["row"], batch["text"]):
                 grams = ngrams(text)
                 n, digest = len(grams), xxh3_128_intdigest(grams.tobytes())
-                cells = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS)
+                cells = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS).astype(np.int32)
                 grams = grams[np.argsort(levels[_slots(grams)], kind="stable")]
                 prefix = grams[: n - -(-PERCENT * n // 100) + 1] if n else grams
                 out.append((row, n, digest >> 65, digest & (1 << 63) - 1, cells, prefix.view(np.int64)))
@@ -255,6 +255,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     n-grams and link with nothing. Repeated rows link like any equal texts. An empty table
     gives an empty result; other columns are not read.
     """
+    with small_batches(docs.sparkSession):
+        return _grouped(in_files(docs), text, doc_id)
+
+
+def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(row_key(docs).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = rows.select("row", "text")
@@ -299,6 +304,7 @@ def without_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "
     The row with the component's smallest doc_id stays; of several such rows, one. Rows
     without any words all stay.
     """
+    docs = in_files(docs)
     found = near_duplicates(docs, text, doc_id).where("n_shingles > 0")
     place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row")
     first = found.groupBy("part").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
