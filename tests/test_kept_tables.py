@@ -16,8 +16,9 @@ from zonecast.plans import expected_sql as X
 from zonecast.plans import jobs
 from zonecast.sources import pickup_files
 from zonecast.sources.tables import read_centres, read_table
+from zonecast.streaming import pickup_table
 from zonecast.streaming.pickup_table import PickupTable
-from zonecast.streaming.sources import read_topic_folder
+from zonecast.streaming.sources import read_table_stream, read_topic_folder
 
 LINE = "file STRING, line_no BIGINT, value STRING"
 
@@ -69,6 +70,17 @@ def test_late_and_repeated_messages_find_their_day(spark, sf0001, tmp_path):
     assert table.days.listed().count() == versions
 
 
+def test_a_large_batch_is_kept_in_bounded_parts(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(pickup_table, "TASK_MESSAGES", 200)
+    table = PickupTable(spark, str(tmp_path))
+    messages = read_table_stream(spark, sf0001, "pickup_messages", schemas.MESSAGE)
+    table.start(messages, {"availableNow": True}).awaitTermination()
+    files = table.accepted.read(spark).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) <= 400 and sum(r["count"] for r in files) > 800
+    table.refresh()
+    assert same_rows(table.read().drop("day").collect(), duck(sf0001).execute(X.INTAKE_PICKUPS).fetchall()) is None
+
+
 def test_keyed_split_follows_values_alone(spark, sf001):
     pickups = read_table(spark, sf001, "ride_pickups")
     split = M.keyed_split(pickups)
