@@ -60,3 +60,15 @@ def test_strict_stream_stops_on_first_bad_message(spark, sf001):
     row = streams.enrich_stream_strict(spark, sf001).collect()[0]
     assert row.status == "failed"
     assert "malformed pickup line" in row.error
+
+
+def test_streams_share_a_long_topic(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_PER_TRIGGER", 100)
+    monkeypatch.setattr(streams, "READERS", 3)
+    start, started = streams.live.start_batch_counts, []
+    monkeypatch.setattr(streams.live, "start_batch_counts", lambda *args: started.append(start(*args)) or started[-1])
+    rows = streams.stream_batch_counts(spark, sf0001).collect()
+    assert len(started) == 3
+    assert sum(r["count"] for r in rows) == duck(sf0001).execute("SELECT count(*) FROM pickup_messages").fetchone()[0]
+    assert all(1 <= r["count"] <= 100 for r in rows)
+    assert len({r["batch_id"] for r in rows}) == len(rows) and {r["batch_id"] % 3 for r in rows} == {0, 1, 2}

@@ -216,13 +216,18 @@ def live_map(spark: SparkSession, emitted: BatchTable, root: str) -> DataFrame:
 BATCH_SIZE = T.StructType([T.StructField("count", T.LongType())])
 
 
-def start_batch_counts(messages: DataFrame, counts: BatchTable, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Record how many messages each non-empty micro-batch read (once per batch id)."""
+def start_batch_counts(
+    messages: DataFrame, counts: BatchTable, checkpoint: str, trigger: dict, reader: int = 0, readers: int = 1
+) -> StreamingQuery:
+    """Record how many messages each non-empty micro-batch read (once per batch id).
+
+    When several streams share a topic, ``reader`` of ``readers`` tells them apart: their
+    batches take turns in the numbering, so that all can record in the same table.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        read = batch.count()
-        if read:
-            counts.write(batch.sparkSession.createDataFrame([(read,)], BATCH_SIZE), batch_id)
+        read = batch.agg(F.count(F.lit(1)).alias("count")).where("count > 0")
+        counts.write(read, batch_id * readers + reader)
 
     return (
         messages.writeStream.foreachBatch(process)
