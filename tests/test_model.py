@@ -104,6 +104,21 @@ def test_weighted_fit_cost_counts_every_row(spark, sf0001):
     assert sum(r.n for r in zones.zone_cost(pickups, centres).collect()) == len(_valid_points(spark, sf0001))
 
 
+def test_fits_for_many_k_read_points_and_not_every_pickup(spark):
+    places = [(40 + i % 2 * 30 + i / 100, -74 + i % 7 / 10) for i in range(50)]
+    rows = [at for i, at in enumerate(places) for _ in range(200 if i < 5 else 4)] + [(None, 1.0), (float("nan"), 1.0)]
+    pickups = spark.createDataFrame(rows, "lat double, lon double")
+    spread = M.spread_points(M.weighted_points(pickups)).collect()
+    assert len(spread) <= 2 * len(places)
+    weights = {at: [r.weight for r in spread if tuple(r.features) == at] for at in places}
+    assert [round(sum(weights[at])) for at in places] == [200] * 5 + [4] * 45
+    assert all(len(weights[at]) > 1 for at in places[:5])
+    [(_, found, cost)] = M.cost_curve(pickups, [2])
+    valid = np.array(rows[:-2])
+    north = valid[:, 0] > 60
+    assert found == 2 and cost == pytest.approx(sum(((part - part.mean(axis=0)) ** 2).sum() for part in (valid[north], valid[~north])))
+
+
 def test_choose_k_cost_falls(spark, sf0001):
     rows = jobs.choose_k(spark, sf0001).orderBy("k").collect()
     assert [r.k for r in rows] == list(jobs.CHOOSE_K)
