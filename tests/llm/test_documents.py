@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonecast.llm import exact_dedup, fingerprints, mixing, packing, repeated_passages, sharding, similarity_join, suffix_arrays
-from zonecast.llm import token_counts, token_files, toxicity
+from zonecast.llm import token_counts, token_files, tokens, toxicity
 from zonecast.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id long, text string, source string, row string, size int"
@@ -329,3 +329,21 @@ def test_next_document_with_ids_over_all_64_bits(spark, monkeypatch):
         rows = fingerprints.with_next(spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string"))
         got = {r.doc_id: r.next_text for r in rows.where("not guest").collect()}
         assert got == {i: f"text {n}" for i, n in zip(ids, [*ids[1:], ids[0]])}
+
+
+@pytest.mark.parametrize(("name", "keeps_spaces"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_new_plain_words_skip_the_search_for_word_ends(monkeypatch, name, keeps_spaces):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path(name)
+    # Made-up words, more than are remembered.
+    words = ["".join(chr(97 + (7 * i + i * i * n) % 26) for n in range(3 + i % 9)) for i in range(400)]
+    words += [w.title() + mark for w, mark in zip(words, [",", ".", "?!", "...", "é", "ß", "ÀÉ;"] * 40)] + ["don't", "x1", "İz", "Σας", "e\u0301a"]
+    text = " ".join(words + words[::-1])
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    monkeypatch.setattr(tokens, "RECENT", 20)
+    encoder, searched = tokens.Encoder(path, keeps_spaces), []
+    monkeypatch.setattr(tokens._Pieces, "_encoded", lambda self, text, encoded=tokens._Pieces._encoded: searched.append(text) or encoded(self, text))
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+    assert len(searched) < 20

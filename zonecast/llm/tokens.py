@@ -2,7 +2,8 @@
 
 Both kinds of tokenizer split a text into words before they merge characters, and a
 word's ids don't depend on its neighbours. So a text may be cut where one word ends and
-white space begins, and each piece needs the tokenizer only when it is new.
+white space begins, and each piece needs the tokenizer only when it is new. Most new pieces
+are plain words, which need no search for word ends: they go straight to the merging model.
 """
 
 from __future__ import annotations
@@ -10,9 +11,13 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from struct import pack
 
 REMEMBERED = 500_000
+RECENT = 100_000
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?=\s)")
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+LETTERS = [c for c in map(chr, range(256)) if PLAIN_WORD.fullmatch(c)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,18 +26,50 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class _Pieces(dict):
-    """Ids of text pieces as little-endian 32-bit integers; a new piece is encoded once."""
+    """Ids of text pieces as little-endian 32-bit integers; a new piece is encoded once, or again after a while if many came before it."""
 
     def __init__(self, tokenizer, before: str = ""):
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        # How the model sees each letter, and the blank before a word.
+        self.letters = str.maketrans({c: self._seen(c) for c in LETTERS})
+        self.blank = self._seen(before + "a").removesuffix("a")
+        self.marks: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+
+    def _seen(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text))
+
+    def _encoded(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _new(self, piece: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(piece)
+        if not plain:
+            text = piece if piece[:1] == "\n" else self.before + piece
+            if self.before and (not piece or piece[-1].isspace() or text[1:2].isspace()):
+                raise _Irregular
+            return self._encoded(text)
+        word, marks = plain.groups()
+        if marks:  # punctuation is a word of its own
+            if marks not in self.marks:
+                self.marks[marks] = self._encoded(marks)
+            return self[word] + self.marks[marks]
+        ids = [token.id for token in self.model.tokenize(self.blank + word.translate(self.letters))]
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
-        text = piece if piece[:1] == "\n" else self.before + piece
-        if self.before and (not piece or piece[-1].isspace() or text[1:2].isspace()):
-            raise _Irregular
-        ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) < REMEMBERED:
-            self[piece] = ids
+        ids = self.recent.get(piece)
+        if ids is None:
+            ids = self._new(piece)
+            if len(self) < REMEMBERED:
+                self[piece] = ids
+            else:
+                # A rare word often comes again soon, in the same text.
+                if len(self.recent) >= RECENT:
+                    self.recent.clear()
+                self.recent[piece] = ids
         return ids
 
 
