@@ -87,6 +87,18 @@ def test_groups_of_edited_copies_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == expected and 3 < len(set(expected)) < len(texts)
 
 
+def test_large_group_of_copies_is_not_compared_pair_by_pair(spark):
+    """Made-up postings: 300 connected sets and 100 others share an n-gram, which comes too late in the others."""
+    copies = [(7, i, 146, i % 16, i % 16, 0, 0) for i in range(300)]
+    others = [(7, 1000 + i, 146, 21, 15, 6, 1000 + i) for i in range(100)]
+    # Two sets of different parts that share all their first n-grams.
+    pair = [(100 + at, row, 10 + row - 5000, at, 0, at, row) for row in (5000, 5001) for at in range(3)]
+    postings = spark.createDataFrame(copies + others + pair, "key long, row long, n int, at int, own int, before int, part long")
+    a, b = similarity_join._sides(postings)
+    assert a.join(b, similarity_join.PLACE).count() < len(copies)
+    assert [tuple(r) for r in similarity_join._candidates(postings).collect()] == [(5000, 5001)]
+
+
 @pytest.mark.parametrize("text", ["A b C d E f", "a  B c\nd e F ", "x" * 600_000 + " b c d e f", " " * 600_000 + "z", "q r s t u v " * 100_000])
 def test_ngrams_of_spaced_and_long_texts(text):
     words = text.lower().split()

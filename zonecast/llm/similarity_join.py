@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import and_
 from zlib import compress, decompress
 
 import numpy as np
@@ -36,6 +37,8 @@ CELLS = 256
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
 SLICES = 256
+BANDS = 20  # for each factor of e between sizes
+PLACE = ["key", "band", "meeting"]
 BLOCK = 1 << 18
 SPACE = b" \t\n\v\f\r"
 _SPACE = re.compile(b"[" + SPACE + b"]")
@@ -227,6 +230,33 @@ def _untried(pairs: DataFrame, tried: DataFrame) -> DataFrame:
     return pairs.join(both, ["a", "b"], "left_anti")
 
 
+def _band(n: Column) -> Column:
+    """A number shared by sets of nearly the same size; larger sets have no smaller one."""
+    return F.floor(F.log(n) * BANDS)
+
+
+def _sides(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The smaller (a) and the larger sets (b) of possible pairs, to be joined by ``PLACE``.
+
+    The first n-gram that two similar sets share comes so early in both that the rest can
+    still reach the threshold. For a place in the larger set, that limits the sizes of the
+    other. Where one part holds most classes with an n-gram, as in a large group of copies,
+    these meet only classes of other parts, never each other.
+    """
+    sizes = postings.groupBy("key", "part").count().groupBy("key")
+    largest = sizes.agg(F.max(F.struct("count", "part")).alias("most")).select("key", F.col("most.part").alias("largest"))
+    n, inside = F.col("n"), F.col("part") == F.col("largest")
+    placed = postings.join(largest, "key")
+    meeting = F.when(inside, F.array(F.lit("in-out"))).otherwise(F.array(F.lit("out-in"), F.lit("out-out")))
+    a = placed.where(F.col("at") <= n - least_overlap(n, n)).withColumn("band", _band(n)).withColumn("meeting", F.explode(meeting))
+    # The largest set that can still share enough with this one from here on.
+    most = F.least(n, F.floor((n - F.col("at")) * (100 + PERCENT) / PERCENT) - n)
+    bands = F.sequence(_band(F.ceil(n * PERCENT / 100)), _band(most))
+    meeting = F.when(inside, F.array(F.lit("out-in"))).otherwise(F.array(F.lit("in-out"), F.lit("out-out")))
+    b = placed.withColumn("band", F.explode(bands)).withColumn("meeting", F.explode(meeting))
+    return a.drop("largest"), b.drop("largest")
+
+
 def _candidates(postings: DataFrame) -> DataFrame:
     """All pairs of classes in different parts that may reach the threshold.
 
@@ -234,14 +264,15 @@ def _candidates(postings: DataFrame) -> DataFrame:
     its first n-grams are looked up. What comes before a shared n-gram in either set, and what
     comes after it, bounds what both can share; a class's own n-grams don't count.
     """
-    a = postings.where(F.col("at") <= F.col("n") - least_overlap(F.col("n"), F.col("n"))).alias("a")
-    b = postings.alias("b")
+    a, b = (side.alias(name) for side, name in zip(_sides(postings), "ab"))
     smaller = (F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.row") < F.col("b.row")))
-    fitting = smaller & (100 * F.col("a.n") >= PERCENT * F.col("b.n"))
+    fitting = smaller & (100 * F.col("a.n") >= PERCENT * F.col("b.n")) & (F.col("a.part") != F.col("b.part"))
     needed = least_overlap(F.col("a.n"), F.col("b.n"))
+    early = (F.col("a.at") <= F.col("a.n") - needed) & (F.col("b.at") <= F.col("b.n") - needed)
     after = F.least(*(F.col(f"{side}.n") - F.col(f"{side}.own") - F.col(f"{side}.before") - 1 for side in "ab"))
     reachable = F.least("a.before", "b.before") + 1 + after >= needed
-    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") != F.col("b.part")) & fitting & reachable)
+    met = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in PLACE]
+    joined = a.join(b, reduce(and_, met) & fitting & early & reachable)
     pairs = joined.groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b"), needed.alias("needed"))
     counted = pairs.agg(F.count(F.lit(1)).alias("shared"), F.min(after).alias("after"))
     return counted.where(F.col("shared") + F.col("after") >= F.col("needed")).select("a", "b")
