@@ -117,14 +117,22 @@ def test_fingerprints(docs, none):
     assert fingerprints.compare_with_edits(none).count() == 0
 
 
-def test_fingerprints_estimate_weighted_similarity():
+def test_fingerprints_estimate_weighted_similarity(spark):
     # Made-up word counts, some words only in one text.
     a, b = Counter({f"w{i}": 1 + i % 5 for i in range(300)}), Counter({f"w{i}": 1 + i % 3 for i in range(60, 340)})
     expected = (a & b).total() / (a | b).total()
-    sampler = fingerprints.Sampler(1024)
-    first, second = (sampler.signature(" ".join(words.elements())) for words in (a, b))
-    assert abs((first == second).mean() - expected) < 0.06
-    assert (fingerprints.Sampler(1024).signature(" ".join(b.elements())) == second).all()
+    texts = [" ".join(words) for words in (a.elements(), b.elements(), reversed(list(b.elements())))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = fingerprints.with_signature(rows, "text", "signature", 1024).orderBy("doc_id").collect()
+    first, second, again = (np.array(r.signature) for r in signed)
+    assert len(first) == 1024 and abs((first == second).mean() - expected) < 0.06
+    assert (again == second).all()
+
+
+def test_fingerprints_need_no_python_workers(docs, capsys):
+    fingerprints.compare_with_edits(docs).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Python" not in plan
 
 
 def test_mix_meets_targets(docs, none):

@@ -1,118 +1,64 @@
-"""Document fingerprints by consistent weighted sampling.
-
-A text is a set of words weighted by how often they occur. For each of the samples, every
-word draws two gamma variables and a uniform one from its own hash, which turn its weight
-into a quantised step and a rank; the word of the lowest rank, with its step, is the
-sample. Two texts agree on a sample with a probability equal to their generalised Jaccard
-similarity (shared weight over total weight), so the share of equal samples estimates it.
-
-Most words of a text have been seen before with the same weight, so each Python worker keeps
-the ranks of those seen first; texts are read whole, a block of words at a time.
+"""Document fingerprints by weighted minimum hashing.
+
+A text is a set of words weighted by how often they occur: the first, second and any further
+occurrence of a word are different elements of one set. Each element has one hash. The range
+of hashes is cut into as many equal bins as there are samples, and the lowest hash in each bin
+is its sample; a bin without elements takes the sample of another one, chosen in an order that
+all texts share. Two texts agree on a sample with a probability equal to their generalised
+Jaccard similarity (shared weight over total weight), so the share of equal samples estimates it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from functools import cache
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from zonecast.llm.rows import in_files, row_key, text_or_empty
-from zonecast.llm.workers import with_package
+from zonecast.llm.rows import SPACES, in_files, row_key, text_or_empty
 
 SAMPLES = 64
 SAMPLE_BITS = 16
 NEIGHBOURS = 1024
 MOST_CELLS = 100_000
-REMEMBERED = 250_000
-BLOCK_WORDS = 4096
-
-
-def _mixed(numbers: np.ndarray) -> np.ndarray:
-    """64-bit integers whose bits all depend on all bits of ``numbers``."""
-    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ (numbers >> np.uint64(31))
-
-
-def _uniform(bits: np.ndarray, shift: int, width: int) -> np.ndarray:
-    """Numbers inside (0, 1) from ``width`` bits of each hash."""
-    return (((bits >> np.uint64(shift)) & np.uint64(2**width - 1)).astype(np.float64) + 0.5) / 2.0**width
-
-
-def _ranks(words: np.ndarray, counts: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rank and quantised weight of hashed ``words`` in the numbered ``samples``; arrays broadcast."""
-    a = _mixed(words + (2 * samples + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    b = _mixed(words + (2 * samples + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    step = -np.log(_uniform(a, 0, 21) * _uniform(a, 21, 21))
-    cost = np.log(-np.log(_uniform(b, 0, 32) * _uniform(b, 32, 32)))
-    shift = _uniform(a, 42, 21)
-    level = np.floor(np.log(counts) / step + shift)
-    return (cost - step * (level - shift + 1)).astype(np.float32), level
-
-
-class Sampler:
-    """Signatures of texts, with the ranks of the first ``REMEMBERED`` weighted words kept."""
-
-    def __init__(self, samples: int):
-        self.samples = np.arange(samples)
-        self.places: dict[tuple[bytes, int], int] = {}
-        self.kept = np.empty((REMEMBERED, samples), np.float32)
-
-    def _block(self, words: list[tuple[bytes, int]]) -> np.ndarray:
-        """Ranks of weighted words, one row for each."""
-        at = np.fromiter((self.places.get(word, -1) for word in words), np.int64, len(words))
-        ranks = self.kept[at]
-        new = np.flatnonzero(at < 0)
-        if len(new):
-            hashes = np.array([xxh3_64_intdigest(words[i][0]) for i in new], np.uint64)
-            counts = np.array([words[i][1] for i in new], np.float64)
-            ranks[new], _ = _ranks(hashes[:, None], counts[:, None], self.samples)
-            room = new[: REMEMBERED - len(self.places)]
-            first = len(self.places)
-            self.kept[first : first + len(room)] = ranks[room]
-            self.places.update((words[i], first + n) for n, i in enumerate(room))
-        return ranks
-
-    def signature(self, text: str | None) -> np.ndarray:
-        words = list(Counter((text or "").encode().split()).items()) or [(b"", 1)]
-        lowest, chosen = np.full(len(self.samples), np.inf, np.float32), np.zeros(len(self.samples), np.int64)
-        for first in range(0, len(words), BLOCK_WORDS):
-            ranks = self._block(words[first : first + BLOCK_WORDS])
-            best = ranks.argmin(axis=0)
-            rank = ranks[best, self.samples]
-            chosen = np.where(rank < lowest, best + first, chosen)
-            lowest = np.minimum(rank, lowest)
-        hashes = np.array([xxh3_64_intdigest(words[i][0]) for i in chosen], np.uint64)
-        counts = np.array([words[i][1] for i in chosen], np.float64)
-        many = np.flatnonzero(counts > 1)  # a single word's quantised weight is 0
-        if len(many):
-            _, level = _ranks(hashes[many], counts[many], self.samples[many])
-            hashes[many] ^= _mixed(level.astype(np.int64).astype(np.uint64))
-        return (_mixed(hashes) >> np.uint64(64 - SAMPLE_BITS)).astype(np.int32)
-
-
-@cache
-def sampler(samples: int) -> Sampler:
-    return Sampler(samples)
-
-
-def signature(text: str, samples: int = SAMPLES) -> Column:
-    """An array of ``samples`` integers for each text; null and blank texts have that of a single empty word.
-
-    The frame it is used on must have gone through ``with_package``.
-    """
+BLANKS = " \t\n\v\f\r"
+
 
-    @F.pandas_udf("array<int>")
-    def signed(texts: pd.Series) -> pd.Series:
-        one = sampler(samples).signature
-        return pd.Series([one(t) for t in texts], dtype=object)
+def with_signature(df: DataFrame, text: str, name: str, samples: int = SAMPLES) -> DataFrame:
+    """``df`` with a column ``name``: an array of ``samples`` (a power of two) integers for each text.
 
-    return signed(F.col(text))
+    Null and blank texts have the signature of a single empty word.
+    """
+
+    def bin_of(element: Column) -> Column:
+        return F.shiftright(element, 65 - samples.bit_length())
+
+    def times(start: Column, i: Column) -> Column:
+        """How often the word whose sorted hashes begin at ``start`` occurs."""
+        return F.coalesce(F.get("__starts", i + 1), F.size("__words")) - start
+
+    def borrowed(empty: Column) -> Column:
+        choice = F.transform("__lowest", lambda x: F.struct(F.xxhash64(empty, bin_of(x)).alias("order"), x.alias("element")))
+        return F.array_min(choice)["element"]
+
+    words = F.split(F.trim(text_or_empty(text), F.lit(BLANKS)), SPACES)
+    starts = F.transform("__words", lambda x, i: F.when((i == 0) | (x != F.get("__words", i - 1)), i))
+    numbered = F.transform("__starts", lambda start, i: F.transform(F.slice("__words", start + 1, times(start, i)), lambda x, n: F.xxhash64(x, n)))
+    lowest = F.filter("__elements", lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get("__elements", i - 1))))
+    bins = F.sequence(F.lit(-samples // 2).cast("long"), F.lit(samples // 2 - 1).cast("long"))
+    own = F.transform("__lowest", lambda x: F.struct(bin_of(x).alias("bin"), x.alias("element")))
+    others = F.transform(
+        F.array_except(bins, F.transform("__lowest", bin_of)), lambda b: F.struct(b.alias("bin"), borrowed(b).alias("element"))
+    )
+    low_bits = F.lit(2**SAMPLE_BITS - 1).cast("long")
+    signed = F.transform(F.sort_array(F.concat(own, others)), lambda s: s["element"].bitwiseAND(low_bits).cast("int"))
+    # One step at a time, so that no array is built again for each of its elements.
+    return (
+        df.withColumn("__words", F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
+        .withColumn("__starts", F.array_compact(starts))
+        .withColumn("__elements", F.sort_array(F.flatten(numbered)))
+        .withColumn("__lowest", lowest)
+        .withColumn(name, signed)
+        .drop("__words", "__starts", "__elements", "__lowest")
+    )
 
 
 def fingerprint(signature: Column) -> Column:
@@ -181,11 +127,9 @@ def compare_with_edits(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     document in descending order of id. Null texts count as empty, repeated rows and ids
     are kept apart, and rows without an id come last. An empty table gives an empty result.
     """
-    rows = with_package(with_edit(with_next(docs, text, doc_id)))
-    signed = rows.select(
-        "cell", "row", "guest", "doc_id", "hash", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        signature("text", samples).alias("own"), signature("edited", samples).alias("edited"),
-    )
+    rows = with_edit(with_next(docs, text, doc_id)).withColumn("edited_sha256", F.sha2("edited", 256))
+    signed = with_signature(with_signature(rows, "text", "own", samples), "edited", "edited", samples)
+    signed = signed.select("cell", "row", "guest", "doc_id", "hash", "n_chars", "edited_sha256", "own", "edited")
     return signed.withColumn("next", F.lead("own").over(descending())).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
