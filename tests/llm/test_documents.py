@@ -367,3 +367,20 @@ def test_new_plain_words_skip_the_search_for_word_ends(monkeypatch, name, keeps_
     want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
     assert len(searched) < 20
+
+
+def test_marks_after_words_are_encoded_once(monkeypatch):
+    """Made-up words with marks, odd white space and null characters."""
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("byte_bpe_50k.json")
+    words = ["".join(chr(97 + (7 * i + i * i * n) % 26) for n in range(3 + i % 9)) for i in range(300)]
+    text = " ".join(w + mark for w, mark in zip(words, [",", ".", "%%%", ".***", "$$$"] * 60)) + " end"
+    encoder, searched = tokens.Encoder(path, True), []
+    monkeypatch.setattr(tokens._Pieces, "_encoded", lambda self, text, encoded=tokens._Pieces._encoded: searched.append(text) or encoded(self, text))
+    tokenizer = Tokenizer.from_file(path)
+    odd = ["a, b.\nc,\n\nd.  e, ", "a., b,. c", "x\0, y, \0. z", "a,\tb. c", ", a", "a_, b's, c", "a<|endoftext|>, b.", "é, ß. \n", "a,\n", "1, 2. ١, b"]
+    for made in [text, *odd]:
+        assert np.frombuffer(encoder.encode(made), "<u4").tolist() == tokenizer.encode(made, add_special_tokens=False).ids
+        if made is text:
+            assert len(searched) < 20 and not any(piece[-1] in ",." for piece in encoder.inner if piece[0] != "\0")

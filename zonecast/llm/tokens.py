@@ -16,7 +16,9 @@ from struct import pack
 REMEMBERED = 500_000
 RECENT = 100_000
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?=\s)")
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
+# A comma or full stop between a letter and a blank or line end: a word of its own, marked by a null character.
+MARKS = {f" \0{mark}": re.compile(rf"\{mark}(?<=[A-Za-zÀ-ÖØ-öø-ÿ]\{mark})(?=[ \n])") for mark in ",."}
 LETTERS = [c for c in map(chr, range(256)) if PLAIN_WORD.fullmatch(c)]
 
 
@@ -44,7 +46,14 @@ class _Pieces(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
+    def _after_word(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self._encoded(marks)
+        return self.marks[marks]
+
     def _new(self, piece: str) -> bytes:
+        if self.before and piece[:1] == "\0":
+            return self._after_word(piece[1:])
         plain = PLAIN_WORD.fullmatch(piece)
         if not plain:
             text = piece if piece[:1] == "\n" else self.before + piece
@@ -53,9 +62,7 @@ class _Pieces(dict):
             return self._encoded(text)
         word, marks = plain.groups()
         if marks:  # punctuation is a word of its own
-            if marks not in self.marks:
-                self.marks[marks] = self._encoded(marks)
-            return self[word] + self.marks[marks]
+            return self[word] + self._after_word(marks)
         ids = [token.id for token in self.model.tokenize(self.blank + word.translate(self.letters))]
         return pack(f"<{len(ids)}I", *ids)
 
@@ -96,9 +103,12 @@ class Encoder:
             return b""
         if not self.keeps_spaces:
             return b"".join(map(self.inner.__getitem__, text.replace("\n", " ").split(" ")))
-        first, *rest = text.replace("\n", " \n").split(" ")
+        parted = text
+        for mark, places in MARKS.items():
+            parted = places.sub(mark, parted)
+        first, *rest = parted.replace("\n", " \n").split(" ")
         try:
-            if first and not first[-1].isspace():
+            if first and not first[-1].isspace() and "\0" not in text:
                 return self.whole[first] + b"".join(map(self.inner.__getitem__, rest))
         except _Irregular:
             pass
