@@ -369,6 +369,26 @@ def test_new_plain_words_skip_the_search_for_word_ends(monkeypatch, name, keeps_
     assert len(searched) < 20
 
 
+def test_rare_ngrams_take_one_row_for_each_class(spark):
+    """Made-up postings: 500 n-grams, each shared by two sets of different parts."""
+    rows = [(key, 2 * key + i, 100 + i, 3, 0, 3, 2 * key + i) for key in range(500) for i in range(2)]
+    postings = spark.createDataFrame(rows, "key long, row long, n int, at int, own int, before int, part long")
+    assert [side.count() for side in similarity_join._sides(postings)] == [len(rows)] * 2
+
+
+def test_parities_bound_the_difference_of_sets(spark):
+    """Made-up sets of hashes whose sizes lie on both sides of a power of two."""
+    random = np.random.default_rng(3)
+    grams = random.integers(0, 2**64, 1100, np.uint64)
+    for a, b in [(grams[:1000], grams[50:1100]), (grams[:1050], grams[50:1000]), (grams[:60], grams[:64]), (grams[:5], grams[:5])]:
+        odd = spark.createDataFrame([(similarity_join._parities(a).tolist(), similarity_join._parities(b).tolist())], "a array<long>, b array<long>")
+        sides = similarity_join._folded(F.col("a"), F.col("b")), similarity_join._folded(F.col("b"), F.col("a"))
+        x, y = odd.select(*sides).first()
+        differing = sum(((i ^ j) & (2**64 - 1)).bit_count() for i, j in zip(x, y, strict=True))
+        exact = len(np.setxor1d(a, b))
+        assert exact / 2 <= differing <= exact
+
+
 def test_marks_after_words_are_encoded_once(monkeypatch):
     """Made-up words with marks, odd white space and null characters."""
     from tokenizers import Tokenizer

@@ -33,11 +33,11 @@ from zonecast.llm.workers import small_batches, with_package
 
 WORDS = 5
 PERCENT = 80
-CELLS = 256
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
 SLICES = 256
 BANDS = 20  # for each factor of e between sizes
+CROWD = 32  # classes that may all be compared with each other
 PLACE = ["key", "band", "meeting"]
 BLOCK = 1 << 18
 SPACE = b" \t\n\v\f\r"
@@ -159,6 +159,29 @@ def ngram_counts(docs: DataFrame, text: str) -> np.ndarray:
     return total.reshape(-1)
 
 
+def _prefix_length(n: Column | int) -> Column | int:
+    """How many of its first n-grams a set of size ``n`` is looked up by."""
+    part = PERCENT * n
+    return n - (F.ceil(part / F.lit(100.0)) if isinstance(n, Column) else -(-part // 100)) + 1
+
+
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each place, with about as many places as n-grams, in 64-bit words.
+
+    Two sets differ by at least as many n-grams as they have different parities.
+    """
+    places = max(64, 1 << len(grams).bit_length())
+    odd = np.bincount((grams & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view("<i8")
+
+
+def _folded(parities: Column, other: Column) -> Column:
+    """``parities`` with as many places as ``other`` has, if those are half as many."""
+    size = F.size(other)
+    halves = F.slice(parities, 1, size), F.slice(parities, size + 1, size)
+    return F.when(F.size(parities) > size, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(parities)
+
+
 def _prefixes(spark: SparkSession, counts: np.ndarray):
     # Sixteen steps for each doubling tell counts apart well enough, and sort fast.
     levels = (16 * np.log2(counts + 1.0)).astype(np.uint16)
@@ -171,11 +194,11 @@ def _prefixes(spark: SparkSession, counts: np.ndarray):
             for row, text in zip(batch["row"], batch["text"]):
                 grams = ngrams(text)
                 n, digest = len(grams), xxh3_128_intdigest(grams.tobytes())
-                cells = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS).astype(np.int32)
+                parities = _parities(grams)
                 grams = grams[np.argsort(levels[_slots(grams)], kind="stable")]
-                prefix = grams[: n - -(-PERCENT * n // 100) + 1] if n else grams
-                out.append((row, n, digest >> 65, digest & (1 << 63) - 1, cells, prefix.view(np.int64)))
-            yield pd.DataFrame(out, columns=["row", "n", "set_a", "set_b", "cells", "prefix"])
+                prefix = grams[: _prefix_length(n)]
+                out.append((row, n, digest >> 65, digest & (1 << 63) - 1, parities, prefix.view(np.int64)))
+            yield pd.DataFrame(out, columns=["row", "n", "set_a", "set_b", "parities", "prefix"])
 
     return prefixes
 
@@ -195,11 +218,13 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) of classes that reach the threshold."""
-    sizes = classes.select(F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("cells_a"))
-    others = sizes.withColumnsRenamed({"a": "b", "n_a": "n_b", "cells_a": "cells_b"})
-    # What two sets can share at most, from their n-grams in each range of hashes.
-    most = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    near = pairs.join(sizes, "a").join(others, "b").where(most >= least_overlap(F.col("n_a"), F.col("n_b")))
+    sizes = classes.select(F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("parities").alias("odd_a"))
+    others = sizes.withColumnsRenamed({"a": "b", "n_a": "n_b", "odd_a": "odd_b"})
+    n, m, odd_a, odd_b = map(F.col, ("n_a", "n_b", "odd_a", "odd_b"))
+    differing = F.zip_with(_folded(odd_a, odd_b), _folded(odd_b, odd_a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    least = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+    fitting = (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (least <= n + m - 2 * least_overlap(n, m))
+    near = pairs.join(sizes, "a").join(others, "b").where(fitting)
     near = staged(near.select("a", "b"), "near-pairs")
     needed = lookup(near.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "near-rows")
     found = staged(texts.join(needed, "row", "left_semi"), "near-texts")
@@ -241,20 +266,24 @@ def _sides(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     The first n-gram that two similar sets share comes so early in both that the rest can
     still reach the threshold. For a place in the larger set, that limits the sizes of the
     other. Where one part holds most classes with an n-gram, as in a large group of copies,
-    these meet only classes of other parts, never each other.
+    these meet only classes of other parts, never each other. An n-gram of at most ``CROWD``
+    classes is not divided: its few comparisons cost less than further rows.
     """
     sizes = postings.groupBy("key", "part").count().groupBy("key")
-    largest = sizes.agg(F.max(F.struct("count", "part")).alias("most")).select("key", F.col("most.part").alias("largest"))
-    n, inside = F.col("n"), F.col("part") == F.col("largest")
+    largest = sizes.agg(F.max(F.struct("count", "part")).alias("most"), (F.sum("count") > CROWD).alias("crowded"))
+    largest = largest.select("key", "crowded", F.col("most.part").alias("largest"))
+    n, inside, few = F.col("n"), F.col("part") == F.col("largest"), ~F.col("crowded")
+    all_sizes, all_parts = F.lit(-1).cast("long"), F.array(F.lit("all"))
     placed = postings.join(largest, "key")
-    meeting = F.when(inside, F.array(F.lit("in-out"))).otherwise(F.array(F.lit("out-in"), F.lit("out-out")))
-    a = placed.where(F.col("at") <= n - least_overlap(n, n)).withColumn("band", _band(n)).withColumn("meeting", F.explode(meeting))
+    meeting = F.when(few, all_parts).when(inside, F.array(F.lit("in-out"))).otherwise(F.array(F.lit("out-in"), F.lit("out-out")))
+    a = placed.where(F.col("at") <= n - least_overlap(n, n)).withColumn("band", F.when(few, all_sizes).otherwise(_band(n)))
+    a = a.withColumn("meeting", F.explode(meeting))
     # The largest set that can still share enough with this one from here on.
     most = F.least(n, F.floor((n - F.col("at")) * (100 + PERCENT) / PERCENT) - n)
-    bands = F.sequence(_band(F.ceil(n * PERCENT / 100)), _band(most))
-    meeting = F.when(inside, F.array(F.lit("out-in"))).otherwise(F.array(F.lit("in-out"), F.lit("out-out")))
+    bands = F.when(few, F.array(all_sizes)).otherwise(F.sequence(_band(F.ceil(n * PERCENT / 100)), _band(most)))
+    meeting = F.when(few, all_parts).when(inside, F.array(F.lit("out-in"))).otherwise(F.array(F.lit("in-out"), F.lit("out-out")))
     b = placed.withColumn("band", F.explode(bands)).withColumn("meeting", F.explode(meeting))
-    return a.drop("largest"), b.drop("largest")
+    return a.drop("largest", "crowded"), b.drop("largest", "crowded")
 
 
 def _candidates(postings: DataFrame) -> DataFrame:
@@ -294,17 +323,17 @@ def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(row_key(docs).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = rows.select("row", "text")
-    schema = "row long, n int, set_a long, set_b long, cells array<int>, prefix array<long>"
+    schema = "row long, n int, set_a long, set_b long, parities array<long>, prefix array<long>"
     sets = staged(with_package(texts).mapInPandas(_prefixes(spark, ngram_counts(docs, text)), schema), "ngram-sets")
     same = Window.partitionBy("set_a", "set_b")
     members = staged(sets.where("n > 0").select("row", "set_a", "set_b").withColumn("class", F.min("row").over(same)), "ngram-classes")
     copies = lookup(members.where("row != class").select("row"), "ngram-copies")
     classes = sets.where("n > 0").join(copies, "row", "left_anti").drop("set_a", "set_b")
-    postings = classes.select("row", "n", F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "key"))
+    postings = classes.select("row", "n", F.posexplode("prefix").alias("at", "key"))
     # Most n-grams occur in one class only and can link nothing.
     postings = postings.withColumn("classes", F.count(F.lit(1)).over(Window.partitionBy("key")))
     inside = Window.partitionBy("row")
-    own = (F.col("length") - F.count(F.lit(1)).over(inside)).alias("own")
+    own = (_prefix_length(F.col("n")) - F.count(F.lit(1)).over(inside)).alias("own")
     before = (F.row_number().over(inside.orderBy("at")) - 1).alias("before")
     postings = staged(postings.where("classes > 1").select("key", "row", "n", "at", own, before), "postings")
 
@@ -315,7 +344,7 @@ def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
         pairs = staged(_untried(_likeliest(open_postings, leader), tried), "likely-pairs")
         tried = tried.unionByName(pairs)
         links = links.unionByName(_links(pairs, classes, texts))
-        open_postings = _open(postings, components(links, "a", "b"))
+        open_postings = _open(open_postings.drop("part"), components(links, "a", "b"))
     links = links.unionByName(_links(_untried(_candidates(open_postings), tried), classes, texts))
 
     joint = components(links, "a", "b").withColumnRenamed("node", "class")
