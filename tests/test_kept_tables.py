@@ -1,5 +1,6 @@
 """Tables that are loaded again, fed late, or corrected stay right; splits and fits keep their promises."""
 
+import datetime
 import itertools
 import json
 import os
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import duck, same_rows
 from zonecast import schemas
+from zonecast.functions.clean import with_clean_pickup
 from zonecast.operators import model as M
 from zonecast.operators import quality, zones
 from zonecast.plans import expected_sql as X
@@ -41,6 +43,26 @@ def test_loading_a_file_again_replaces_only_what_came_from_it(spark, sf0001, tmp
     assert (one, 1, "no pickup", "bad_time") in _rows(pickup_files.rejected_lines(spark, root))
 
 
+def test_clean_reading_of_odd_lines(spark):
+    noon = datetime.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up lines with the pickup or the reason that each gives.
+    lines = {
+        ' "2026-03-01 12:00:00"\t,"41.5", -87.5\r,"b07" ,x': (noon, 41.5, -87.5, "B07", None),
+        "3/1/2026 12:00:00,1e2,.5": (noon, 100.0, 0.5, None, None),
+        '2026-03-01 12:00:00,1,2,""': (noon, 1.0, 2.0, None, None),
+        '"2026-03-01 12:00:00\n",1,2,B1': (None, 1.0, 2.0, "B1", "bad_time"),
+        "2/30/2026 12:00:00,1,2,B1": (None, 1.0, 2.0, "B1", "bad_time"),
+        '2026-03-01 12:00:00," 1",2,B1': (noon, None, 2.0, "B1", "bad_number"),
+        '2026-03-01 12:00:00,1e999,"2,B1': (noon, None, None, "B1", "bad_number"),
+        '2026-03-01 12:00:00,1,2," "': (noon, 1.0, 2.0, " ", "bad_base"),
+        "2026-03-01 12:00:00,1,2,C1": (noon, 1.0, 2.0, "C1", "bad_base"),
+        "": (None, None, None, None, "bad_time"),
+        None: (None, None, None, None, "bad_time"),
+    }
+    got = with_clean_pickup(spark.createDataFrame([(line,) for line in lines], "value STRING")).collect()
+    assert {r.value: tuple(r)[1:] for r in got} == lines
+
+
 def test_a_load_that_failed_counts_for_nothing(spark, tmp_path):
     # Made-up lines; the second load has written its rows but not yet the list of its files.
     root = str(tmp_path)

@@ -2,10 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from zonecast.functions.clean import with_clean_pickup
 from zonecast.plans import batch
+from zonecast.sources.tables import read_table
 
 
 def plan(df, mode="formatted"):
@@ -15,6 +18,14 @@ def plan(df, mode="formatted"):
     return out.getvalue()
 
 
+# The JVM never compiles a longer method, so that each row would be interpreted.
+COMPILED_BYTES = 8000
+
+
+def longest_method(df):
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan(df, "codegen")))
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -34,6 +45,11 @@ def test_scoring_needs_no_shuffle_or_join(spark, sf001):
     assert "* Project" in text
 
 
+@pytest.mark.parametrize("reason", ["reason IS NULL", "reason IS NOT NULL"])
+def test_choosing_clean_pickups_runs_compiled(spark, sf001, reason):
+    assert longest_method(with_clean_pickup(read_table(spark, sf001, "pickup_lines")).where(reason)) < COMPILED_BYTES
+
+
 def test_zone_counts_scan_reads_only_coordinates(spark, sf001):
     text = plan(batch.zone_counts(spark, sf001))
     assert "ReadSchema: struct<lat:double,lon:double>" in text

load_pickup_files: read each field of a line with one expression

Symptom: load_pickup_files took 5701 JVM CPU seconds per GB to load 1.3 million export lines.
Evidence: the filters that part pickups from rejected lines repeat the whole parse; each became a generated method of 16 KB, which the JVM never compiles (its limit is 8 KB), so every line was interpreted. Those two stages took 52 and 35 of the CPU seconds.
Fix: times and numbers are read by one regular expression over the line instead of a split and several replacements, and plain times by a cast instead of a date formatter. The filters are now 6 KB and get compiled; results are the same, odd lines included.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1529 -> 564 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 67 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7358 -> 2382 s, shuffle 7.02 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 191 -> 55 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1252 -> 640 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 57 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,7 +18,7 @@ from zonecast import schemas
 # Leading and trailing characters up to U+0020 (spaces and control characters).
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # A date-time written exactly as yyyy-MM-dd HH:mm:ss.
-PLAIN_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PLAIN_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 REASON_SHORT = "short"
@@ -32,7 +32,7 @@ def split_fields(value: Column) -> Column:
 
 def plain_datetime(text: Column) -> Column:
     """The UTC instant written exactly as ``yyyy-MM-dd HH:mm:ss``, or null."""
-    return F.when(text.rlike(PLAIN_DATETIME), F.try_to_timestamp(text, F.lit(DATETIME_FORMAT)))
+    return F.regexp_extract(text, PLAIN_DATETIME, 0).try_cast("timestamp")
 
 
 def arrival_lag(value: Column, arrived: Column) -> Column:
