@@ -19,6 +19,8 @@ LINES = {
     '2026-03-01 12:00:00,,': (NOON, None, None, None),
     ',"","",""': (None, None, None, None),
     '"': (None, None, None, None),
+    ',,,"a"b,c': (None, None, None, '"a"b'),
+    '"2026-03-01 12:00:00\n",1\n,\t2,b\r\r': (None, 1.0, 2.0, "b\r"),
 }
 
 
@@ -32,3 +34,9 @@ def test_nan_and_long_lines(spark):
     rows = [("2026-03-01 12:00:00,NaN,1,b" + "x" * 200_000,), ('"' + '""' * 50_000 + '",1,2,b',)]
     got = csv_scan(spark.createDataFrame(rows, "value STRING")).select(F.isnan("lat").alias("nan"), F.length("base").alias("n")).collect()
     assert sorted(map(tuple, got)) == [(False, 1), (True, 200_001)]
+
+
+def test_blank_lines_give_no_row(spark):
+    rows = [("",), (" \t\r",), (None,), ("\u00a0",), (",",)]
+    got = csv_scan(spark.createDataFrame(rows, "value STRING")).collect()
+    assert sorted(map(tuple, got), key=str) == [(None,) * 4] * 2

@@ -50,6 +50,12 @@ def test_choosing_clean_pickups_runs_compiled(spark, sf001, reason):
     assert longest_method(with_clean_pickup(read_table(spark, sf001, "pickup_lines")).where(reason)) < COMPILED_BYTES
 
 
+def test_csv_scan_runs_compiled_and_splits_each_line_once(spark, sf001):
+    scan = batch.csv_scan(spark, sf001)
+    assert longest_method(scan) < COMPILED_BYTES
+    assert plan(scan, "simple").count("regexp_extract_all(") == 1
+
+
 def test_zone_counts_scan_reads_only_coordinates(spark, sf001):
     text = plan(batch.zone_counts(spark, sf001))
     assert "ReadSchema: struct<lat:double,lon:double>" in text

csv_scan: take each export line apart only once

Symptom: csv_scan took 3027 JVM CPU seconds per GB, 52 CPU seconds for 1.3 million lines.
Evidence: the plan repeats the search for a field wherever its text is tested or trimmed, dozens of times for each line. The generated method is 18 KB, which the JVM never compiles (its limit is 8 KB), so all of it was interpreted.
Fix: one expression finds all fields of a line, and each further step is a projection that reads the columns of the one before. Results are the same, also for odd quotes, line ends and white space.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 618 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3050 -> 914 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 138 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1056 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 90 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -95,12 +95,11 @@ CSV_OPTIONS = {
 
 def is_blank(value: Column) -> Column:
     """True for lines the CSV reader skips: nothing but characters up to U+0020."""
-    return F.regexp_replace(value, EDGE_CONTROL, "") == F.lit("")
+    return ~value.rlike(r"[^\x00-\x20]")
 
 
-# One CSV field, in quotes or up to the next comma, and the first four fields of a line.
-_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
-CSV_LINE = rf"(?s)^{_CSV_FIELD}(?:,{_CSV_FIELD})?+(?:,{_CSV_FIELD})?+(?:,{_CSV_FIELD})?+(?:,.*)?\z"
+# A comma and the CSV field after it, in quotes or up to the next comma.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def csv_number(text: Column) -> Column:
@@ -108,16 +107,26 @@ def csv_number(text: Column) -> Column:
     return F.when(text.rlike(rf"^\s*(?:{DECIMAL}|NaN)\s*\z"), F.trim(text).try_cast("double"))
 
 
-def csv_fields(value: Column) -> Column:
-    """CSV reading of one line with the fixed pickup schema; unreadable, empty and missing fields are null.
+def csv_text(field: Column) -> Column:
+    """The text of a CSV field: one wholly in double quotes loses them, and two quotes inside stand for one."""
+    quoted = field.rlike(r'(?s)^".*"\z') & (F.length(field) > 1)
+    return F.when(quoted, F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
 
-    A field wholly in double quotes loses them; inside, two quotes stand for one.
-    """
-    line = F.regexp_replace(value, r"\r\z", "")
 
-    def field(position: int) -> Column:
-        text = F.regexp_extract(line, CSV_LINE, position)
-        quoted = text.rlike(r'(?s)^".*"\z') & (F.length(text) > 1)
-        return F.nullif(F.when(quoted, F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))).otherwise(text), F.lit(""))
+def csv_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """CSV reading of the lines in column ``value`` with the fixed pickup schema.
 
-    return F.struct(plain_datetime(field(1)).alias("dt"), csv_number(field(2)).alias("lat"), csv_number(field(3)).alias("lon"), field(4).alias("base"))
+    Unreadable, empty and missing fields are null. Every step is a projection of its own, so
+    that the next one reads its columns and a line is taken apart only once.
+    """
+    names = schemas.PICKUP.fieldNames()
+    line = F.concat(F.lit(","), F.regexp_replace(value, r"\r\z", ""))
+    fields = lines.select(F.regexp_extract_all(line, F.lit(CSV_FIELD)).alias("fields"))
+    written = fields.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(names)])
+    texts = written.select(*[csv_text(F.col(name)).alias(name) for name in names])
+    return texts.select(
+        plain_datetime(F.col("dt")).alias("dt"),
+        csv_number(F.col("lat")).alias("lat"),
+        csv_number(F.col("lon")).alias("lon"),
+        F.nullif("base", F.lit("")).alias("base"),
+    )

@@ -19,7 +19,7 @@ def csv_scan(lines: DataFrame) -> DataFrame:
 
     Blank lines give no row; unreadable fields become null.
     """
-    return lines.where(~L.is_blank(F.col("value"))).select(L.csv_fields(F.col("value")).alias("r")).select("r.*")
+    return L.csv_fields(lines.where(~L.is_blank(F.col("value"))))
 
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
